@@ -1,0 +1,96 @@
+"""Reference SQL for the queries, used to test the DataFrame code.
+
+Each query has a ``sql/<name>.sql`` file written in plain SQL (DuckDB's
+dialect) over the raw tables and over other named queries.  ``reference_sql``
+turns one of them into a single self-contained statement by prepending the
+queries it reads as common table expressions, in dependency order.  The
+arithmetic is on integers (cents, microseconds, counts), so the expected
+values are exact and independent of any engine's decimal rules.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+# Named queries each reference statement reads, besides the raw tables.
+DEPENDS_ON: dict[str, tuple[str, ...]] = {
+    "order_fact": (),
+    "order_category_bridge": (),
+    "commerce_kpi_12m": ("order_fact",),
+    "monthly_revenue_orders": ("order_fact",),
+    "customer_repeat_rate": ("order_fact",),
+    "new_vs_returning_monthly": ("order_fact",),
+    "delivery_sla_by_state": ("order_fact",),
+    "top_categories": ("order_fact", "order_category_bridge"),
+    "commerce_payment_mix": (),
+    "failed_order_trend": ("order_fact",),
+    "cohort_retention": ("order_fact",),
+    "executive_kpis": ("order_fact", "customer_repeat_rate"),
+    "category_leaders": ("top_categories",),
+    "cohort_matrix": ("cohort_retention",),
+    "review_trend": ("order_fact",),
+    "worst_sla_states": ("delivery_sla_by_state",),
+    "filter_orders": ("order_fact", "order_category_bridge"),
+    "sliced_commerce_kpis": ("filter_orders",),
+    "sliced_monthly_revenue": ("filter_orders",),
+    "commerce_insights": ("monthly_revenue_orders", "category_leaders", "customer_repeat_rate",
+                          "delivery_sla_by_state", "failed_order_trend"),
+    "trip_conform": (),
+    "zone_lookup_load": (),
+    "trip_fact": ("trip_conform", "zone_lookup_load"),
+    "trip_fact_rejects": ("trip_conform",),
+    "mobility_kpi_snapshot": ("trip_fact",),
+    "hourly_demand": ("trip_fact",),
+    "daily_borough_demand": ("trip_fact",),
+    "zone_demand": ("trip_fact",),
+    "trip_payment_mix": ("trip_fact",),
+    "top_routes": ("trip_fact",),
+    "weekday_forecast_7d": ("trip_fact",),
+    "forecast_backtest": ("trip_fact",),
+    "stray_date_trips": ("trip_fact",),
+    "borough_demand": ("daily_borough_demand",),
+    "zone_leaders": ("zone_demand",),
+    "route_leaders": ("top_routes",),
+    "demand_heatmap": ("hourly_demand",),
+    "actual_vs_forecast": ("trip_fact", "weekday_forecast_7d"),
+    "peak_hours": ("hourly_demand",),
+    "filter_trips": ("trip_fact",),
+    "sliced_mobility_kpis": ("filter_trips",),
+    "sliced_hourly_demand": ("filter_trips",),
+    "mobility_insights": ("peak_hours", "borough_demand", "mobility_kpi_snapshot",
+                          "trip_payment_mix", "route_leaders", "weekday_forecast_7d"),
+}
+
+
+def sql_text(name: str) -> str:
+    """The body of one reference statement, without its dependencies."""
+    return (SQL_DIR / f"{name}.sql").read_text()
+
+
+def _ordered_dependencies(name: str) -> list[str]:
+    seen: list[str] = []
+
+    def visit(node: str) -> None:
+        for dep in DEPENDS_ON[node]:
+            visit(dep)
+            if dep not in seen:
+                seen.append(dep)
+
+    visit(name)
+    return seen
+
+
+def reference_sql(name: str) -> str:
+    """One self-contained statement for ``name`` over the raw tables."""
+    deps = _ordered_dependencies(name)
+    body = sql_text(name)
+    if not deps:
+        return body
+    ctes = ",\n".join(f"{dep} AS (\n{sql_text(dep)}\n)" for dep in deps)
+    return f"WITH {ctes}\nSELECT * FROM (\n{body}\n)"
+
+
+def reference_names() -> list[str]:
+    return sorted(DEPENDS_ON)
