@@ -61,6 +61,32 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "sliced_hourly_demand": ("filter_trips",),
     "mobility_insights": ("peak_hours", "borough_demand", "mobility_kpi_snapshot",
                           "trip_payment_mix", "route_leaders", "weekday_forecast_7d"),
+    "key_violations": ("order_fact",),
+    "commerce_load_raw": (),
+    "commerce_row_counts": ("order_fact", "order_category_bridge", "monthly_revenue_orders",
+                            "cohort_retention"),
+    "commerce_materialize": ("order_fact", "order_category_bridge", "commerce_kpi_12m",
+                             "monthly_revenue_orders", "customer_repeat_rate",
+                             "new_vs_returning_monthly", "delivery_sla_by_state",
+                             "top_categories", "commerce_payment_mix", "failed_order_trend",
+                             "cohort_retention"),
+    "commerce_validation": ("order_fact", "commerce_kpi_12m", "monthly_revenue_orders",
+                            "cohort_retention"),
+    "commerce_refresh": ("order_fact", "commerce_kpi_12m", "monthly_revenue_orders",
+                         "cohort_retention"),
+    "order_fact_layout_write": ("order_fact",),
+    "mobility_load_raw": (),
+    "mobility_row_counts": ("trip_fact", "hourly_demand", "daily_borough_demand", "top_routes",
+                            "weekday_forecast_7d"),
+    "mobility_materialize": ("trip_fact", "mobility_kpi_snapshot", "hourly_demand",
+                             "daily_borough_demand", "zone_demand", "trip_payment_mix",
+                             "top_routes", "weekday_forecast_7d"),
+    "mobility_validation": ("trip_fact", "mobility_kpi_snapshot", "hourly_demand",
+                            "daily_borough_demand", "top_routes"),
+    "mobility_refresh": ("trip_fact", "mobility_kpi_snapshot", "hourly_demand",
+                         "daily_borough_demand", "top_routes"),
+    "mobility_add_months": ("trip_conform",),
+    "trip_fact_layout_write": ("trip_fact",),
 }
 
 
