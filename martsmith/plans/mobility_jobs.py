@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -22,8 +22,8 @@ from martsmith.session import new_run_dir
 from martsmith.sinks.export import export_csv
 from martsmith.sinks.tables import (partition_values, read_table, write_clustered, write_months,
                                     write_table)
-from martsmith.sources.trips import (TRIP_COLUMNS, conform_trips, conform_zones, list_trip_files,
-                                     read_trip_files, read_zones)
+from martsmith.sources.trips import (SOURCE_MONTH, TRIP_COLUMNS, conform_trips, conform_zones,
+                                     list_trip_files, read_trip_files, read_zones, source_month)
 
 SOURCE_REPORT_SCHEMA = StructType([
     StructField("source", StringType()),
@@ -55,19 +55,12 @@ EXPORT_ORDER = {
                    "dropoff_borough"),
     "forecast_next_7_days": ("forecast_date",),
 }
-SOURCE_MONTH = "source_month"
 
 
 class NoInputError(FileNotFoundError):
     """Strict loading found no trip files."""
 
 
-def source_month(source_file: Column) -> Column:
-    """``YYYY-MM`` from a ``<type>_tripdata_YYYY-MM.parquet`` file name, else NULL."""
-    month = F.regexp_extract(source_file, r"_tripdata_(\d{4}-\d{2})\.parquet$", 1)
-    return F.when(month != "", month)
-
-
 def write_trips(trips: DataFrame, path: str) -> int:
     """Replace the stored trip table (conformed rows, by source month)."""
     return write_table(trips.select(*TRIP_COLUMNS).withColumn(SOURCE_MONTH,

@@ -53,6 +53,15 @@ ZONE_COLUMNS = tuple(f.name for f in ZONE_SCHEMA.fields)
 
 TAXI_TYPES = ("yellow", "green", "fhv", "fhvhv")
 
+# Partition column of the stored trip table: the month named by the file.
+SOURCE_MONTH = "source_month"
+
+
+def source_month(source_file: Column) -> Column:
+    """``YYYY-MM`` from a ``<type>_tripdata_YYYY-MM.parquet`` file name, else NULL."""
+    month = F.regexp_extract(source_file, r"_tripdata_(\d{4}-\d{2})\.parquet$", 1)
+    return F.when(month != "", month)
+
 
 class MissingColumnsError(ValueError):
     """A strict input lacks required columns."""
