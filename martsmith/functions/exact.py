@@ -2,7 +2,10 @@
 
 Money arrives as doubles with two decimals.  Summing doubles depends on the
 order of additions, which changes with partitioning, so every money column is
-first turned into ``decimal(18,2)`` (exact cents) and summed as a decimal.
+first turned into whole cents (a ``bigint``) and summed as an integer: exact,
+independent of row order, and kept in primitive longs by generated code.
+``rint(x * 100)`` recovers the cents of any two-decimal double exactly; a
+value with more decimals is rounded to the nearest cent.
 
 Means and percentages are ratios of two exact numbers.  Spark's ``avg`` on a
 decimal keeps only four extra places and ``round`` then rounds a second time,
@@ -19,16 +22,42 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CENTS = "decimal(18,2)"
 WIDE_INT = "decimal(38,0)"
-# Fixed precision used for per-row ratios whose mean is reported (tip / fare).
-RATIO = "decimal(38,18)"
+# Fixed-point scale of per-row ratios whose mean is reported (tip / fare).
+RATIO_SCALE = 9
+
+
+def _c(col: Column | str) -> Column:
+    return F.col(col) if isinstance(col, str) else col
 
 
 def cents(col: Column | str) -> Column:
-    """Money or distance as exact cents; NaN and unparsable values become NULL."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.try_cast(CENTS)
+    """Money or distance as whole cents (bigint); NaN and unparsable become NULL."""
+    value = _c(col).try_cast("double")
+    return F.when(~F.isnan(value), F.rint(value * F.lit(100.0)).cast("bigint"))
+
+
+def from_cents(col: Column | str) -> Column:
+    """Whole cents back to a double holding the two-decimal amount."""
+    return _c(col).cast("double") / F.lit(100.0)
+
+
+def money(col: Column | str) -> Column:
+    """A money or distance column rounded to cents, as a double."""
+    return from_cents(cents(col))
+
+
+def mean_cents(total_cents: Column, count: Column, places: int = 2) -> Column:
+    """Mean of a cents total over a count, in currency units, rounded."""
+    return rounded_ratio(total_cents, count * F.lit(100), places)
+
+
+def ratio_fixed(num_cents: Column, den_cents: Column) -> Column:
+    """``num / den`` as a fixed-point bigint with ``RATIO_SCALE`` decimals,
+    rounded half away from zero; NULL unless ``den > 0``."""
+    scale = F.lit(2 * 10 ** RATIO_SCALE)
+    q = F.call_function("div", F.abs(num_cents) * scale + den_cents, den_cents * F.lit(2))
+    return F.when(den_cents > 0, F.signum(num_cents).cast("bigint") * q)
 
 
 def _wide(col: Column) -> Column:

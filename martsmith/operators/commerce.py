@@ -25,8 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martsmith.functions import (cents, mean_of, month_start, months_apart, percent_of,
-                                 rounded_ratio)
+from martsmith.functions import (cents, from_cents, mean_cents, mean_of, month_start,
+                                 months_apart, percent_of, rounded_ratio)
 
 DELIVERED = "delivered"
 FAILED_STATUSES = ("canceled", "unavailable")
@@ -44,7 +44,7 @@ def _is_delivered() -> Column:
 
 
 def _money(name: str) -> Column:
-    return F.coalesce(F.col(name), F.lit(0).cast("decimal(18,2)"))
+    return from_cents(F.coalesce(F.col(name), F.lit(0).cast("bigint")))
 
 
 def order_fact(orders: DataFrame, customers: DataFrame, items: DataFrame,
@@ -83,9 +83,9 @@ def order_fact(orders: DataFrame, customers: DataFrame, items: DataFrame,
         "order_status", "purchase_ts", "approved_ts", "carrier_ts", "delivered_ts",
         "estimated_delivery_ts",
         F.coalesce("items_count", F.lit(0)).cast("bigint").alias("items_count"),
-        _money("item_revenue").cast("double").alias("item_revenue"),
-        _money("freight_value").cast("double").alias("freight_value"),
-        _money("payment_value").cast("double").alias("payment_value"),
+        _money("item_revenue").alias("item_revenue"),
+        _money("freight_value").alias("freight_value"),
+        _money("payment_value").alias("payment_value"),
         F.col("avg_review_score").cast("double"))
 
 
@@ -103,7 +103,7 @@ def order_category_bridge(items: DataFrame, products: DataFrame,
     category = F.coalesce("product_category_name_english", "product_category_name",
                           F.lit("unknown"))
     return (named.groupBy("order_id", category.alias("category"))
-            .agg(F.sum("price").cast("double").alias("category_revenue")))
+            .agg(from_cents(F.sum("price")).alias("category_revenue")))
 
 
 def kpi_snapshot_12m(fact: DataFrame, months: int = 12) -> DataFrame:
@@ -130,9 +130,9 @@ def kpi_snapshot_12m(fact: DataFrame, months: int = 12) -> DataFrame:
         F.count(days).alias("day_n"))
     return totals.select(
         F.col("orders").cast("bigint"),
-        F.col("revenue").cast("double").alias("gross_revenue"),
-        rounded_ratio(F.col("revenue"), F.col("orders"), 2, 2).alias("aov"),
-        mean_of(F.col("review_sum"), F.col("reviewed"), 2, 2).alias("avg_review_score"),
+        from_cents("revenue").alias("gross_revenue"),
+        mean_cents(F.col("revenue"), F.col("orders")).alias("aov"),
+        mean_cents(F.col("review_sum"), F.col("reviewed")).alias("avg_review_score"),
         percent_of(F.col("on_time"), F.col("rows")).alias("on_time_delivery_pct"),
         mean_of(F.col("day_sum"), F.col("day_n")).alias("avg_delivery_days"))
 
@@ -153,8 +153,8 @@ def monthly_revenue_orders(fact: DataFrame) -> DataFrame:
             .select("month", "orders", "revenue", previous.alias("prev"))
             .select("month",
                     F.col("orders").cast("bigint"),
-                    F.col("revenue").cast("double"),
-                    rounded_ratio(F.col("revenue") - F.col("prev"), F.col("prev"), 2, 2, 2, factor=100)
+                    from_cents("revenue").alias("revenue"),
+                    rounded_ratio(F.col("revenue") - F.col("prev"), F.col("prev"), factor=100)
                     .alias("mom_revenue_pct"))
             .orderBy(F.col("month").asc_nulls_last()))
 
@@ -244,7 +244,8 @@ def top_categories(fact: DataFrame, bridge: DataFrame) -> DataFrame:
     return (rows.groupBy("category")
             .agg(F.sum(cents("category_revenue")).alias("revenue"),
                  F.count_distinct("order_id").alias("orders"))
-            .select("category", F.col("revenue").cast("double"), F.col("orders").cast("bigint"))
+            .select("category", from_cents("revenue").alias("revenue"),
+                    F.col("orders").cast("bigint"))
             .orderBy(F.col("revenue").desc(), "category"))
 
 
@@ -261,8 +262,8 @@ def payment_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
     total = by_type.agg(F.sum("value")).scalar()
     return (by_type
             .select("payment_type",
-                    F.col("value").cast("double").alias("payment_value"),
-                    percent_of(F.col("value"), total, 2, 2).alias("share_pct"))
+                    from_cents("value").alias("payment_value"),
+                    percent_of(F.col("value"), total).alias("share_pct"))
             .orderBy(F.col("payment_value").desc(), "payment_type"))
 
 

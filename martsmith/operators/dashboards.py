@@ -15,8 +15,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martsmith.functions import (cents, mean_of, month_start, percent_of, rounded_ratio,
-                                 weekday_sun0)
+from martsmith.functions import (cents, from_cents, mean_cents, month_start, percent_of,
+                                 rounded_ratio, weekday_sun0)
 from martsmith.operators import commerce, mobility
 from martsmith.operators.mobility import UNKNOWN
 
@@ -30,9 +30,9 @@ def executive_kpis(fact: DataFrame) -> DataFrame:
               .agg(F.sum(cents("payment_value")).alias("revenue"),
                    F.count_distinct("order_id").alias("orders")))
     return totals.select(
-        F.col("revenue").cast("double").alias("gross_revenue"),
+        from_cents("revenue").alias("gross_revenue"),
         F.col("orders").cast("bigint"),
-        rounded_ratio(F.col("revenue"), F.col("orders"), 2, 2).alias("aov"),
+        mean_cents(F.col("revenue"), F.col("orders")).alias("aov"),
         repeat.alias("repeat_rate_pct"))
 
 
@@ -41,7 +41,7 @@ def category_leaders(categories: DataFrame, n: int = 10) -> DataFrame:
     total = categories.agg(F.sum(cents("revenue"))).scalar()
     return (categories
             .select("category", "revenue", "orders",
-                    percent_of(cents("revenue"), total, 2, 2).alias("share_pct"))
+                    percent_of(cents("revenue"), total).alias("share_pct"))
             .orderBy(F.col("revenue").desc(), F.col("category").asc())
             .limit(n))
 
@@ -64,7 +64,7 @@ def review_trend(fact: DataFrame) -> DataFrame:
             .agg(F.count("avg_review_score").alias("reviewed_orders"),
                  F.sum(cents("avg_review_score")).alias("score_sum"))
             .select("month", F.col("reviewed_orders").cast("bigint"),
-                    mean_of(F.col("score_sum"), F.col("reviewed_orders"), 2, 2)
+                    mean_cents(F.col("score_sum"), F.col("reviewed_orders"))
                     .alias("avg_review_score"))
             .orderBy(F.col("month").asc_nulls_last()))
 
@@ -161,7 +161,7 @@ def borough_demand(daily: DataFrame) -> DataFrame:
     total = per_borough.agg(F.sum("trips")).scalar()
     return (per_borough.select(
         "pickup_borough", F.col("trips").cast("bigint"),
-        F.col("revenue").cast("double").alias("gross_revenue"),
+        from_cents("revenue").alias("gross_revenue"),
         percent_of(F.col("trips"), total).alias("trips_share_pct"))
         .orderBy(F.col("trips").desc(), "pickup_borough"))
 

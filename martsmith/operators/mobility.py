@@ -23,8 +23,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martsmith.functions import (MICROS_PER_MINUTE, cents, hour_start, mean_of,
-                                 microseconds_between, percent_of, rounded_ratio, weekday_sun0)
+from martsmith.functions import (MICROS_PER_MINUTE, RATIO_SCALE, cents, from_cents, hour_start,
+                                 mean_cents, microseconds_between, money, percent_of, ratio_fixed,
+                                 rounded_ratio, weekday_sun0)
 
 # Payment codes of the trip records and their dashboard labels.
 PAYMENT_LABELS = {
@@ -101,20 +102,19 @@ def trip_fact(trips: DataFrame, zones: DataFrame) -> DataFrame:
         F.hour(pickup).alias("pickup_hour"),
         weekday_sun0(pickup).alias("pickup_dow"),
         F.col("passenger_count"),
-        cents("trip_distance").cast("double").alias("trip_distance"),
+        money("trip_distance").alias("trip_distance"),
         F.col("pulocationid").alias("pickup_location_id"),
         F.col("dolocationid").alias("dropoff_location_id"),
         "pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone",
         F.col("payment_type"),
         payment_label(F.col("payment_type")).alias("payment_type_label"),
-        cents("fare_amount").cast("double").alias("fare_amount"),
-        cents("tip_amount").cast("double").alias("tip_amount"),
-        cents("tolls_amount").cast("double").alias("tolls_amount"),
-        cents("total_amount").cast("double").alias("total_amount"),
-        F.coalesce(cents("congestion_surcharge"), F.lit(0).cast("decimal(18,2)"))
-        .cast("double").alias("congestion_surcharge"),
-        F.coalesce(cents("airport_fee"), F.lit(0).cast("decimal(18,2)"))
-        .cast("double").alias("airport_fee"),
+        money("fare_amount").alias("fare_amount"),
+        money("tip_amount").alias("tip_amount"),
+        money("tolls_amount").alias("tolls_amount"),
+        money("total_amount").alias("total_amount"),
+        from_cents(F.coalesce(cents("congestion_surcharge"), F.lit(0).cast("bigint")))
+        .alias("congestion_surcharge"),
+        from_cents(F.coalesce(cents("airport_fee"), F.lit(0).cast("bigint"))).alias("airport_fee"),
         (duration_us / F.lit(float(MICROS_PER_MINUTE))).alias("trip_duration_min"),
         F.col("source_file"))
 
@@ -134,10 +134,15 @@ def _mean_minutes(us_sum: Column, n: Column) -> Column:
 
 
 def kpi_snapshot(fact: DataFrame) -> DataFrame:
-    """One row of headline trip KPIs over every fact row (repeats included)."""
-    tip_ratio = F.when(cents("fare_amount") > 0,
-                       F.try_divide(cents("tip_amount"), cents("fare_amount")).cast("decimal(38,18)"))
-    totals = fact.agg(
+    """One row of headline trip KPIs over every fact row (repeats included).
+
+    Every measure is a sum or a count, so the work is two levels of plain
+    aggregation: per trip date (partially aggregated on each task, so only
+    one small row per date and task is shuffled), then over the dates, which
+    also gives the number of distinct dates without a distinct aggregate.
+    """
+    tip_ratio = ratio_fixed(cents("tip_amount"), cents("fare_amount"))
+    per_day = fact.groupBy("trip_date").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(cents("total_amount")).alias("total_sum"),
         F.count(cents("total_amount")).alias("total_n"),
@@ -147,17 +152,23 @@ def kpi_snapshot(fact: DataFrame) -> DataFrame:
         F.count(_duration_us()).alias("us_n"),
         F.count_if(F.col("payment_type_label") == "Credit card").alias("card"),
         F.sum(tip_ratio).alias("tip_ratio_sum"),
-        F.count(tip_ratio).alias("tip_ratio_n"),
-        F.count_distinct("trip_date").alias("days"))
+        F.count(tip_ratio).alias("tip_ratio_n"))
+    totals = per_day.agg(
+        *[F.sum(c).alias(c) for c in ("n", "total_sum", "total_n", "dist_sum", "dist_n",
+                                      "us_sum", "us_n", "card", "tip_ratio_sum",
+                                      "tip_ratio_n")],
+        F.count("trip_date").alias("days"))
+    n = F.coalesce(F.col("n"), F.lit(0))
     return totals.select(
-        F.col("n").cast("bigint").alias("total_trips"),
-        mean_of(F.col("total_sum"), F.col("total_n"), 2, 2).alias("avg_total_fare"),
-        mean_of(F.col("dist_sum"), F.col("dist_n"), 2, 2).alias("avg_trip_distance"),
+        n.cast("bigint").alias("total_trips"),
+        mean_cents(F.col("total_sum"), F.col("total_n")).alias("avg_total_fare"),
+        mean_cents(F.col("dist_sum"), F.col("dist_n")).alias("avg_trip_distance"),
         _mean_minutes(F.col("us_sum"), F.col("us_n")).alias("avg_trip_duration_min"),
-        percent_of(F.col("card"), F.col("n")).alias("credit_card_share_pct"),
-        rounded_ratio(F.col("tip_ratio_sum"), F.col("tip_ratio_n"), 2, 18, factor=100)
+        percent_of(F.col("card"), n).alias("credit_card_share_pct"),
+        rounded_ratio(F.col("tip_ratio_sum"), F.col("tip_ratio_n") * F.lit(10 ** RATIO_SCALE),
+                      factor=100)
         .alias("avg_tip_pct_on_fare"),
-        rounded_ratio(F.col("n"), F.col("days")).alias("avg_daily_trips"))
+        rounded_ratio(n, F.col("days")).alias("avg_daily_trips"))
 
 
 def _demand_measures() -> list[Column]:
@@ -178,8 +189,8 @@ def hourly_demand(fact: DataFrame) -> DataFrame:
         F.to_date("pickup_hour_ts").alias("trip_date"),
         F.hour("pickup_hour_ts").alias("pickup_hour"),
         F.col("trips").cast("bigint"),
-        F.col("revenue").cast("double").alias("gross_revenue"),
-        mean_of(F.col("revenue"), F.col("revenue_n"), 2, 2).alias("avg_fare"),
+        from_cents("revenue").alias("gross_revenue"),
+        mean_cents(F.col("revenue"), F.col("revenue_n")).alias("avg_fare"),
         _mean_minutes(F.col("us_sum"), F.col("us_n")).alias("avg_duration_min"))
         .orderBy("pickup_hour_ts"))
 
@@ -194,8 +205,8 @@ def daily_borough_demand(fact: DataFrame) -> DataFrame:
             .agg(*_demand_measures()[:3])
             .select("trip_date", "pickup_borough",
                     F.col("trips").cast("bigint"),
-                    F.col("revenue").cast("double").alias("gross_revenue"),
-                    mean_of(F.col("revenue"), F.col("revenue_n"), 2, 2).alias("avg_fare"))
+                    from_cents("revenue").alias("gross_revenue"),
+                    mean_cents(F.col("revenue"), F.col("revenue_n")).alias("avg_fare"))
             .orderBy("trip_date", "pickup_borough"))
 
 
@@ -206,7 +217,7 @@ def zone_demand(fact: DataFrame, min_trips: int = 100) -> DataFrame:
             .filter(F.col("trips") >= min_trips)
             .select("pickup_zone", "pickup_borough",
                     F.col("trips").cast("bigint"),
-                    F.col("revenue").cast("double").alias("gross_revenue"),
+                    from_cents("revenue").alias("gross_revenue"),
                     _mean_minutes(F.col("us_sum"), F.col("us_n")).alias("avg_duration_min"))
             .orderBy(F.col("trips").desc(), "pickup_zone", "pickup_borough"))
 
@@ -219,8 +230,7 @@ def payment_mix(fact: DataFrame) -> DataFrame:
         "payment_type_label",
         F.col("trips").cast("bigint"),
         percent_of(F.col("trips"), total).alias("trips_share_pct"),
-        F.coalesce(F.col("revenue"), F.lit(0).cast("decimal(18,2)")).cast("double")
-        .alias("gross_revenue"))
+        from_cents(F.coalesce(F.col("revenue"), F.lit(0).cast("bigint"))).alias("gross_revenue"))
         .orderBy(F.col("trips").desc(), "payment_type_label"))
 
 
@@ -233,7 +243,7 @@ def top_routes(fact: DataFrame, min_trips: int = 200) -> DataFrame:
             .filter(F.col("trips") >= min_trips)
             .select("pickup_zone", "dropoff_zone", "pickup_borough", "dropoff_borough",
                     F.col("trips").cast("bigint"),
-                    mean_of(F.col("revenue"), F.col("revenue_n"), 2, 2).alias("avg_fare"),
+                    mean_cents(F.col("revenue"), F.col("revenue_n")).alias("avg_fare"),
                     _mean_minutes(F.col("us_sum"), F.col("us_n")).alias("avg_duration_min"))
             .orderBy(F.col("trips").desc(), "pickup_zone", "dropoff_zone", "pickup_borough",
                      "dropoff_borough"))

@@ -67,8 +67,23 @@ class MissingColumnsError(ValueError):
     """A strict input lacks required columns."""
 
 
-def _whole_code(col: Column) -> Column:
-    """An integer code: whole values pass, fractional or unparsable become NULL."""
+_INTEGRAL = ("byte", "short", "integer", "long")
+_FRACTIONAL = ("float", "double")
+
+
+def _whole_code(col: Column, source_type: DataType | None = None) -> Column:
+    """An integer code: whole values pass, fractional or unparsable become NULL.
+
+    Integral inputs are cast directly and floating inputs are checked in
+    floating point (both stay primitive in generated code); only text goes
+    through an exact decimal parse.
+    """
+    kind = source_type.typeName() if source_type is not None else None
+    if kind in _INTEGRAL:
+        return col.cast("bigint")
+    if kind in _FRACTIONAL:
+        value = col.cast("double")
+        return F.when(~F.isnan(value) & (value == F.floor(value)), value.try_cast("bigint"))
     exact = col.try_cast("decimal(38,6)")
     return F.when(exact == F.floor(exact), exact.try_cast("bigint"))
 
@@ -115,7 +130,7 @@ def conform_trips(df: DataFrame, renames: dict[str, str] | None = None,
         elif isinstance(field.dataType, TimestampNTZType):
             value = _timestamp(col, types.get(original))
         elif isinstance(field.dataType, LongType):
-            value = _whole_code(col)
+            value = _whole_code(col, types.get(original))
         else:
             value = _measure(col)
         out.append(value.cast(field.dataType).alias(name))
@@ -178,8 +193,11 @@ def conform_zones(df: DataFrame) -> DataFrame:
         if isinstance(field.dataType, StringType):
             cols.append(null_tokens_to_null(col.cast("string")).alias(field.name))
         else:
-            text = null_tokens_to_null(col.cast("string"))
-            cols.append(_whole_code(text).alias(field.name))
+            source_type = df.schema[names[field.name]].dataType
+            if source_type.typeName() in _INTEGRAL + _FRACTIONAL:
+                cols.append(_whole_code(col, source_type).alias(field.name))
+            else:
+                cols.append(_whole_code(null_tokens_to_null(col.cast("string"))).alias(field.name))
     return df.select(cols)
 
 

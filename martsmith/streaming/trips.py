@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from martsmith.functions import (MICROS_PER_MINUTE, cents, hour_start, mean_of,
+from martsmith.functions import (MICROS_PER_MINUTE, cents, from_cents, hour_start, mean_cents,
                                  microseconds_between, rounded_ratio)
 from martsmith.sources.trips import SOURCE_MONTH, TRIP_COLUMNS, conform_trips, source_month
 
@@ -110,8 +110,8 @@ def finish_hourly(state: DataFrame) -> DataFrame:
         F.to_date("pickup_hour_ts").alias("trip_date"),
         F.hour("pickup_hour_ts").alias("pickup_hour"),
         F.col("trips").cast("bigint"),
-        F.col("revenue").cast("double").alias("gross_revenue"),
-        mean_of(F.col("revenue"), F.col("revenue_n"), 2, 2).alias("avg_fare"),
+        from_cents("revenue").alias("gross_revenue"),
+        mean_cents(F.col("revenue"), F.col("revenue_n")).alias("avg_fare"),
         rounded_ratio(F.col("us_sum"), F.col("us_n") * F.lit(MICROS_PER_MINUTE))
         .alias("avg_duration_min"))
 
