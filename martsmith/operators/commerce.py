@@ -303,31 +303,35 @@ def cohort_retention(fact: DataFrame, max_month: int = 6) -> DataFrame:
             .orderBy("cohort_month", "month_number"))
 
 
-def monthly_customers_approx(fact: DataFrame, rsd: float = 0.01,
+def monthly_customers_approx(fact: DataFrame, lg_config_k: int = 14,
                              exact_up_to: int = 1000) -> DataFrame:
     """Distinct customers with a delivered order per month, estimated.
 
-    A HyperLogLog++ sketch per month (``approx_count_distinct``) merges
-    map-side, so a month never needs all of its customer ids in one place.
-    With ``rsd=0.01`` estimates stay well within 5% of the truth.  Months whose
+    Each month gets a HyperLogLog sketch (``hll_sketch_agg``, 2^14 buckets,
+    about 0.8% standard error, so estimates stay well within 5%).  Sketches
+    are built per task and merged, so a month never needs all of its
+    customer ids in one place, and stored sketches can later be merged with
+    new ones (``hll_union_agg``) for incremental refreshes.  Months whose
     estimate is small (at most twice ``exact_up_to``) are then counted
     exactly, so every month with up to ``exact_up_to`` customers is exact;
-    that second pass reads only those small months.  ``orders`` is exact.
+    that pass reads only those small months.  ``orders`` is exact.
     """
     active = fact.filter(_is_delivered() & F.col("customer_unique_id").isNotNull()
                          & F.col("purchase_ts").isNotNull()
                          ).select(month_start("purchase_ts").alias("month"),
                                   "customer_unique_id", "order_id")
     estimates = active.groupBy("month").agg(
-        F.approx_count_distinct("customer_unique_id", rsd).alias("estimate"),
-        F.count_distinct("order_id").alias("orders"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_unique_id", lg_config_k))
+        .alias("estimate"))
+    orders = active.groupBy("month").agg(F.count_distinct("order_id").alias("orders"))
     # One row per calendar month: a proven small set, safe to broadcast.
     small_months = F.broadcast(estimates.filter(F.col("estimate") <= 2 * exact_up_to)
                                .select("month"))
     exact = (active.join(small_months, "month", "left_semi")
              .groupBy("month")
              .agg(F.count_distinct("customer_unique_id").alias("exact")))
-    return (estimates.join(exact, "month", "left")
+    return (estimates.join(orders, "month", "inner")
+            .join(exact, "month", "left")
             .select("month",
                     F.coalesce(F.col("exact"), F.col("estimate")).cast("double")
                     .alias("customers_estimate"),
