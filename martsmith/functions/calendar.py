@@ -40,8 +40,22 @@ def months_apart(later_month: Column | str, earlier_month: Column | str) -> Colu
 
 
 def microseconds_between(start: Column | str, end: Column | str) -> Column:
-    """``end - start`` in whole microseconds (negative when end is earlier)."""
-    return F.timestamp_diff("MICROSECOND", _c(start), _c(end))
+    """``end - start`` in whole microseconds (negative when end is earlier).
+
+    Built from the day-time interval ``end - start``, which for zone-less
+    timestamps is plain wall-clock arithmetic.  (``timestamp_diff`` on such
+    timestamps goes through the session time zone and is off by an hour for
+    times inside a daylight-saving gap.)
+    """
+    interval = _c(end) - _c(start)
+
+    def part(field: str) -> Column:
+        return F.extract(F.lit(field), interval)
+
+    return (part("DAY").cast("bigint") * F.lit(86_400_000_000)
+            + part("HOUR").cast("bigint") * F.lit(3_600_000_000)
+            + part("MINUTE").cast("bigint") * F.lit(60_000_000)
+            + (part("SECOND") * F.lit(1_000_000)).cast("bigint"))
 
 
 MICROS_PER_MINUTE = 60_000_000

@@ -19,6 +19,8 @@ which rounds halves away from zero and is exact for any size of input.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -79,10 +81,15 @@ def rounded_ratio(num: Column, den: Column, places: int = 2, num_scale: int = 0,
     n_int = _wide(num.cast(f"decimal(38,{num_scale})") * shift) * F.lit(factor).cast(WIDE_INT)
     d_int = _wide(den.cast(f"decimal(38,{den_scale})") * shift)
     n_abs, d_abs = F.abs(n_int), F.abs(d_int)
-    # Integral division (SQL ``div``) of exact integers: no intermediate rounding.
-    quotient = F.call_function("div", n_abs * F.lit(2 * 10 ** places) + d_abs, d_abs * F.lit(2))
-    sign = F.signum(n_int) * F.signum(d_int)
-    value = (sign * quotient).cast("double") / F.lit(float(10 ** places))
+    # Floor division of exact integers as (x - x mod y) / y: the difference is
+    # a multiple of y, so the decimal division is exact and cannot overflow.
+    x = n_abs * F.lit(2 * 10 ** places).cast(WIDE_INT) + d_abs
+    y = d_abs * F.lit(2).cast(WIDE_INT)
+    quotient = ((x - x % y) / y).cast(WIDE_INT)
+    signed = F.when(F.signum(n_int) * F.signum(d_int) < 0, -quotient).otherwise(quotient)
+    # Shift the decimal point exactly, then convert once (correctly rounded).
+    value = (signed * F.lit(Decimal(1).scaleb(-places))).cast("double") if places else \
+        signed.cast("double")
     return F.when(d_int.isNull() | (d_int == 0) | n_int.isNull(),
                   F.lit(None).cast("double")).otherwise(value)
 

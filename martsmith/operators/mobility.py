@@ -73,6 +73,20 @@ def payment_label(code: Column) -> Column:
     return label
 
 
+def unique_zones(zones: DataFrame) -> DataFrame:
+    """One (borough, zone) per location id.
+
+    The lookup's ids are unique; stating it as an aggregate on the id lets
+    Catalyst drop a zone join entirely from marts that never read zone names
+    (a left join to a relation unique on the key cannot change row counts).
+    Should an id ever repeat, the smallest (borough, zone) pair is kept, so
+    results stay deterministic and trips are never duplicated.
+    """
+    return (zones.groupBy("location_id")
+            .agg(F.min(F.struct("borough", "zone")).alias("names"))
+            .select("location_id", "names.borough", "names.zone"))
+
+
 def trip_fact(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """One row per valid conformed trip record, with buckets, zones and labels.
 
@@ -83,12 +97,13 @@ def trip_fact(trips: DataFrame, zones: DataFrame) -> DataFrame:
     valid = trips.filter(
         F.col("tpep_pickup_datetime").isNotNull() & F.col("tpep_dropoff_datetime").isNotNull()
         & (F.col("total_amount") >= 0) & (F.col("trip_distance") >= 0))
-    pickup_zones = zones.select(F.col("location_id").alias("pulocationid"),
-                                F.col("borough").alias("pickup_borough"),
-                                F.col("zone").alias("pickup_zone"))
-    dropoff_zones = zones.select(F.col("location_id").alias("dolocationid"),
-                                 F.col("borough").alias("dropoff_borough"),
-                                 F.col("zone").alias("dropoff_zone"))
+    lookup = unique_zones(zones)
+    pickup_zones = lookup.select(F.col("location_id").alias("pulocationid"),
+                                 F.col("borough").alias("pickup_borough"),
+                                 F.col("zone").alias("pickup_zone"))
+    dropoff_zones = lookup.select(F.col("location_id").alias("dolocationid"),
+                                  F.col("borough").alias("dropoff_borough"),
+                                  F.col("zone").alias("dropoff_zone"))
     joined = (valid.join(pickup_zones, "pulocationid", "left")
               .join(dropoff_zones, "dolocationid", "left"))
     pickup = F.col("tpep_pickup_datetime")

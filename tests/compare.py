@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import math
 import os
 
@@ -67,3 +69,11 @@ def same_rows(left: list[tuple], right: list[tuple], rel_tol: float = 1e-9,
             elif va != vb:
                 return False, f"row {i}: {ra} vs {rb}"
     return True, ""
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The physical plan as ``explain`` prints it."""
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain(mode)
+    return buffer.getvalue()
