@@ -22,8 +22,9 @@ from martsmith.session import new_run_dir
 from martsmith.sinks.export import export_csv
 from martsmith.sinks.tables import (partition_values, read_table, write_clustered, write_months,
                                     write_table)
-from martsmith.sources.trips import (SOURCE_MONTH, TRIP_COLUMNS, conform_trips, conform_zones,
-                                     list_trip_files, read_trip_files, read_zones, source_month)
+from martsmith.sources.trips import (SOURCE_MONTH, TRIP_COLUMNS, ZONE_COLUMNS, conform_trips,
+                                     conform_zones, list_trip_files, read_trip_files, read_zones,
+                                     source_month)
 
 SOURCE_REPORT_SCHEMA = StructType([
     StructField("source", StringType()),
@@ -220,6 +221,7 @@ def refresh(spark: SparkSession, trips_raw: DataFrame, zones_raw: DataFrame,
     load(spark, trips_raw, zones_raw, f"{root}/raw")
     trips = read_trips(spark, f"{root}/raw/taxi_trips")
     zones = read_table(spark, f"{root}/raw/taxi_zones")
+    write_rejects(trips, f"{root}/quarantine/trip_rejects")
     materialize(spark, trips, zones, f"{root}/analytics")
     a = f"{root}/analytics"
     marts = {name: read_table(spark, f"{a}/{name}") for name in MOBILITY_TABLES[1:]}
@@ -277,6 +279,28 @@ def mobility_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.validate(spark, checks)
 
 
+def zone_lookup_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the strict zone lookup in a fresh run folder and read it back.
+
+    A missing required column raises before anything is written.
+    """
+    path = f"{new_run_dir(spark, 'zones')}/taxi_zones"
+    write_table(conform_zones(_raw(spark, data_dir, "taxi_zones")), path)
+    return read_table(spark, path, ZONE_COLUMNS)
+
+
+def write_rejects(trips: DataFrame, path: str) -> int:
+    """Store the quarantine of trip records the fact leaves out."""
+    return write_table(mobility.trip_rejects(trips), path)
+
+
+def trip_fact_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the rejected trip records in a fresh run folder; read them back."""
+    path = f"{new_run_dir(spark, 'trip-rejects')}/trip_rejects"
+    write_rejects(conform_trips(_raw(spark, data_dir, "taxi_trips")), path)
+    return read_table(spark, path, (*TRIP_COLUMNS, "reason"))
+
+
 def mobility_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Materialize into a fresh run folder and export the seven marts as CSV."""
     root = new_run_dir(spark, "mobility-export")
