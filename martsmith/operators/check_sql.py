@@ -1,7 +1,7 @@
-"""Reference SQL for the queries, used to test the DataFrame code.
+"""Check SQL for the queries, used to test the DataFrame code.
 
 Each query has a ``sql/<name>.sql`` file written in plain SQL (DuckDB's
-dialect) over the raw tables and over other named queries.  ``reference_sql``
+dialect) over the raw tables and over other named queries.  ``check_sql``
 turns one of them into a single self-contained statement by prepending the
 queries it reads as common table expressions, in dependency order.  The
 arithmetic is on integers (cents, microseconds, counts), so the expected
@@ -14,7 +14,7 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
-# Named queries each reference statement reads, besides the raw tables.
+# Named queries each check statement reads, besides the raw tables.
 DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "order_fact": (),
     "order_category_bridge": (),
@@ -91,7 +91,7 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
 
 
 def sql_text(name: str) -> str:
-    """The body of one reference statement, without its dependencies."""
+    """The body of one check statement, without its dependencies."""
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
@@ -108,7 +108,7 @@ def _ordered_dependencies(name: str) -> list[str]:
     return seen
 
 
-def reference_sql(name: str) -> str:
+def check_sql(name: str) -> str:
     """One self-contained statement for ``name`` over the raw tables."""
     deps = _ordered_dependencies(name)
     body = sql_text(name)
@@ -118,5 +118,5 @@ def reference_sql(name: str) -> str:
     return f"WITH {ctes}\nSELECT * FROM (\n{body}\n)"
 
 
-def reference_names() -> list[str]:
+def check_names() -> list[str]:
     return sorted(DEPENDS_ON)

@@ -1,4 +1,4 @@
-"""Multiset comparison of Spark results with reference SQL run in DuckDB."""
+"""Multiset comparison of Spark results with check SQL run in DuckDB."""
 
 from __future__ import annotations
 
