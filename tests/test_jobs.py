@@ -115,3 +115,23 @@ def test_stored_trip_fact_prunes_date_folders(spark, sf001, scratch):
     assert "PartitionFilters: [isnotnull(trip_date" in plan_text(sliced)
     assert sliced.count() == mobility_queries.trip_fact(spark, sf001).filter(
         (F.col("trip_date") >= "2025-02-01") & (F.col("trip_date") < "2025-02-08")).count()
+
+
+def test_export_round_trip_of_stored_marts(spark, sf001, scratch):
+    """Every exported CSV reads back to exactly its stored mart."""
+    raw = spark.read.parquet(f"{sf001}/taxi_trips.parquet")
+    zones = spark.read.parquet(f"{sf001}/taxi_zones.parquet")
+    mobility_jobs.materialize(spark, mobility_jobs.conform_trips(raw),
+                              mobility_jobs.conform_zones(zones), f"{scratch}/a",
+                              register_prefix=None)
+    report = {r["mart"]: r for r in mobility_jobs.export_marts(
+        spark, f"{scratch}/a", f"{scratch}/csv").collect()}
+    assert set(report) == set(mobility_jobs.EXPORT_ORDER)
+    for name in mobility_jobs.EXPORT_ORDER:
+        stored = spark.read.parquet(f"{scratch}/a/{name}")
+        back = spark.read.schema(stored.schema).option("header", True).option(
+            "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(report[name]["path"])
+        assert report[name]["rows"] == stored.count()
+        ok, why = same_rows([tuple(r) for r in back.collect()],
+                            [tuple(r) for r in stored.collect()])
+        assert ok, f"{name}: {why}"
