@@ -9,7 +9,7 @@ also cut a long lineage, so a lost executor only replays one short stage).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -19,7 +19,9 @@ from martsmith.operators import commerce, quality
 from martsmith.operators.commerce import ORDER_FACT_COLUMNS
 from martsmith.session import new_run_dir, path_exists
 from martsmith.sinks.tables import read_table, write_clustered, write_table
-from martsmith.sources.shop import SHOP_TABLES, ShopTables, normalize_names, read_table as read_raw
+from martsmith.sources.csv import read_csv_table
+from martsmith.sources.shop import SHOP_TABLES, ShopTables, normalize_names
+from martsmith.sources.shop import read_table as read_raw
 
 LOAD_REPORT_SCHEMA = StructType([
     StructField("table_name", StringType()),
@@ -48,21 +50,29 @@ class KeyViolationError(RuntimeError):
 
 
 def load_raw(spark: SparkSession, source_dir: str, target_dir: str,
-             manifest: Sequence[str] = SHOP_TABLES, strict: bool = False,
+             manifest: Sequence[str] | Mapping[str, str] = SHOP_TABLES, strict: bool = False,
              fmt: str = "parquet") -> DataFrame:
     """Copy each raw table into ``<target_dir>/<name>`` with normalized names.
 
-    Every row is copied; nothing is filtered or de-duplicated.  A missing
-    input is reported as ``missing`` and fails the run only when ``strict``,
-    after the other tables are loaded.  An unreadable input raises at once.
+    ``manifest`` lists table names (read from ``<name>.<fmt>``) or maps each
+    table name to its file name (for example ``{"shop_orders":
+    "orders_dataset.csv"}``); CSV files are read with a header and quoted
+    line breaks kept.  Every row is copied; nothing is filtered or
+    de-duplicated.  A missing input is reported as ``missing`` and fails the
+    run only when ``strict``, after the other tables are loaded.  An
+    unreadable input raises at once.
     """
+    files = dict(manifest) if isinstance(manifest, Mapping) else {
+        name: f"{name}.{fmt}" for name in manifest}
     report = []
-    for name in manifest:
-        source = f"{source_dir.rstrip('/')}/{name}.{fmt}"
+    for name, file_name in files.items():
+        source = f"{source_dir.rstrip('/')}/{file_name}"
         if not path_exists(spark, source):
             report.append((name, None, "missing"))
             continue
-        rows = write_table(read_raw(spark, source_dir, name, fmt), f"{target_dir}/{name}")
+        raw = (read_csv_table(spark, source) if file_name.endswith(".csv")
+               else normalize_names(spark.read.parquet(source)))
+        rows = write_table(raw, f"{target_dir}/{name}")
         report.append((name, rows, "loaded"))
     missing = [name for name, _, status in report if status == "missing"]
     if strict and missing:

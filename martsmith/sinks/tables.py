@@ -71,6 +71,20 @@ def partition_values(spark: SparkSession, path: str, column: str) -> set[str]:
     return {s.getPath().getName()[len(prefix):] for s in statuses if s.isDirectory()}
 
 
+def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
+               batch_size: int = 5000, properties: dict[str, str] | None = None) -> None:
+    """Write ``df`` to a database table over JDBC, in batched inserts.
+
+    Each task opens its own connection and inserts ``batch_size`` rows per
+    round trip; ``numPartitions`` in ``properties`` caps concurrent
+    connections.  The JDBC driver jar must be on the cluster's classpath.
+    """
+    writer = df.write.mode(mode).option("batchsize", batch_size)
+    for key, value in (properties or {}).items():
+        writer = writer.option(key, value)
+    writer.jdbc(url, table)
+
+
 def read_table(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a stored table, optionally in a fixed column order."""
     df = spark.read.parquet(path)

@@ -135,3 +135,22 @@ def test_export_round_trip_of_stored_marts(spark, sf001, scratch):
         ok, why = same_rows([tuple(r) for r in back.collect()],
                             [tuple(r) for r in stored.collect()])
         assert ok, f"{name}: {why}"
+
+
+def test_load_raw_from_csv_manifest(spark, scratch):
+    # Made-up export with a padded, mixed-case header and a quoted line break.
+    source = f"{scratch}/exports"
+    os.makedirs(source)
+    with open(f"{source}/orders_dataset.csv", "w", encoding="utf-8") as fh:
+        fh.write(' Order_ID ,Order_Status,note\n'
+                 'a1,delivered,"two\nlines"\n'
+                 'a2,NA,plain\n')
+    report = commerce_jobs.load_raw(
+        spark, source, f"{scratch}/raw",
+        {"shop_orders": "orders_dataset.csv", "shop_customers": "customers_dataset.csv"}).collect()
+    assert sorted(tuple(r) for r in report) == [("shop_customers", None, "missing"),
+                                                ("shop_orders", 2, "loaded")]
+    stored = spark.read.parquet(f"{scratch}/raw/shop_orders")
+    assert stored.columns == ["order_id", "order_status", "note"]
+    assert sorted((tuple(r) for r in stored.collect()), key=str) == [
+        ("a1", "delivered", "two\nlines"), ("a2", None, "plain")]
