@@ -87,6 +87,8 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
                          "daily_borough_demand", "top_routes"),
     "mobility_add_months": ("trip_conform",),
     "trip_fact_layout_write": ("trip_fact",),
+    "review_score_by_delay": ("order_fact",),
+    "category_delivery_sla": ("order_fact", "order_category_bridge"),
 }
 
 

@@ -337,3 +337,81 @@ def monthly_customers_approx(fact: DataFrame, lg_config_k: int = 14,
                     .alias("customers_estimate"),
                     F.col("orders").cast("bigint"))
             .orderBy("month"))
+
+
+# Delivery delay buckets, in display order: (label, lowest delay in days, highest or None).
+DELAY_BUCKETS = (
+    ("early", None, -1),
+    ("on_time", 0, 0),
+    ("late_1_3", 1, 3),
+    ("late_4_7", 4, 7),
+    ("late_8_plus", 8, None),
+)
+
+
+def _delay_bucket(delay: Column) -> tuple[Column, Column]:
+    label, order = F.lit(None).cast("string"), F.lit(None).cast("int")
+    for position, (name, low, high) in reversed(list(enumerate(DELAY_BUCKETS))):
+        inside = F.lit(True)
+        if low is not None:
+            inside = inside & (delay >= low)
+        if high is not None:
+            inside = inside & (delay <= high)
+        label = F.when(inside, F.lit(name)).otherwise(label)
+        order = F.when(inside, F.lit(position)).otherwise(order)
+    return label, order
+
+
+def review_score_by_delay(fact: DataFrame, low_score: float = 2.0) -> DataFrame:
+    """Mean review score of delivered orders per delivery-delay bucket.
+
+    Delay is delivery date minus estimated date in days (negative when
+    early).  Uses delivered orders with both dates and a review.
+    ``low_score_pct`` is the share of those orders whose mean score is at
+    most ``low_score``.  Shows how late deliveries drag scores down.
+    """
+    delay = F.datediff(F.to_date("delivered_ts"), F.to_date("estimated_delivery_ts"))
+    label, order = _delay_bucket(delay)
+    rows = fact.filter(_is_delivered() & F.col("delivered_ts").isNotNull()
+                       & F.col("estimated_delivery_ts").isNotNull()
+                       & F.col("avg_review_score").isNotNull())
+    return (rows.groupBy(label.alias("delay_bucket"), order.alias("bucket_order"))
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.sum(cents("avg_review_score")).alias("score_sum"),
+                 F.count_if(F.col("avg_review_score") <= low_score).alias("low"))
+            .select("delay_bucket", "bucket_order",
+                    F.col("n").cast("bigint").alias("reviewed_orders"),
+                    mean_cents(F.col("score_sum"), F.col("n")).alias("avg_review_score"),
+                    percent_of(F.col("low"), F.col("n")).alias("low_score_pct"))
+            .orderBy("bucket_order"))
+
+
+def category_delivery_sla(fact: DataFrame, bridge: DataFrame, min_orders: int = 100) -> DataFrame:
+    """Delivery speed, delay and on-time share per product category.
+
+    Same measures as the per-state view, over delivered orders with both
+    times, counting an order once in each of its categories.  Keeps
+    categories with at least ``min_orders`` such orders.
+    """
+    done = fact.filter(_is_delivered() & F.col("delivered_ts").isNotNull()
+                       & F.col("estimated_delivery_ts").isNotNull()
+                       ).select("order_id", "purchase_ts", "delivered_ts", "estimated_delivery_ts")
+    per_order = bridge.select("order_id", "category").join(done, "order_id", "inner")
+    delivery_days = F.datediff(F.to_date("delivered_ts"), F.to_date("purchase_ts"))
+    delay_days = F.datediff(F.to_date("delivered_ts"), F.to_date("estimated_delivery_ts"))
+    per_category = per_order.groupBy("category").agg(
+        F.count_distinct("order_id").alias("delivered_orders"),
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(delivery_days).alias("days_sum"),
+        F.count(delivery_days).alias("days_n"),
+        F.sum(delay_days).alias("delay_sum"),
+        F.count(delay_days).alias("delay_n"),
+        F.count_if(F.col("delivered_ts") <= F.col("estimated_delivery_ts")).alias("on_time"))
+    return (per_category
+            .filter(F.col("delivered_orders") >= min_orders)
+            .select("category",
+                    F.col("delivered_orders").cast("bigint"),
+                    mean_of(F.col("days_sum"), F.col("days_n")).alias("avg_delivery_days"),
+                    mean_of(F.col("delay_sum"), F.col("delay_n")).alias("avg_delay_days"),
+                    percent_of(F.col("on_time"), F.col("rows")).alias("on_time_pct"))
+            .orderBy(F.col("on_time_pct").asc_nulls_last(), "category"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from martsmith.functions import month_start
@@ -87,8 +88,21 @@ def write_order_fact(fact: DataFrame, path: str) -> int:
     return write_clustered(laid, path, "purchase_month", ["customer_state", "customer_unique_id"])
 
 
-def read_order_fact(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, ORDER_FACT_COLUMNS)
+def read_order_fact(spark: SparkSession, path: str, start: str | None = None,
+                    end: str | None = None) -> DataFrame:
+    """The stored order fact, optionally only purchases in ``[start, end)``.
+
+    The date range is also applied to the purchase-month folders, so only
+    the months that can hold matching orders are read.
+    """
+    df = spark.read.parquet(path)
+    if start is not None:
+        df = df.filter((F.col("purchase_month") >= month_start(F.to_timestamp_ntz(F.lit(start))))
+                       & (F.col("purchase_ts") >= F.to_timestamp_ntz(F.lit(start))))
+    if end is not None:
+        df = df.filter((F.col("purchase_month") <= month_start(F.to_timestamp_ntz(F.lit(end))))
+                       & (F.col("purchase_ts") < F.to_timestamp_ntz(F.lit(end))))
+    return df.select(*ORDER_FACT_COLUMNS)
 
 
 def fact_key_violations(fact: DataFrame) -> DataFrame:

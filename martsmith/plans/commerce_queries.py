@@ -131,3 +131,12 @@ def monthly_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline trend: delivered orders and revenue per month with growth."""
     return monthly_revenue_orders(spark, data_dir)
+
+
+def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return commerce.review_score_by_delay(order_fact(spark, data_dir))
+
+
+def category_delivery_sla(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return commerce.category_delivery_sla(fact_from(shop), bridge_from(shop))

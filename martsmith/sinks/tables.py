@@ -41,10 +41,11 @@ def write_clustered(df: DataFrame, path: str, group_col: str, sort_cols: Sequenc
                     partitions: int | None = None) -> int:
     """Replace the table at ``path``, one folder per ``group_col`` value and
     rows sorted by ``sort_cols`` within each file.  Returns rows written."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [group_col, *sort_cols]
-    laid = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Without a fixed count, adaptive execution sizes the range partitions
+    # from the data (about spark.sql.adaptive.advisoryPartitionSizeInBytes each).
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    laid = ranged.sortWithinPartitions(*keys)
     return write_table(laid, path, partition_by=[group_col])
 
 

@@ -154,3 +154,16 @@ def test_load_raw_from_csv_manifest(spark, scratch):
     assert stored.columns == ["order_id", "order_status", "note"]
     assert sorted((tuple(r) for r in stored.collect()), key=str) == [
         ("a1", "delivered", "two\nlines"), ("a2", None, "plain")]
+
+
+def test_stored_order_fact_prunes_month_folders(spark, sf001, scratch):
+    path = f"{scratch}/fact_order"
+    shop = commerce_jobs.ShopTables.from_dir(spark, sf001)
+    fact = commerce_jobs.commerce.order_fact(shop.orders, shop.customers, shop.items,
+                                             shop.payments, shop.reviews)
+    commerce_jobs.write_order_fact(fact, path)
+    sliced = commerce_jobs.read_order_fact(spark, path, "2023-02-15", "2023-05-01")
+    assert "PartitionFilters: [isnotnull(purchase_month" in plan_text(sliced)
+    expected = fact.filter((F.col("purchase_ts") >= "2023-02-15") & (F.col("purchase_ts") < "2023-05-01"))
+    ok, why = same_rows([tuple(r) for r in sliced.collect()], [tuple(r) for r in expected.collect()])
+    assert ok, why
