@@ -227,10 +227,7 @@ def _stored_shop(spark: SparkSession, raw_root: str) -> ShopTables:
     def read(name: str) -> DataFrame:
         return normalize_names(spark.read.parquet(f"{raw_root}/{name}"))
 
-    return ShopTables(orders=read("shop_orders"), customers=read("shop_customers"),
-                      items=read("order_items"), payments=read("order_payments"),
-                      reviews=read("order_reviews"), products=read("shop_products"),
-                      categories=read("category_names"), sellers=read("shop_sellers"))
+    return ShopTables(loader=read)
 
 
 # ------------------------------------------------------------------ queries

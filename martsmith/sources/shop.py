@@ -7,7 +7,7 @@ differ only in case or padding load the same way.  Values are not changed.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,36 +40,61 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     return normalize_names(df)
 
 
-@dataclass(frozen=True)
+# Attribute name of each raw table on ``ShopTables``.
+SHOP_ATTRIBUTES = {
+    "orders": "shop_orders",
+    "customers": "shop_customers",
+    "items": "order_items",
+    "payments": "order_payments",
+    "reviews": "order_reviews",
+    "products": "shop_products",
+    "categories": "category_names",
+    "sellers": "shop_sellers",
+}
+
+
 class ShopTables:
-    """The raw shop tables as lazy DataFrames."""
+    """The raw shop tables as lazy DataFrames.
+
+    Tables given to the constructor are used as they are; the others are
+    read on first use through ``loader`` (a function from table name to
+    DataFrame), so a query touches only the files it needs.
+    """
 
-    orders: DataFrame
-    customers: DataFrame
-    items: DataFrame
-    payments: DataFrame
-    reviews: DataFrame
-    products: DataFrame
-    categories: DataFrame
-    sellers: DataFrame
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None,
+                 **frames: DataFrame) -> None:
+        unknown = set(frames) - set(SHOP_ATTRIBUTES)
+        if unknown:
+            raise TypeError(f"unknown shop tables: {sorted(unknown)}")
+        self._loader = loader
+        self._frames = dict(frames)
+
+    def _get(self, attribute: str) -> DataFrame:
+        if attribute not in self._frames:
+            if self._loader is None:
+                raise AttributeError(f"no {attribute} table given")
+            self._frames[attribute] = self._loader(SHOP_ATTRIBUTES[attribute])
+        return self._frames[attribute]
+
+    orders = property(lambda self: self._get("orders"))
+    customers = property(lambda self: self._get("customers"))
+    items = property(lambda self: self._get("items"))
+    payments = property(lambda self: self._get("payments"))
+    reviews = property(lambda self: self._get("reviews"))
+    products = property(lambda self: self._get("products"))
+    categories = property(lambda self: self._get("categories"))
+    sellers = property(lambda self: self._get("sellers"))
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str, fmt: str = "parquet") -> "ShopTables":
         def read(name: str) -> DataFrame:
             return read_table(spark, data_dir, name, fmt)
 
-        return cls(
-            orders=read("shop_orders"),
-            customers=read("shop_customers"),
-            items=read("order_items"),
-            payments=read("order_payments"),
-            reviews=read("order_reviews"),
-            products=read("shop_products"),
-            categories=read("category_names"),
-            sellers=read("shop_sellers"),
-        )
+        return cls(loader=read)
+
+    def replace(self, **frames: DataFrame) -> "ShopTables":
+        """A copy with some tables swapped; the rest still load lazily."""
+        return ShopTables(self._loader, **{**self._frames, **frames})
 
     def by_name(self) -> dict[str, DataFrame]:
-        return dict(zip(SHOP_TABLES, (self.orders, self.customers, self.items, self.payments,
-                                      self.reviews, self.products, self.categories,
-                                      self.sellers)))
+        return {name: self._get(attribute) for attribute, name in SHOP_ATTRIBUTES.items()}

@@ -89,7 +89,7 @@ def test_key_violations_include_null_keys(spark):
 
 def test_materialize_rejects_repeated_order_ids(spark, sf001, scratch):
     shop = commerce_jobs.ShopTables.from_dir(spark, sf001)
-    doubled = shop.__class__(**{**shop.__dict__, "orders": shop.orders.unionByName(shop.orders)})
+    doubled = shop.replace(orders=shop.orders.unionByName(shop.orders))
     with pytest.raises(commerce_jobs.KeyViolationError):
         commerce_jobs.materialize(spark, doubled, scratch, register_prefix=None)
 
