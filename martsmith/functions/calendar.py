@@ -22,10 +22,14 @@ def month_start(ts: Column | str) -> Column:
 
 
 def hour_start(ts: Column | str) -> Column:
-    """The timestamp truncated to its clock hour, still zone-less."""
+    """The timestamp truncated to its clock hour, still zone-less.
+
+    Midnight of the timestamp's date plus its hour as a day-time interval:
+    plain wall-clock arithmetic, and cheaper than rebuilding the timestamp
+    from its calendar fields.
+    """
     t = _c(ts)
-    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t),
-                                F.lit(0), F.lit(0))
+    return F.to_date(t).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(t))
 
 
 def weekday_sun0(day: Column | str) -> Column:
