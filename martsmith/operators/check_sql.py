@@ -89,6 +89,8 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "trip_fact_layout_write": ("trip_fact",),
     "review_score_by_delay": ("order_fact",),
     "category_delivery_sla": ("order_fact", "order_category_bridge"),
+    "seller_state_revenue": ("order_fact",),
+    "zone_hour_demand": ("trip_fact",),
 }
 
 

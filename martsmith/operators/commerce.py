@@ -415,3 +415,25 @@ def category_delivery_sla(fact: DataFrame, bridge: DataFrame, min_orders: int =
                     mean_of(F.col("delay_sum"), F.col("delay_n")).alias("avg_delay_days"),
                     percent_of(F.col("on_time"), F.col("rows")).alias("on_time_pct"))
             .orderBy(F.col("on_time_pct").asc_nulls_last(), "category"))
+
+
+def seller_state_revenue(fact: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Item revenue, freight, orders and active sellers per seller state.
+
+    Counts the items of delivered orders.  Items whose seller has no row in
+    the seller table fall under state ``'unknown'``.  Sorted by revenue.
+    """
+    delivered_ids = fact.filter(_is_delivered()).select("order_id")
+    lines = (items.select("order_id", "seller_id", cents("price").alias("price"),
+                          cents("freight_value").alias("freight"))
+             .join(delivered_ids, "order_id", "left_semi")
+             .join(sellers.select("seller_id", "seller_state"), "seller_id", "left"))
+    state = F.coalesce(F.col("seller_state"), F.lit("unknown"))
+    return (lines.groupBy(state.alias("seller_state"))
+            .agg(F.sum("price").alias("revenue"), F.sum("freight").alias("freight"),
+                 F.count_distinct("order_id").alias("orders"),
+                 F.count_distinct("seller_id").alias("sellers"))
+            .select("seller_state", from_cents("revenue").alias("item_revenue"),
+                    from_cents("freight").alias("freight_value"),
+                    F.col("orders").cast("bigint"), F.col("sellers").cast("bigint"))
+            .orderBy(F.col("item_revenue").desc(), "seller_state"))

@@ -324,3 +324,15 @@ def stray_date_trips(fact: DataFrame) -> DataFrame:
             .groupBy("source_file", "trip_date")
             .agg(F.count(F.lit(1)).cast("bigint").alias("trips"))
             .orderBy("source_file", "trip_date"))
+
+
+def zone_hour_demand(fact: DataFrame) -> DataFrame:
+    """Trips, revenue and mean duration per pickup zone name, borough and hour
+    of day, for a zone-level demand heat map.  NULL names become 'Unknown'."""
+    return (fact.groupBy(_or_unknown("pickup_zone"), _or_unknown("pickup_borough"), "pickup_hour")
+            .agg(*_demand_measures())
+            .select("pickup_zone", "pickup_borough", "pickup_hour",
+                    F.col("trips").cast("bigint"),
+                    from_cents("revenue").alias("gross_revenue"),
+                    _mean_minutes(F.col("us_sum"), F.col("us_n")).alias("avg_duration_min"))
+            .orderBy("pickup_zone", "pickup_borough", "pickup_hour"))

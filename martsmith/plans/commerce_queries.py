@@ -140,3 +140,8 @@ def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_delivery_sla(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = _shop(spark, data_dir)
     return commerce.category_delivery_sla(fact_from(shop), bridge_from(shop))
+
+
+def seller_state_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return commerce.seller_state_revenue(fact_from(shop), shop.items, shop.sellers)

@@ -32,18 +32,10 @@ def trip_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_trips(raw_trips(spark, data_dir))
 
 
-def zone_lookup_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zones(spark, data_dir)
-
-
 def trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return mobility.trip_fact(trip_conform(spark, data_dir), zones(spark, data_dir))
 
 
-def trip_fact_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mobility.trip_rejects(trip_conform(spark, data_dir))
-
-
 def mobility_kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return mobility.kpi_snapshot(trip_fact(spark, data_dir))
 
@@ -130,3 +122,7 @@ def mobility_insights(spark: SparkSession, data_dir: str) -> DataFrame:
         mobility.payment_mix(fact),
         dashboards.leaders(mobility.top_routes(fact), ROUTE_KEYS),
         mobility.forecast_next_days(fact))
+
+
+def zone_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mobility.zone_hour_demand(trip_fact(spark, data_dir))

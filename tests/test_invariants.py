@@ -32,7 +32,7 @@ def test_mobility_laws(spark, sf001):
     for mart in (mobility.hourly_demand(fact), mobility.daily_borough_demand(fact),
                  mobility.payment_mix(fact)):
         assert mart.agg(F.sum("trips")).first()[0] == total
-    rejects = mobility_queries.trip_fact_rejects(spark, sf001).count()
+    rejects = mobility.trip_rejects(mobility_queries.trip_conform(spark, sf001)).count()
     assert rejects + total == spark.read.parquet(os.path.join(sf001, "taxi_trips.parquet")).count()
 
 
