@@ -19,7 +19,7 @@ from martsmith.functions import month_start
 from martsmith.operators import commerce, quality
 from martsmith.operators.commerce import ORDER_FACT_COLUMNS
 from martsmith.session import new_run_dir, path_exists
-from martsmith.sinks.tables import read_table, write_clustered, write_table
+from martsmith.sinks.tables import read_table, write_clustered, write_table, write_tables
 from martsmith.sources.csv import read_csv_table
 from martsmith.sources.shop import SHOP_TABLES, ShopTables, normalize_names
 from martsmith.sources.shop import read_table as read_raw
@@ -149,8 +149,7 @@ def materialize(spark: SparkSession, shop: ShopTables, target_dir: str,
                                                                               "order_id"),
         f"{root}/bridge_order_category")
     stored_bridge = read_table(spark, f"{root}/bridge_order_category")
-    for name, mart in marts_from_fact(stored_fact, stored_bridge, shop).items():
-        counts[name] = write_table(mart.coalesce(1), f"{root}/{name}")
+    counts.update(write_tables(marts_from_fact(stored_fact, stored_bridge, shop), root))
     if register_prefix is not None:
         register_views(spark, root, register_prefix)
     return spark.createDataFrame([(name, counts[name]) for name in COMMERCE_TABLES], COUNT_SCHEMA)

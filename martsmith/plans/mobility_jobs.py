@@ -21,7 +21,7 @@ from martsmith.operators.mobility import TRIP_FACT_COLUMNS
 from martsmith.session import new_run_dir
 from martsmith.sinks.export import export_csv
 from martsmith.sinks.tables import (partition_values, read_table, write_clustered, write_months,
-                                    write_table)
+                                    write_table, write_tables)
 from martsmith.sources.trips import (SOURCE_MONTH, TRIP_COLUMNS, ZONE_COLUMNS, conform_trips,
                                      conform_zones, list_trip_files, read_trip_files, read_zones,
                                      source_month)
@@ -170,8 +170,7 @@ def materialize(spark: SparkSession, trips: DataFrame, zones: DataFrame, target_
     root = target_dir.rstrip("/")
     counts = {"fact_trip": write_trip_fact(mobility.trip_fact(trips, zones), f"{root}/fact_trip")}
     stored = read_trip_fact(spark, f"{root}/fact_trip")
-    for name, mart in marts_from_fact(stored).items():
-        counts[name] = write_table(mart.coalesce(1), f"{root}/{name}")
+    counts.update(write_tables(marts_from_fact(stored), root))
     if register_prefix is not None:
         for name in MOBILITY_TABLES:
             read_table(spark, f"{root}/{name}").createOrReplaceTempView(f"{register_prefix}{name}")

@@ -16,7 +16,8 @@ the batch are untouched.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -72,6 +73,25 @@ def partition_values(spark: SparkSession, path: str, column: str) -> set[str]:
     return {s.getPath().getName()[len(prefix):] for s in statuses if s.isDirectory()}
 
 
+def write_tables(frames: Mapping[str, DataFrame], root: str, parallelism: int = 4,
+                 single_file: bool = True) -> dict[str, int]:
+    """Write several small tables to ``<root>/<name>`` concurrently.
+
+    Spark runs jobs submitted from different driver threads side by side, so
+    a handful of small marts finish in about the time of the slowest one
+    instead of the sum.  With ``single_file`` each table (bounded by months,
+    days, zones or labels, never by raw rows) is written as one file.
+    Returns rows written per table; the first failure is raised.
+    """
+    def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, frame = item
+        return name, write_table(frame.coalesce(1) if single_file else frame,
+                                 f"{root.rstrip('/')}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return dict(pool.map(write, frames.items()))
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
                batch_size: int = 5000, properties: dict[str, str] | None = None) -> None:
     """Write ``df`` to a database table over JDBC, in batched inserts.
