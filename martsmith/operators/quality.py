@@ -9,6 +9,7 @@ error, if any, is reported.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,19 +34,24 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def validate(spark: SparkSession, checks: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
+def _check(name: str, build: Callable[[], DataFrame]) -> tuple:
+    try:
+        rows = build().count()
+        return name, int(rows), rows > 0, None
+    except Exception as exc:  # every check is attempted; the failure is reported
+        message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
+        return name, None, False, message[:1000]
+
+
+def validate(spark: SparkSession, checks: Mapping[str, Callable[[], DataFrame]],
+             parallelism: int = 4) -> DataFrame:
     """Count every object; an empty object or one that fails to read fails.
 
-    Returns (name, rows, passed, error) in the order of ``checks``.
+    The counts run as concurrent Spark jobs (every check is attempted
+    anyway).  Returns (name, rows, passed, error) in the order of ``checks``.
     """
-    results = []
-    for name, build in checks.items():
-        try:
-            rows = build().count()
-            results.append((name, int(rows), rows > 0, None))
-        except Exception as exc:  # every check is attempted; the failure is reported
-            message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-            results.append((name, None, False, message[:1000]))
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(lambda item: _check(*item), checks.items()))
     return spark.createDataFrame(results, VALIDATION_SCHEMA)
 
 
