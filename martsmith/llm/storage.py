@@ -1,0 +1,20 @@
+"""Store a DataFrame in the shared folder, so that later steps do not compute it again."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from martsmith.session import shared_dir
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """A checkpoint of ``df`` in the folder that ``spark.checkpoint.dir`` names.
+
+    It survives the loss of executors, and Spark removes it when it is no
+    longer used if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    """
+    context = df.sparkSession.sparkContext
+    folder = shared_dir(df.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return df.checkpoint()
