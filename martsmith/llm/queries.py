@@ -137,8 +137,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data in texts by its kind."""
-    return personal_data.mask_personal_data(docs)
+    """Replace personal data in texts by its kind, and bring ``n_chars`` up to date."""
+    n_chars = F.when(F.col("n_chars").isNotNull() & F.col("text").isNotNull(), F.length("text")).cast("long")
+    return personal_data.mask_personal_data(docs).withColumn("n_chars", n_chars)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
