@@ -74,13 +74,14 @@ def host_reputation(outcomes: DataFrame, deviations: float = DEVIATIONS) -> Data
         "host", "n", "bad", F.element_at(labels, -1).alias("suffix"),
         F.concat_ws(".", F.slice(F.reverse(labels), 1, 2)).alias("domain"))
     everything = level.agg(((F.sum("bad") + 0.5) / (F.sum("n") + 1)).alias("share")).first().share or 0.5
-    parents, up = None, None
+    parents, up = None, []
     for key in ("suffix", "domain", "host"):
-        keys = [k for k in ("suffix", "domain", "host")[: ("suffix", "domain", "host").index(key) + 1]]
+        keys = [*up, key]
         groups = level.groupBy(keys).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-        groups = (groups.withColumn("prior", F.lit(everything)) if parents is None else
-                  groups.join(parents.select(*up, F.col("share").alias("prior")), up))
-        weight = F.lit(_prior_pages(groups, F.col("prior")))
+        groups = (groups.withColumns({"prior": F.lit(everything), "known": F.lit(MOST_PRIOR_PAGES)}) if parents is None else
+                  groups.join(parents.select(*up, F.col("share").alias("prior"), F.col("size").alias("known")), up))
+        # A prior never counts for more pages than its own estimate rests on.
+        weight = F.least(F.lit(_prior_pages(groups, F.col("prior"))), F.col("known"))
         parents = groups.withColumn("size", F.col("n") + weight).withColumn(
             "share", (F.col("bad") + weight * F.col("prior")) / F.col("size"))
         up = keys
