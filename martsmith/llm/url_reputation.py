@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martsmith.llm.storage import stored
+
 #: Share of bad pages over which a host is blocked, and standard deviations below the mean of the lower bound.
 LIMIT = 0.5
 DEVIATIONS = 1.645
@@ -70,9 +72,10 @@ def host_reputation(outcomes: DataFrame, deviations: float = DEVIATIONS) -> Data
     Returns ``host``, ``n``, ``bad``, ``share`` and its lower bound ``at_least``.
     """
     labels = F.split("host", r"\.")
-    level = outcomes.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum("bad").alias("bad")).select(
+    counts = outcomes.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum("bad").alias("bad"))
+    level = stored(counts.select(  # every level starts from these counts
         "host", "n", "bad", F.element_at(labels, -1).alias("suffix"),
-        F.concat_ws(".", F.slice(F.reverse(labels), 1, 2)).alias("domain"))
+        F.concat_ws(".", F.slice(F.reverse(labels), 1, 2)).alias("domain")))
     everything = level.agg(((F.sum("bad") + 0.5) / (F.sum("n") + 1)).alias("share")).first().share or 0.5
     parents, up = None, []
     for key in ("suffix", "domain", "host"):
