@@ -91,6 +91,13 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "category_delivery_sla": ("order_fact", "order_category_bridge"),
     "seller_state_revenue": ("order_fact",),
     "zone_hour_demand": ("trip_fact",),
+    "installment_mix": (),
+    "seller_delivery_sla": ("order_fact",),
+    "seller_scorecard": ("order_fact",),
+    "category_bundles": ("order_fact", "order_category_bridge"),
+    "customer_segments": ("order_fact",),
+    "fulfillment_stages": ("order_fact",),
+    "fleet_balance": ("trip_fact",),
 }
 
 

@@ -113,21 +113,24 @@ def kpi_snapshot_12m(fact: DataFrame, months: int = 12) -> DataFrame:
     On-time means delivered no later than estimated; a missing time counts as
     late.  Always one row.
     """
-    anchor = fact.agg(F.max(month_start("purchase_ts"))).scalar()
-    month = month_start("purchase_ts")
-    window = fact.filter(_is_delivered()
-                         & (month >= F.add_months(anchor, -(months - 1)))
-                         & (month <= anchor))
     days = F.datediff(F.to_date("delivered_ts"), F.to_date("purchase_ts"))
-    totals = window.agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(cents("payment_value")).alias("revenue"),
-        F.sum(cents("avg_review_score")).alias("review_sum"),
-        F.count("avg_review_score").alias("reviewed"),
-        F.count_if(F.col("delivered_ts") <= F.col("estimated_delivery_ts")).alias("on_time"),
-        F.sum(days).alias("day_sum"),
-        F.count(days).alias("day_n"))
+    measures = {
+        "orders": F.count(F.when(_is_delivered(), F.col("order_id"))),
+        "rows": F.count_if(_is_delivered()),
+        "revenue": F.sum(F.when(_is_delivered(), cents("payment_value"))),
+        "review_sum": F.sum(F.when(_is_delivered(), cents("avg_review_score"))),
+        "reviewed": F.count(F.when(_is_delivered(), F.col("avg_review_score"))),
+        "on_time": F.count_if(_is_delivered() & (F.col("delivered_ts") <= F.col("estimated_delivery_ts"))),
+        "day_sum": F.sum(F.when(_is_delivered(), days)),
+        "day_n": F.count(F.when(_is_delivered(), days))}
+    per_month = fact.groupBy(month_start("purchase_ts").alias("month")).agg(
+        *[measure.alias(name) for name, measure in measures.items()])
+    latest = F.max("month").over(Window.partitionBy())  # one row per month
+    totals = (per_month.withColumn("latest", latest)
+              .filter(F.col("month") >= F.add_months("latest", -(months - 1)))
+              .agg(*[F.sum(name).alias(name) for name in measures])
+              .withColumns({name: F.coalesce(name, F.lit(0)) for name in
+                            ("orders", "rows", "reviewed", "on_time", "day_n")}))
     return totals.select(
         F.col("orders").cast("bigint"),
         from_cents("revenue").alias("gross_revenue"),
@@ -146,7 +149,7 @@ def monthly_revenue_orders(fact: DataFrame) -> DataFrame:
     """
     monthly = (fact.filter(_is_delivered())
                .groupBy(month_start("purchase_ts").alias("month"))
-               .agg(F.count_distinct("order_id").alias("orders"),
+               .agg(F.count("order_id").alias("orders"),
                     F.sum(cents("payment_value")).alias("revenue")))
     previous = F.lag("revenue").over(Window.orderBy(F.col("month").asc_nulls_last()))
     return (monthly
@@ -163,7 +166,7 @@ def customer_order_counts(fact: DataFrame) -> DataFrame:
     """Delivered orders per customer (person)."""
     return (fact.filter(_is_delivered())
             .groupBy("customer_unique_id")
-            .agg(F.count_distinct("order_id").alias("delivered_orders")))
+            .agg(F.count("order_id").alias("delivered_orders")))
 
 
 def customer_repeat_rate(fact: DataFrame, min_orders: int = 2) -> DataFrame:
@@ -182,15 +185,15 @@ def customer_months(fact: DataFrame) -> DataFrame:
     """Distinct (customer, purchase month) pairs with a delivered order, and
     each customer's first such month.
 
-    The first month comes from a ``groupBy`` on the customer (partially
-    aggregated, so skew-safe), joined back on at most one row per month.
+    One ``groupBy`` gathers a customer's months; there are never more of them
+    than calendar months, however many orders a customer has.
     """
-    active = (fact.filter(_is_delivered() & F.col("customer_unique_id").isNotNull()
-                          & F.col("purchase_ts").isNotNull())
-              .select("customer_unique_id", month_start("purchase_ts").alias("month"))
-              .distinct())
-    first = active.groupBy("customer_unique_id").agg(F.min("month").alias("first_month"))
-    return active.join(first, "customer_unique_id", "inner")
+    active = fact.filter(_is_delivered() & F.col("customer_unique_id").isNotNull()
+                         & F.col("purchase_ts").isNotNull())
+    return (active.groupBy("customer_unique_id")
+            .agg(F.collect_set(month_start("purchase_ts")).alias("months"))
+            .select("customer_unique_id", F.array_min("months").alias("first_month"),
+                    F.explode("months").alias("month")))
 
 
 def new_vs_returning_monthly(fact: DataFrame) -> DataFrame:
@@ -216,7 +219,7 @@ def sla_state(fact: DataFrame, min_orders: int = 100) -> DataFrame:
     delivery_days = F.datediff(F.to_date("delivered_ts"), F.to_date("purchase_ts"))
     delay_days = F.datediff(F.to_date("delivered_ts"), F.to_date("estimated_delivery_ts"))
     per_state = done.groupBy("customer_state").agg(
-        F.count_distinct("order_id").alias("delivered_orders"),
+        F.count("order_id").alias("delivered_orders"),
         F.count(F.lit(1)).alias("rows"),
         F.sum(delivery_days).alias("days_sum"),
         F.count(delivery_days).alias("days_n"),
@@ -303,39 +306,20 @@ def cohort_retention(fact: DataFrame, max_month: int = 6) -> DataFrame:
             .orderBy("cohort_month", "month_number"))
 
 
-def monthly_customers_approx(fact: DataFrame, lg_config_k: int = 14,
-                             exact_up_to: int = 1000) -> DataFrame:
+def monthly_customers_approx(fact: DataFrame, log_entries: int = 14) -> DataFrame:
     """Distinct customers with a delivered order per month, estimated.
 
-    Each month gets a HyperLogLog sketch (``hll_sketch_agg``, 2^14 buckets,
-    about 0.8% standard error, so estimates stay well within 5%).  Sketches
-    are built per task and merged, so a month never needs all of its
-    customer ids in one place, and stored sketches can later be merged with
-    new ones (``hll_union_agg``) for incremental refreshes.  Months whose
-    estimate is small (at most twice ``exact_up_to``) are then counted
-    exactly, so every month with up to ``exact_up_to`` customers is exact;
-    that pass reads only those small months.  ``orders`` is exact.
+    Each month gets a theta sketch of up to ``2 ** log_entries`` customer
+    hashes: exact while a month has fewer customers, and within about 1%
+    beyond.  Sketches are built per task and merged, so no task sees all ids
+    of a month.  ``orders`` is exact.
     """
     active = fact.filter(_is_delivered() & F.col("customer_unique_id").isNotNull()
-                         & F.col("purchase_ts").isNotNull()
-                         ).select(month_start("purchase_ts").alias("month"),
-                                  "customer_unique_id", "order_id")
-    estimates = active.groupBy("month").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("customer_unique_id", lg_config_k))
-        .alias("estimate"))
-    orders = active.groupBy("month").agg(F.count_distinct("order_id").alias("orders"))
-    # One row per calendar month: a proven small set, safe to broadcast.
-    small_months = F.broadcast(estimates.filter(F.col("estimate") <= 2 * exact_up_to)
-                               .select("month"))
-    exact = (active.join(small_months, "month", "left_semi")
-             .groupBy("month")
-             .agg(F.count_distinct("customer_unique_id").alias("exact")))
-    return (estimates.join(orders, "month", "inner")
-            .join(exact, "month", "left")
-            .select("month",
-                    F.coalesce(F.col("exact"), F.col("estimate")).cast("double")
-                    .alias("customers_estimate"),
-                    F.col("orders").cast("bigint"))
+                         & F.col("purchase_ts").isNotNull())
+    return (active.groupBy(month_start("purchase_ts").alias("month"))
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("customer_unique_id", log_entries))
+                 .cast("double").alias("customers_estimate"),
+                 F.count("order_id").cast("bigint").alias("orders"))
             .orderBy("month"))
 
 

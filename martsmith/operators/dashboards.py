@@ -158,7 +158,7 @@ def borough_demand(daily: DataFrame) -> DataFrame:
     per_borough = (daily.groupBy("pickup_borough")
                    .agg(F.sum("trips").alias("trips"),
                         F.sum(cents("gross_revenue")).alias("revenue")))
-    total = per_borough.agg(F.sum("trips")).scalar()
+    total = F.sum("trips").over(Window.partitionBy())  # a few boroughs
     return (per_borough.select(
         "pickup_borough", F.col("trips").cast("bigint"),
         from_cents("revenue").alias("gross_revenue"),

@@ -14,8 +14,8 @@ Scale notes
   it would fall back to a shuffle join instead of failing.
 * A hot pickup zone (one zone can hold a tenth of all trips) only feeds
   ``groupBy`` aggregates, which combine map-side before the shuffle.
-* Means of durations sum whole microseconds recomputed from the two
-  timestamps, so they are exact and do not depend on row order.
+* Means of durations are exact: whole seconds and the microseconds left over
+  are summed apart, so the sums neither depend on row order nor overflow.
 """
 
 from __future__ import annotations
@@ -144,8 +144,17 @@ def _duration_us() -> Column:
     return microseconds_between("pickup_ts", "dropoff_ts")
 
 
-def _mean_minutes(us_sum: Column, n: Column) -> Column:
-    return rounded_ratio(us_sum, n * F.lit(MICROS_PER_MINUTE))
+def _duration_sums() -> list[Column]:
+    """Whole seconds, microseconds left over and the number of known durations."""
+    us = _duration_us()
+    return [F.sum(F.call_function("div", us, F.lit(1_000_000))).alias("s_sum"),
+            F.sum(us % 1_000_000).alias("us_sum"), F.count(us).alias("us_n")]
+
+
+def _mean_minutes() -> Column:
+    """The mean duration from ``_duration_sums``."""
+    total = F.col("s_sum").cast("decimal(28,0)") * F.lit(1_000_000).cast("decimal(7,0)") + F.col("us_sum")
+    return rounded_ratio(total, F.col("us_n") * F.lit(MICROS_PER_MINUTE))
 
 
 def kpi_snapshot(fact: DataFrame) -> DataFrame:
@@ -163,14 +172,13 @@ def kpi_snapshot(fact: DataFrame) -> DataFrame:
         F.count(cents("total_amount")).alias("total_n"),
         F.sum(cents("trip_distance")).alias("dist_sum"),
         F.count(cents("trip_distance")).alias("dist_n"),
-        F.sum(_duration_us()).alias("us_sum"),
-        F.count(_duration_us()).alias("us_n"),
+        *_duration_sums(),
         F.count_if(F.col("payment_type_label") == "Credit card").alias("card"),
         F.sum(tip_ratio).alias("tip_ratio_sum"),
         F.count(tip_ratio).alias("tip_ratio_n"))
     totals = per_day.agg(
         *[F.sum(c).alias(c) for c in ("n", "total_sum", "total_n", "dist_sum", "dist_n",
-                                      "us_sum", "us_n", "card", "tip_ratio_sum",
+                                      "s_sum", "us_sum", "us_n", "card", "tip_ratio_sum",
                                       "tip_ratio_n")],
         F.count("trip_date").alias("days"))
     n = F.coalesce(F.col("n"), F.lit(0))
@@ -178,7 +186,7 @@ def kpi_snapshot(fact: DataFrame) -> DataFrame:
         n.cast("bigint").alias("total_trips"),
         mean_cents(F.col("total_sum"), F.col("total_n")).alias("avg_total_fare"),
         mean_cents(F.col("dist_sum"), F.col("dist_n")).alias("avg_trip_distance"),
-        _mean_minutes(F.col("us_sum"), F.col("us_n")).alias("avg_trip_duration_min"),
+        _mean_minutes().alias("avg_trip_duration_min"),
         percent_of(F.col("card"), n).alias("credit_card_share_pct"),
         rounded_ratio(F.col("tip_ratio_sum"), F.col("tip_ratio_n") * F.lit(10 ** RATIO_SCALE),
                       factor=100)
@@ -191,8 +199,7 @@ def _demand_measures() -> list[Column]:
         F.count(F.lit(1)).alias("trips"),
         F.sum(cents("total_amount")).alias("revenue"),
         F.count(cents("total_amount")).alias("revenue_n"),
-        F.sum(_duration_us()).alias("us_sum"),
-        F.count(_duration_us()).alias("us_n"),
+        *_duration_sums(),
     ]
 
 
@@ -206,7 +213,7 @@ def hourly_demand(fact: DataFrame) -> DataFrame:
         F.col("trips").cast("bigint"),
         from_cents("revenue").alias("gross_revenue"),
         mean_cents(F.col("revenue"), F.col("revenue_n")).alias("avg_fare"),
-        _mean_minutes(F.col("us_sum"), F.col("us_n")).alias("avg_duration_min"))
+        _mean_minutes().alias("avg_duration_min"))
         .orderBy("pickup_hour_ts"))
 
 
@@ -233,14 +240,14 @@ def zone_demand(fact: DataFrame, min_trips: int = 100) -> DataFrame:
             .select("pickup_zone", "pickup_borough",
                     F.col("trips").cast("bigint"),
                     from_cents("revenue").alias("gross_revenue"),
-                    _mean_minutes(F.col("us_sum"), F.col("us_n")).alias("avg_duration_min"))
+                    _mean_minutes().alias("avg_duration_min"))
             .orderBy(F.col("trips").desc(), "pickup_zone", "pickup_borough"))
 
 
 def payment_mix(fact: DataFrame) -> DataFrame:
     """Trips, trip share (by count) and revenue per payment label."""
     by_label = fact.groupBy("payment_type_label").agg(*_demand_measures()[:2])
-    total = by_label.agg(F.sum("trips")).scalar()
+    total = F.sum("trips").over(Window.partitionBy())  # a few labels
     return (by_label.select(
         "payment_type_label",
         F.col("trips").cast("bigint"),
@@ -259,7 +266,7 @@ def top_routes(fact: DataFrame, min_trips: int = 200) -> DataFrame:
             .select("pickup_zone", "dropoff_zone", "pickup_borough", "dropoff_borough",
                     F.col("trips").cast("bigint"),
                     mean_cents(F.col("revenue"), F.col("revenue_n")).alias("avg_fare"),
-                    _mean_minutes(F.col("us_sum"), F.col("us_n")).alias("avg_duration_min"))
+                    _mean_minutes().alias("avg_duration_min"))
             .orderBy(F.col("trips").desc(), "pickup_zone", "dropoff_zone", "pickup_borough",
                      "dropoff_borough"))
 
@@ -270,10 +277,11 @@ def daily_trips(fact: DataFrame) -> DataFrame:
 
 
 def weekday_means(daily: DataFrame) -> DataFrame:
-    """Mean daily trips per weekday (0 = Sunday), rounded to a whole number."""
+    """Mean daily trips per weekday (0 = Sunday), rounded to a whole number, and its latest date."""
     return (daily.groupBy(weekday_sun0("trip_date").alias("dow"))
-            .agg(F.sum("trips").alias("trip_sum"), F.count(F.lit(1)).alias("days"))
-            .select("dow", rounded_ratio(F.col("trip_sum"), F.col("days"), 0)
+            .agg(F.sum("trips").alias("trip_sum"), F.count(F.lit(1)).alias("days"),
+                 F.max("trip_date").alias("latest"))
+            .select("dow", "latest", rounded_ratio(F.col("trip_sum"), F.col("days"), 0)
                     .cast("bigint").alias("forecast_trips")))
 
 
@@ -283,13 +291,11 @@ def forecast_next_days(fact: DataFrame, horizon: int = 7) -> DataFrame:
     Each day gets the historical mean of daily trips on its weekday; a
     weekday without history has no row.
     """
-    daily = daily_trips(fact)
-    latest = daily.agg(F.max("trip_date")).scalar()
-    days = (daily.sparkSession.range(1, horizon + 1)
-            .select(F.date_add(latest, F.col("id").cast("int")).alias("forecast_date"))
-            .filter(F.col("forecast_date").isNotNull())
-            .withColumn("dow", weekday_sun0("forecast_date")))
-    return (days.join(weekday_means(daily), "dow", "inner")
+    return (weekday_means(daily_trips(fact))
+            .withColumn("latest", F.max("latest").over(Window.partitionBy()))  # seven weekdays
+            .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+            .withColumn("forecast_date", F.date_add("latest", F.col("ahead")))
+            .filter(weekday_sun0("forecast_date") == F.col("dow"))
             .select("forecast_date", "dow", "forecast_trips")
             .orderBy("forecast_date"))
 
@@ -302,12 +308,13 @@ def forecast_backtest(fact: DataFrame, test_days: int = 7) -> DataFrame:
     """
     daily = daily_trips(fact)
     newest_first = Window.orderBy(F.col("trip_date").desc())
-    ranked = daily.select("trip_date", "trips", F.row_number().over(newest_first).alias("rank"))
-    tests = ranked.filter(F.col("rank") <= test_days)
-    first_test = tests.agg(F.min("trip_date")).scalar()
-    history = daily.filter(F.col("trip_date") < first_test)
-    return (tests.withColumn("dow", weekday_sun0("trip_date"))
-            .join(weekday_means(history), "dow", "left")
+    same_weekday = Window.partitionBy("dow")
+    known = F.when(F.col("rank") > test_days, F.col("trips"))
+    return (daily.select("trip_date", "trips", F.row_number().over(newest_first).alias("rank"),
+                         weekday_sun0("trip_date").alias("dow"))
+            .withColumn("forecast_trips", rounded_ratio(F.sum(known).over(same_weekday),
+                                                        F.count(known).over(same_weekday), 0).cast("bigint"))
+            .filter(F.col("rank") <= test_days)
             .select("trip_date", "dow",
                     F.col("trips").cast("bigint").alias("actual_trips"),
                     F.col("forecast_trips"),
@@ -334,5 +341,5 @@ def zone_hour_demand(fact: DataFrame) -> DataFrame:
             .select("pickup_zone", "pickup_borough", "pickup_hour",
                     F.col("trips").cast("bigint"),
                     from_cents("revenue").alias("gross_revenue"),
-                    _mean_minutes(F.col("us_sum"), F.col("us_n")).alias("avg_duration_min"))
+                    _mean_minutes().alias("avg_duration_min"))
             .orderBy("pickup_zone", "pickup_borough", "pickup_hour"))

@@ -39,8 +39,7 @@ def _check(name: str, build: Callable[[], DataFrame]) -> tuple:
         rows = build().count()
         return name, int(rows), rows > 0, None
     except Exception as exc:  # every check is attempted; the failure is reported
-        message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-        return name, None, False, message[:1000]
+        return name, None, False, str(exc).strip() or type(exc).__name__
 
 
 def validate(spark: SparkSession, checks: Mapping[str, Callable[[], DataFrame]],

@@ -5,7 +5,11 @@
     python -m martsmith mobility-refresh --source /data/tlc --warehouse /data/wh/mobility
     python -m martsmith mobility-add-months --source /data/tlc --target /data/wh/mobility/raw/taxi_trips --year 2025 --months 1 2
 
-A refresh exits with status 1 when any validation check fails (the report is
+The steps of a refresh can also be run one by one on what is stored:
+``commerce-materialize``, ``commerce-validate``, ``mobility-materialize``,
+``mobility-validate`` and ``mobility-export``.
+
+A refresh or validation exits with status 1 when any validation check fails (the report is
 printed either way) and with status 2 when the run stops on an error.
 """
 
@@ -34,6 +38,12 @@ def _mobility_inputs(spark, source: str, taxi_type: str, strict: bool):
     return read_trip_files(spark, files), read_csv_table(spark, zone_file, infer_types=False)
 
 
+def _jobs(command: str):
+    from martsmith.plans import commerce_jobs, mobility_jobs
+
+    return commerce_jobs if command.startswith("commerce") else mobility_jobs
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="martsmith")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -41,6 +51,15 @@ def main(argv: list[str] | None = None) -> int:
     c.add_argument("--source", required=True)
     c.add_argument("--warehouse", required=True)
     c.add_argument("--strict", action="store_true")
+    c.add_argument("--files", nargs="+", metavar="TABLE=FILE", default=[],
+                   help="names of the exports, such as shop_orders=orders.csv; the default is TABLE.parquet")
+    for domain in ("commerce", "mobility"):
+        v = sub.add_parser(f"{domain}-validate", help="validate what a refresh stored")
+        v.add_argument("--warehouse", required=True)
+        b = sub.add_parser(f"{domain}-materialize", help="rebuild the fact and marts from the stored raw tables")
+        b.add_argument("--warehouse", required=True)
+    e = sub.add_parser("mobility-export", help="write the stored marts as CSV files")
+    e.add_argument("--warehouse", required=True)
     m = sub.add_parser("mobility-refresh", help="load, store fact and marts, validate, export")
     m.add_argument("--source", required=True)
     m.add_argument("--warehouse", required=True)
@@ -59,7 +78,16 @@ def main(argv: list[str] | None = None) -> int:
     try:
         if args.command == "commerce-refresh":
             from martsmith.plans.commerce_jobs import refresh
-            report, ok = refresh(spark, args.source, args.warehouse, strict=args.strict)
+            from martsmith.sources.shop import SHOP_TABLES
+            files = {t: f"{t}.parquet" for t in SHOP_TABLES} | dict(f.split("=", 1) for f in args.files)
+            report, ok = refresh(spark, args.source, args.warehouse, strict=args.strict, manifest=files)
+        elif args.command.endswith("-validate"):
+            report, ok = _jobs(args.command).validate_stored(spark, args.warehouse)
+        elif args.command.endswith("-materialize"):
+            report, ok = _jobs(args.command).materialize_stored(spark, args.warehouse), True
+        elif args.command == "mobility-export":
+            root = args.warehouse.rstrip("/")
+            report, ok = _jobs(args.command).export_marts(spark, f"{root}/analytics", f"{root}/exports"), True
         elif args.command == "mobility-refresh":
             from martsmith.plans.mobility_jobs import refresh
             trips, zones = _mobility_inputs(spark, args.source, args.taxi_type, args.strict)

@@ -61,8 +61,10 @@ def load_raw(spark: SparkSession, source_dir: str, target_dir: str,
     line breaks kept.  Every row is copied; nothing is filtered or
     de-duplicated.  A missing input is reported as ``missing`` and fails the
     run only when ``strict``, after the other tables are loaded.  An
-    unreadable input raises at once.
+    unreadable input or a missing source folder raises at once.
     """
+    if not path_exists(spark, source_dir):
+        raise MissingInputError(f"there is no folder {source_dir}")
     files = dict(manifest) if isinstance(manifest, Mapping) else {
         name: f"{name}.{fmt}" for name in manifest}
     report = []
@@ -140,9 +142,10 @@ def materialize(spark: SparkSession, shop: ShopTables, target_dir: str,
                                shop.reviews)
     counts["fact_order"] = write_order_fact(fact, f"{root}/fact_order")
     stored_fact = read_order_fact(spark, f"{root}/fact_order")
-    bad = fact_key_violations(stored_fact).limit(5).collect()
+    bad = write_table(fact_key_violations(stored_fact), f"{root}/fact_order_key_violations")
     if bad:
-        raise KeyViolationError(f"order_id is not a key of fact_order: {bad}")
+        raise KeyViolationError(f"order_id is not a key of fact_order: {bad} values are null or repeated, "
+                                f"all listed in {root}/fact_order_key_violations")
     bridge = commerce.order_category_bridge(shop.items, shop.products, shop.categories)
     counts["bridge_order_category"] = write_table(
         bridge.repartitionByRange("category", "order_id").sortWithinPartitions("category",
@@ -202,18 +205,29 @@ def validate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.validate(spark, checks)
 
 
-def refresh(spark: SparkSession, source_dir: str, warehouse_dir: str,
-            strict: bool = False) -> tuple[DataFrame, bool]:
+def refresh(spark: SparkSession, source_dir: str, warehouse_dir: str, strict: bool = False,
+            manifest: Sequence[str] | Mapping[str, str] = SHOP_TABLES) -> tuple[DataFrame, bool]:
     """The full commerce run: load, store the fact and marts, validate.
 
     Returns the validation report and whether every check passed.  Raises
     when a strict input is missing or the fact's key check fails.
     """
     root = warehouse_dir.rstrip("/")
-    load_raw(spark, source_dir, f"{root}/raw", strict=strict)
-    stored_raw = _stored_shop(spark, f"{root}/raw")
-    materialize(spark, stored_raw, f"{root}/analytics")
-    a = f"{root}/analytics"
+    load_raw(spark, source_dir, f"{root}/raw", manifest, strict=strict)
+    materialize(spark, _stored_shop(spark, f"{root}/raw"), f"{root}/analytics")
+    return validate_stored(spark, root)
+
+
+def materialize_stored(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Rebuild the fact and the marts from the raw tables that a refresh stored."""
+    root = warehouse_dir.rstrip("/")
+    return materialize(spark, _stored_shop(spark, f"{root}/raw"), f"{root}/analytics")
+
+
+def validate_stored(spark: SparkSession, warehouse_dir: str) -> tuple[DataFrame, bool]:
+    """Validate what a refresh stored: the report, and whether every check passed."""
+    root = warehouse_dir.rstrip("/")
+    stored_raw, a = _stored_shop(spark, f"{root}/raw"), f"{root}/analytics"
     checks = validation_checks(stored_raw, read_order_fact(spark, f"{a}/fact_order"),
                                read_table(spark, f"{a}/kpi_snapshot_12m"),
                                read_table(spark, f"{a}/monthly_revenue_orders"),

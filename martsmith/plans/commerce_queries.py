@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martsmith.operators import commerce, dashboards
+from martsmith.operators import commerce, dashboards, service
 from martsmith.operators.dashboards import OrderSlice
 from martsmith.sources.shop import ShopTables
 
@@ -145,3 +145,31 @@ def category_delivery_sla(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_state_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = _shop(spark, data_dir)
     return commerce.seller_state_revenue(fact_from(shop), shop.items, shop.sellers)
+
+
+def installment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return service.installment_mix(shop.payments, shop.orders)
+
+
+def seller_delivery_sla(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return service.seller_delivery_sla(fact_from(shop), shop.items, shop.sellers)
+
+
+def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return service.seller_scorecard(fact_from(shop), shop.items, shop.sellers)
+
+
+def category_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return service.category_bundles(fact_from(shop), bridge_from(shop))
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return service.customer_segments(order_fact(spark, data_dir))
+
+
+def fulfillment_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return service.fulfillment_stages(order_fact(spark, data_dir))

@@ -1,10 +1,10 @@
 """End-to-end mobility jobs: load trips and zones, store the trip fact and
 marts, validate, export the marts as CSV, and add months incrementally.
 
-The stored trip table is partitioned by source month (``2025-01`` for
+The stored trip table is partitioned by source month (``yellow_2025-01`` for
 ``yellow_tripdata_2025-01.parquet``), so adding a month rewrites only that
 month's folder and a rerun of the same month replaces it instead of
-doubling it.  The trip fact is stored by trip date with rows sorted by
+doubling it.  A second level tells what streams brought from what jobs loaded.  The trip fact is stored by trip date with rows sorted by
 pickup zone and time, so a date-range slice reads only matching folders.
 """
 
@@ -22,9 +22,9 @@ from martsmith.session import new_run_dir
 from martsmith.sinks.export import export_csv
 from martsmith.sinks.tables import (partition_values, read_table, write_clustered, write_months,
                                     write_table, write_tables)
-from martsmith.sources.trips import (SOURCE_MONTH, TRIP_COLUMNS, ZONE_COLUMNS, conform_trips,
-                                     conform_zones, list_trip_files, read_trip_files, read_zones,
-                                     source_month)
+from martsmith.sources.trips import (ARRIVAL, LOADED, SOURCE_MONTH, TRIP_COLUMNS, ZONE_COLUMNS,
+                                     by_source_month, conform_trips,
+                                     conform_zones, list_trip_files, read_trip_files, read_zones)
 
 SOURCE_REPORT_SCHEMA = StructType([
     StructField("source", StringType()),
@@ -64,9 +64,7 @@ class NoInputError(FileNotFoundError):
 
 def write_trips(trips: DataFrame, path: str) -> int:
     """Replace the stored trip table (conformed rows, by source month)."""
-    return write_table(trips.select(*TRIP_COLUMNS).withColumn(SOURCE_MONTH,
-                                                               source_month(F.col("source_file"))),
-                       path, partition_by=[SOURCE_MONTH])
+    return write_table(by_source_month(trips), path, partition_by=[SOURCE_MONTH, ARRIVAL])
 
 
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
@@ -107,8 +105,9 @@ def add_months(spark: SparkSession, trips_raw: DataFrame, target_dir: str, year:
 
     A month is the set of records from ``<type>_tripdata_<year>-<mm>.parquet``.
     Months outside 1..12 are rejected before anything is written.  A month
-    already stored is skipped unless ``replace``; replacing rewrites only
-    that month.  Returns the months written, as ``YYYY-MM``.
+    already stored for this taxi type is skipped unless ``replace``; replacing
+    rewrites only that month, and is refused if a stream brought it.  Returns
+    the months that had rows and were written, as ``YYYY-MM``.
     """
     months = list(months)
     bad = [m for m in months if not 1 <= int(m) <= 12]
@@ -116,15 +115,17 @@ def add_months(spark: SparkSession, trips_raw: DataFrame, target_dir: str, year:
         raise ValueError(f"months must be 1..12, got {bad}")
     present = partition_values(spark, target_dir, SOURCE_MONTH)
     wanted = [f"{year:04d}-{int(m):02d}" for m in months]
-    todo = [m for m in dict.fromkeys(wanted) if replace or m not in present]
+    todo = [m for m in dict.fromkeys(wanted) if replace or f"{taxi_type}_{m}" not in present]
     if not todo:
         return []
+    streamed = [m for m in todo if partition_values(
+        spark, f"{target_dir.rstrip('/')}/{SOURCE_MONTH}={taxi_type}_{m}", ARRIVAL) - {LOADED}]
+    if streamed:
+        raise ValueError(f"a stream brought {streamed}; they cannot be replaced here")
     names = [f"{taxi_type}_tripdata_{m}.parquet" for m in todo]
-    batch = (conform_trips(trips_raw)
-             .filter(F.col("source_file").isin(names))
-             .withColumn(SOURCE_MONTH, source_month(F.col("source_file"))))
-    write_months(batch, target_dir, SOURCE_MONTH)
-    return todo
+    batch = by_source_month(conform_trips(trips_raw).filter(F.col("source_file").isin(names)))
+    written = write_months(batch, target_dir, SOURCE_MONTH, ARRIVAL)
+    return [m for m in todo if f"{taxi_type}_{m}" in written]
 
 
 def add_month_files(spark: SparkSession, data_dir: str, target_dir: str, year: int,
@@ -222,11 +223,26 @@ def refresh(spark: SparkSession, trips_raw: DataFrame, zones_raw: DataFrame,
     zones = read_table(spark, f"{root}/raw/taxi_zones")
     write_rejects(trips, f"{root}/quarantine/trip_rejects")
     materialize(spark, trips, zones, f"{root}/analytics")
+    report = validate_stored(spark, root)
+    export_marts(spark, f"{root}/analytics", f"{root}/exports")
+    return report
+
+
+def materialize_stored(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Rebuild the fact and the marts from the raw tables that a refresh stored."""
+    root = warehouse_dir.rstrip("/")
+    return materialize(spark, read_trips(spark, f"{root}/raw/taxi_trips"), read_table(spark, f"{root}/raw/taxi_zones"),
+                       f"{root}/analytics")
+
+
+def validate_stored(spark: SparkSession, warehouse_dir: str) -> tuple[DataFrame, bool]:
+    """Validate what a refresh stored: the report, and whether every check passed."""
+    root = warehouse_dir.rstrip("/")
     a = f"{root}/analytics"
-    marts = {name: read_table(spark, f"{a}/{name}") for name in MOBILITY_TABLES[1:]}
-    report = quality.validate(spark, validation_checks(trips, zones, read_trip_fact(spark, f"{a}/fact_trip"),
-                                                       marts))
-    export_marts(spark, a, f"{root}/exports")
+    report = quality.validate(spark, validation_checks(
+        read_trips(spark, f"{root}/raw/taxi_trips"), read_table(spark, f"{root}/raw/taxi_zones"),
+        read_trip_fact(spark, f"{a}/fact_trip"),
+        {name: read_table(spark, f"{a}/{name}") for name in MOBILITY_TABLES[1:]}))
     return report, quality.all_passed(report)
 
 

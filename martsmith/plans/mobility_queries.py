@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martsmith.operators import dashboards, mobility
+from martsmith.operators import dashboards, mobility, service
 from martsmith.operators.dashboards import ROUTE_KEYS, ZONE_KEYS, TripSlice
 from martsmith.sources.trips import conform_trips, conform_zones
 
@@ -126,3 +126,7 @@ def mobility_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return mobility.zone_hour_demand(trip_fact(spark, data_dir))
+
+
+def fleet_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return service.fleet_balance(trip_fact(spark, data_dir))

@@ -21,7 +21,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 
 def _plain_number(col: Column) -> Column:
-    text = col.cast("decimal(38,9)").cast("string")
+    text = col.cast("decimal(38,18)").cast("string")
     return F.regexp_replace(F.regexp_replace(text, r"(\.\d*?)0+$", "$1"), r"\.$", "")
 
 

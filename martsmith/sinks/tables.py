@@ -4,9 +4,8 @@
 for range lookups: one folder per value of a grouping column (so a filter on
 it reads only matching folders) and rows sorted by the lookup columns inside
 each file (so Parquet min/max statistics skip row groups).  Rows are first
-range-partitioned on the grouping and sort columns, which splits a hot group
-across several tasks instead of sending it all to one, and keeps the number
-of files close to the number of tasks.
+brought together by the grouping and first sort column; adaptive execution
+splits a hot group across several tasks instead of sending it all to one.
 
 ``write_months`` replaces only the month folders present in the new data
 (dynamic partition overwrite): each month becomes visible at job commit, so a
@@ -38,29 +37,30 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     return int(seen.get["rows"])
 
 
-def write_clustered(df: DataFrame, path: str, group_col: str, sort_cols: Sequence[str],
-                    partitions: int | None = None) -> int:
+def write_clustered(df: DataFrame, path: str, group_col: str, sort_cols: Sequence[str]) -> int:
     """Replace the table at ``path``, one folder per ``group_col`` value and
     rows sorted by ``sort_cols`` within each file.  Returns rows written."""
     keys = [group_col, *sort_cols]
-    # Without a fixed count, adaptive execution sizes the range partitions
-    # from the data (about spark.sql.adaptive.advisoryPartitionSizeInBytes each).
-    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
-    laid = ranged.sortWithinPartitions(*keys)
+    # Adaptive execution splits large groups and joins small ones, so that
+    # partitions have about spark.sql.adaptive.advisoryPartitionSizeInBytes.
+    laid = df.hint("rebalance", *keys[:2]).sortWithinPartitions(*keys)
     return write_table(laid, path, partition_by=[group_col])
 
 
-def write_months(df: DataFrame, path: str, month_col: str) -> int:
-    """Replace only the ``month_col`` folders present in ``df``; returns rows written."""
+def write_months(df: DataFrame, path: str, month_col: str, *more_cols: str) -> set[str]:
+    """Replace only the folders of ``month_col`` (and further columns) present in ``df``.
+
+    Returns the months that had rows.
+    """
     seen = Observation()
-    counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+    counted = df.observe(seen, F.collect_set(month_col).alias("months"))
     # No repartition by month: a large month would land in a single task.  Each
     # input split writes its own files into the month folders it touches.
     (counted.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(month_col)
+     .partitionBy(month_col, *more_cols)
      .parquet(path))
-    return int(seen.get["rows"])
+    return set(seen.get["months"])
 
 
 def partition_values(spark: SparkSession, path: str, column: str) -> set[str]:

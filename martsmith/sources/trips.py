@@ -55,14 +55,25 @@ TAXI_TYPES = ("yellow", "green", "fhv", "fhvhv")
 
 # Partition column of the stored trip table: the month named by the file.
 SOURCE_MONTH = "source_month"
+# How rows came into the stored trip table: by a job, or by one batch of a stream.
+ARRIVAL = "arrival"
+LOADED = "loaded"
 
 
 def source_month(source_file: Column) -> Column:
-    """``YYYY-MM`` from a ``<type>_tripdata_YYYY-MM.parquet`` file name, else NULL."""
-    month = F.regexp_extract(source_file, r"_tripdata_(\d{4}-\d{2})\.parquet$", 1)
+    """``<type>_YYYY-MM`` from a ``<type>_tripdata_YYYY-MM.parquet`` file name, else NULL."""
+    month = F.regexp_replace(F.regexp_extract(source_file, r"([a-z]+_tripdata_\d{4}-\d{2})\.parquet$", 1),
+                             "_tripdata_", "_")
     return F.when(month != "", month)
 
 
+def by_source_month(trips: DataFrame, arrival: str = LOADED) -> DataFrame:
+    """Conformed trips with the columns by which the stored trip table is partitioned."""
+    return (trips.select(*TRIP_COLUMNS)
+            .withColumn(SOURCE_MONTH, source_month(F.col("source_file")))
+            .withColumn(ARRIVAL, F.lit(arrival)))
+
+
 class MissingColumnsError(ValueError):
     """A strict input lacks required columns."""
 

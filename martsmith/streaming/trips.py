@@ -5,9 +5,9 @@ stream source.  Progress (which files were read, the aggregation state) is
 kept in a checkpoint folder, so a stopped query resumes where it left off
 without reading a file twice.
 
-* ``start_trip_ingest`` appends conformed rows to the stored trip table
-  through the Parquet file sink, whose commit log makes every micro-batch
-  visible exactly once, even if a batch is retried after a failure.
+* ``start_trip_ingest`` adds conformed rows to the stored trip table, which
+  jobs may load months into as well.  Each micro-batch has partitions of its
+  own, so a batch that is retried after a failure replaces its own rows.
 * ``start_hourly_demand`` keeps per-hour running sums (trips, revenue in
   cents, duration in microseconds) in the state store.  There is no
   watermark: a record for an hour seen long ago still updates that hour.
@@ -19,6 +19,8 @@ without reading a file twice.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +28,8 @@ from pyspark.sql.types import StructType
 
 from martsmith.functions import (MICROS_PER_MINUTE, cents, from_cents, hour_start, mean_cents,
                                  microseconds_between, rounded_ratio)
-from martsmith.sources.trips import SOURCE_MONTH, TRIP_COLUMNS, conform_trips, source_month
+from martsmith.sinks.tables import write_months
+from martsmith.sources.trips import ARRIVAL, SOURCE_MONTH, TRIP_COLUMNS, by_source_month, conform_trips
 
 HOURLY_COLUMNS = ("pickup_hour_ts", "trip_date", "pickup_hour", "trips", "gross_revenue",
                   "avg_fare", "avg_duration_min")
@@ -35,8 +38,8 @@ HOURLY_COLUMNS = ("pickup_hour_ts", "trip_date", "pickup_hour", "trips", "gross_
 def landing_schema(spark: SparkSession, landing_dir: str) -> StructType:
     """The schema of the files already in the landing folder.
 
-    A file stream needs its schema up front; later files may still differ in
-    columns or types, which ``conform_trips`` absorbs.
+    A file stream needs its schema up front; later files may lack columns or
+    have more, but must keep the types.
     """
     return spark.read.option("recursiveFileLookup", "true").parquet(landing_dir).schema
 
@@ -70,22 +73,21 @@ def start_trip_ingest(spark: SparkSession, landing_dir: str, target_dir: str,
     With ``available_now`` the query processes every file present and stops
     (for scheduled runs); otherwise it keeps running on ``processing_time``.
     """
-    rows = (trip_stream(spark, landing_dir, schema)
-            .select(*TRIP_COLUMNS)
-            .withColumn(SOURCE_MONTH, source_month(F.col("source_file"))))
-    writer = (rows.writeStream
-              .format("parquet")
-              .outputMode("append")
+    stream = zlib.crc32(checkpoint_dir.encode())
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        write_months(by_source_month(batch, f"stream-{stream:08x}-{batch_id}"), target_dir, SOURCE_MONTH, ARRIVAL)
+
+    writer = (trip_stream(spark, landing_dir, schema).writeStream
               .option("checkpointLocation", checkpoint_dir)
-              .option("path", target_dir)
-              .partitionBy(SOURCE_MONTH))
+              .foreachBatch(add))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time)
     return writer.start()
 
 
 def read_ingested(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The stored trip table written by the stream (committed files only)."""
+    """The stored trip table, whether a stream or a job brought the rows."""
     return spark.read.parquet(target_dir).select(*TRIP_COLUMNS)
 
 

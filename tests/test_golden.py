@@ -245,3 +245,15 @@ def test_peak_hours_and_heatmap(trips):
 def test_filter_trips_unknown_matches_null_borough(trips):
     where = dashboards.TripSlice(boroughs=["Unknown"])
     assert dashboards.filter_trips(trips["fact"], where).count() == 1
+
+
+def test_very_long_trips_do_not_overflow(spark):
+    """Forty made-up trips of several thousand years each."""
+    fact = spark.range(40).selectExpr(
+        "timestamp_ntz'0001-01-01 00:00:00' pickup_ts", "timestamp_ntz'9000-01-01 00:00:30' dropoff_ts",
+        "date'0001-01-01' trip_date", "'a' pickup_zone", "'b' dropoff_zone", "'c' pickup_borough", "'d' dropoff_borough",
+        "1.0D total_amount", "1.0D trip_distance", "1.0D fare_amount", "0.1D tip_amount", "'Cash' payment_type_label")
+    minutes = (dt.date(9000, 1, 1) - dt.date(1, 1, 1)).days * 1440 + 0.5
+    assert mobility.kpi_snapshot(fact).first().avg_trip_duration_min == minutes
+    assert mobility.zone_demand(fact, 1).first().avg_duration_min == minutes
+    assert mobility.top_routes(fact, 1).first().avg_duration_min == minutes

@@ -70,7 +70,16 @@ def test_monthly_customers_estimate_is_close_and_exact_when_small(spark, data_ro
             assert abs(got[month] - true_count) <= 0.05 * true_count
             if true_count <= 1000:
                 assert got[month] == true_count
-    # With a tiny exact limit the sketch estimate itself is used and stays close.
-    fact = commerce_queries.order_fact(spark, os.path.join(data_root, "sf0.1"))
-    for row in commerce.monthly_customers_approx(fact, exact_up_to=0).collect():
-        assert row["customers_estimate"] > 0
+
+
+def test_customer_sketch_of_large_months(spark):
+    """Made-up months: up to 1,000 customers are counted exactly, 50,000 within 5%."""
+    def month(n, start):
+        return spark.range(n * 2).selectExpr(
+            "cast(id as string) order_id", f"cast(id % {n} as string) customer_unique_id", "'delivered' order_status",
+            f"timestamp_ntz'{start}' purchase_ts")
+
+    fact = month(1_000, "2024-01-05 00:00:00").union(month(50_000, "2024-02-05 00:00:00"))
+    small, large = commerce.monthly_customers_approx(fact).collect()
+    assert (small.customers_estimate, small.orders, large.orders) == (1_000, 2_000, 100_000)
+    assert abs(large.customers_estimate - 50_000) < 2_500

@@ -46,7 +46,8 @@ def test_add_months_equals_full_load(spark, sf001, scratch):
     assert mobility_jobs.add_months(spark, raw, target, 2025, [3]) == ["2025-03"]
     assert mobility_jobs.add_months(spark, raw, target, 2025, [2]) == []
     assert mobility_jobs.add_months(spark, raw, target, 2025, [2], replace=True) == ["2025-02"]
-    assert partition_values(spark, target, "source_month") == {"2025-01", "2025-02", "2025-03"}
+    assert partition_values(spark, target, "source_month") == {
+        "yellow_2025-01", "yellow_2025-02", "yellow_2025-03"}
     stored = [tuple(r) for r in mobility_jobs.read_trips(spark, target).collect()]
     full = [tuple(r) for r in mobility_queries.trip_conform(spark, sf001).collect()]
     ok, why = same_rows(stored, full)
@@ -167,3 +168,38 @@ def test_stored_order_fact_prunes_month_folders(spark, sf001, scratch):
     expected = fact.filter((F.col("purchase_ts") >= "2023-02-15") & (F.col("purchase_ts") < "2023-05-01"))
     ok, why = same_rows([tuple(r) for r in sliced.collect()], [tuple(r) for r in expected.collect()])
     assert ok, why
+
+
+def test_months_of_other_taxi_types_stay(spark, sf001, scratch):
+    raw = spark.read.parquet(f"{sf001}/taxi_trips.parquet")
+    green = raw.withColumn("source_file", F.regexp_replace("source_file", "yellow", "green"))
+    target = f"{scratch}/trips"
+    assert mobility_jobs.add_months(spark, raw, target, 2025, [1, 7]) == ["2025-01"]  # July has no rows
+    assert mobility_jobs.add_months(spark, green, target, 2025, [1], taxi_type="green") == ["2025-01"]
+    before = mobility_jobs.read_trips(spark, target).filter("source_file like 'yellow%'").count()
+    assert mobility_jobs.add_months(spark, green, target, 2025, [1], replace=True, taxi_type="green") == ["2025-01"]
+    stored = mobility_jobs.read_trips(spark, target)
+    assert stored.filter("source_file like 'yellow%'").count() == before > 0
+    assert stored.count() == 2 * before
+
+
+def test_errors_are_reported_whole(spark):
+    message = "first line\n" + "x" * 5000 + "\nlast line"
+
+    def broken():
+        raise RuntimeError(message)
+
+    assert quality.validate(spark, {"broken": broken}).first().error == message
+
+
+def test_repeated_order_ids_are_all_listed(spark, sf001, scratch):
+    shop = commerce_jobs.ShopTables(loader=lambda name: (
+        lambda df: df.union(df.limit(9)) if name == "shop_orders" else df)(spark.read.parquet(f"{sf001}/{name}.parquet")))
+    with pytest.raises(commerce_jobs.KeyViolationError, match="9 values"):
+        commerce_jobs.materialize(spark, shop, scratch, register_prefix=None)
+    assert spark.read.parquet(f"{scratch}/fact_order_key_violations").count() == 9
+
+
+def test_missing_source_folder_fails(spark, scratch):
+    with pytest.raises(commerce_jobs.MissingInputError):
+        commerce_jobs.load_raw(spark, f"{scratch}/none", f"{scratch}/out")

@@ -41,3 +41,9 @@ def test_unused_child_aggregates_are_pruned(spark, sf001):
     # Failed-order trend needs no item, payment or review measures.
     plan = plan_text(commerce_queries.failed_order_trend(spark, sf001))
     assert "order_items" not in plan and "order_payments" not in plan
+
+
+@pytest.mark.parametrize("name", ["forecast_backtest", "weekday_forecast_7d", "trip_payment_mix", "borough_demand"])
+def test_trips_are_read_once(spark, sf001, name):
+    plan = getattr(mobility_queries, name)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("tpep_pickup_datetime#") and plan.count("Relation [VendorID") == 1

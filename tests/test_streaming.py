@@ -5,9 +5,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from martsmith.plans import mobility_queries
+from martsmith.plans import mobility_jobs, mobility_queries
 from martsmith.streaming.trips import (landing_schema, read_hourly, read_ingested,
                                        start_hourly_demand, start_trip_ingest)
 from tests.compare import same_rows
@@ -44,3 +45,16 @@ def test_ingest_and_hourly_stream_survive_restarts(spark, data_root, scratch):
     ok, why = same_rows([tuple(r) for r in read_hourly(spark, hourly).collect()],
                         [tuple(r) for r in mobility_queries.hourly_demand(spark, sf).collect()])
     assert ok, why
+
+
+def test_streams_and_jobs_share_one_trip_table(spark, data_root, scratch):
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.01", "taxi_trips.parquet"))
+    landing, target, progress = f"{scratch}/landing", f"{scratch}/trips", f"{scratch}/progress"
+    mobility_jobs.add_months(spark, raw, target, 2025, [1])
+    raw.filter("source_file like '%2025-02.parquet'").write.parquet(f"{landing}/february")
+    for _ in range(2):  # the second run finds nothing new
+        start_trip_ingest(spark, landing, target, progress).awaitTermination()
+    assert mobility_jobs.add_months(spark, raw, target, 2025, [2, 3]) == ["2025-03"]
+    assert mobility_jobs.read_trips(spark, target).count() == read_ingested(spark, target).count() == raw.count()
+    with pytest.raises(ValueError, match="stream"):
+        mobility_jobs.add_months(spark, raw, target, 2025, [2], replace=True)
