@@ -23,7 +23,8 @@ GRAM_SIZES = (2, 3, 4, 5)
 FILTER_SLOTS = 1 << 20
 PROBES = 3
 #: Documents of each language to learn from, and the least share of a language's n-grams that one must have.
-SAMPLE_DOCS = 1_000
+SAMPLE_DOCS = 1_024
+SAMPLE_GROUPS = 64
 MIN_SHARE = 2e-5
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
@@ -112,11 +113,12 @@ def learn_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     An n-gram counts for a language if it makes up ``min_share`` of all its
     n-grams, which bounds a filter to 1 / ``min_share`` entries.
     """
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
+    # Each of many groups gives its part, so that no task ranks all rows of a common language.
+    by_hash = Window.partitionBy("lang", F.pmod(F.xxhash64("id"), F.lit(SAMPLE_GROUPS))).orderBy(F.xxhash64("id"), "id")
     sample = (
         docs.select(F.col(doc_id).alias("id"), F.col(lang).alias("lang"))
         .filter("id is not null and lang is not null")
-        .withColumn("nth", F.row_number().over(by_hash)).filter(F.col("nth") <= sample_docs).select("id").distinct()
+        .withColumn("nth", F.row_number().over(by_hash)).filter(F.col("nth") <= max(1, sample_docs // SAMPLE_GROUPS)).select("id").distinct()
     )
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
