@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from martsmith.functions import cents, from_cents, mean_cents, mean_of, microseconds_between, percent_of, rounded_ratio
 from martsmith.functions.calendar import month_start, months_apart, weekday_sun0
+from martsmith.session import stored
 
 MICROS_PER_HOUR = 3_600_000_000
 STAGES = {"approval": ("purchase_ts", "approved_ts"), "handover": ("approved_ts", "carrier_ts"),
@@ -128,10 +129,10 @@ def customer_segments(fact: DataFrame) -> DataFrame:
     A customer is due one or two calendar months after a first and only order.
     """
     day = F.to_date("purchase_ts")
-    customers = (_delivered(fact).filter("customer_unique_id is not null").groupBy("customer_unique_id")
-                 .agg(F.min(day).alias("first_purchase"), F.max(day).alias("last_purchase"),
-                      F.count(F.lit(1)).alias("orders"),
-                      F.coalesce(F.sum(cents("payment_value")), F.lit(0)).alias("cents")))
+    customers = stored(  # each score reads it
+        _delivered(fact).filter("customer_unique_id is not null").groupBy("customer_unique_id")
+        .agg(F.min(day).alias("first_purchase"), F.max(day).alias("last_purchase"), F.count(F.lit(1)).alias("orders"),
+             F.coalesce(F.sum(cents("payment_value")), F.lit(0)).alias("cents")))
     latest = customers.agg(F.max("last_purchase")).scalar()
     scored = _score(customers, "last_purchase", "recency_score", F.year("last_purchase"))
     scored = _score(scored, "orders", "frequency_score", F.floor(F.log2("orders")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this library relies on.  The session time zone does
 # not change any result (all timestamps are zone-less), but pinning it keeps
@@ -63,6 +63,15 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/martsmith/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """A checkpoint of ``df`` in the shared folder, for results that several steps read."""
+    folder = shared_dir(df.sparkSession)
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return df.checkpoint()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists; a path without a scheme is on the default file system."""
     jvm = spark.sparkContext._jvm
