@@ -42,6 +42,10 @@ COMMERCE_TABLES = (
 )
 
 
+# Exports whose texts may hold line breaks; only these must be read in one piece.
+FREE_TEXT_TABLES = ("order_reviews",)
+
+
 class MissingInputError(FileNotFoundError):
     """Strict loading found inputs missing (raised after the others loaded)."""
 
@@ -57,8 +61,8 @@ def load_raw(spark: SparkSession, source_dir: str, target_dir: str,
 
     ``manifest`` lists table names (read from ``<name>.<fmt>``) or maps each
     table name to its file name (for example ``{"shop_orders":
-    "orders_dataset.csv"}``); CSV files are read with a header and quoted
-    line breaks kept.  Every row is copied; nothing is filtered or
+    "orders_dataset.csv"}``); CSV files are read with a header, and those of
+    ``FREE_TEXT_TABLES`` with quoted line breaks kept.  Every row is copied; nothing is filtered or
     de-duplicated.  A missing input is reported as ``missing`` and fails the
     run only when ``strict``, after the other tables are loaded.  An
     unreadable input or a missing source folder raises at once.
@@ -73,7 +77,7 @@ def load_raw(spark: SparkSession, source_dir: str, target_dir: str,
         if not path_exists(spark, source):
             report.append((name, None, "missing"))
             continue
-        raw = (read_csv_table(spark, source) if file_name.endswith(".csv")
+        raw = (read_csv_table(spark, source, multiline=name in FREE_TEXT_TABLES) if file_name.endswith(".csv")
                else normalize_names(spark.read.parquet(source)))
         rows = write_table(raw, f"{target_dir}/{name}")
         report.append((name, rows, "loaded"))

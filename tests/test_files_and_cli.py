@@ -7,8 +7,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from martsmith.plans import cli, mobility_jobs
+from martsmith.plans import cli, commerce_jobs, commerce_queries, mobility_jobs
+from martsmith.sources.shop import SHOP_TABLES
 from martsmith.sources.trips import TRIP_COLUMNS, list_trip_files, read_trip_files
+from tests.compare import same_rows
 
 
 def test_monthly_files_with_different_types_load_together(spark, sf001, scratch):
@@ -51,3 +53,26 @@ def test_cli_exit_codes(spark, data_root, scratch):
     assert cli.main(["mobility-refresh", "--source", sf, "--warehouse", f"{scratch}/mob"]) == 1
     assert cli.main(["mobility-add-months", "--source", f"{scratch}/nothing", "--target",
                      f"{scratch}/trips", "--year", "2025", "--months", "13"]) == 2
+
+
+def test_refresh_from_csv_exports_and_single_steps(spark, data_root, scratch):
+    source, warehouse = f"{scratch}/exports", f"{scratch}/warehouse"
+    tables = os.path.join(data_root, "sf0.01")
+    for name in SHOP_TABLES:
+        table = spark.read.parquet(f"{tables}/{name}.parquet")
+        if name in ("shop_orders", "order_items"):
+            table.coalesce(1).write.option("header", True).option("escape", '"').option(
+                "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(f"{source}/{name}.csv")
+        else:
+            table.write.parquet(f"{source}/{name}.parquet")
+    files = ["--files", "shop_orders=shop_orders.csv", "order_items=order_items.csv"]
+    assert cli.main(["commerce-refresh", "--source", source, "--warehouse", warehouse, *files]) == 0
+    stored = commerce_jobs.read_order_fact(spark, f"{warehouse}/analytics/fact_order")
+    ok, why = same_rows([tuple(r) for r in stored.collect()],
+                        [tuple(r) for r in commerce_queries.order_fact(spark, tables).collect()])
+    assert ok, why
+    assert cli.main(["commerce-materialize", "--warehouse", warehouse]) == 0
+    assert cli.main(["commerce-validate", "--warehouse", warehouse]) == 0
+    stored.limit(0).write.mode("overwrite").parquet(f"{warehouse}/analytics/monthly_revenue_orders")
+    assert cli.main(["commerce-validate", "--warehouse", warehouse]) == 1
+    assert cli.main(["commerce-validate", "--warehouse", f"{scratch}/nothing"]) in (1, 2)
