@@ -98,6 +98,7 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "customer_segments": ("order_fact",),
     "fulfillment_stages": ("order_fact",),
     "fleet_balance": ("trip_fact",),
+    "demand_anomalies": ("trip_fact",),
 }
 
 

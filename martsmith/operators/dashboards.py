@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from martsmith.functions import (cents, from_cents, mean_cents, month_start, percent_of,
                                  rounded_ratio, weekday_sun0)
 from martsmith.operators import commerce, mobility
-from martsmith.operators.mobility import UNKNOWN
+from martsmith.operators.mobility import ROUTE_KEYS, UNKNOWN
 
 
 # ---------------------------------------------------------------- commerce
@@ -172,7 +172,6 @@ def leaders(mart: DataFrame, keys: Sequence[str], n: int = 20) -> DataFrame:
 
 
 ZONE_KEYS = ("pickup_zone", "pickup_borough")
-ROUTE_KEYS = ("pickup_zone", "dropoff_zone", "pickup_borough", "dropoff_borough")
 
 
 def demand_heatmap(hourly: DataFrame) -> DataFrame:
@@ -271,3 +270,20 @@ def mobility_insights(peaks: DataFrame, boroughs: DataFrame, kpis: DataFrame,
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def mobility_insights_from_totals(totals: DataFrame) -> DataFrame:
+    """``mobility_insights`` from the rows of ``mobility.trip_totals``."""
+    def of(grouping: str) -> DataFrame:
+        return totals.filter(F.col("total_of") == grouping)
+
+    hourly = of("hour").select(F.to_date("pickup_hour_ts").alias("trip_date"),
+                               F.hour("pickup_hour_ts").alias("pickup_hour"), "trips", "revenue", "revenue_n")
+    fare = hourly.agg(mean_cents(F.sum("revenue"), F.sum("revenue_n")).alias("avg_total_fare"))
+    return mobility_insights(
+        peak_hours(hourly),
+        borough_demand(of("borough").withColumn("gross_revenue", from_cents("revenue"))),
+        fare,
+        mobility.payment_shares(of("payment")),
+        of("route").filter(F.col("trips") >= mobility.MIN_ROUTE_TRIPS),
+        mobility.forecast_from_daily(hourly.groupBy("trip_date").agg(F.sum("trips").alias("trips"))))

@@ -38,6 +38,8 @@ PAYMENT_LABELS = {
 }
 OTHER_PAYMENT = "Other"
 UNKNOWN = "Unknown"
+ROUTE_KEYS = ("pickup_zone", "dropoff_zone", "pickup_borough", "dropoff_borough")
+MIN_ROUTE_TRIPS = 200
 
 TRIP_FACT_COLUMNS = (
     "vendorid", "pickup_ts", "dropoff_ts", "trip_date", "pickup_hour_ts", "pickup_hour",
@@ -246,7 +248,11 @@ def zone_demand(fact: DataFrame, min_trips: int = 100) -> DataFrame:
 
 def payment_mix(fact: DataFrame) -> DataFrame:
     """Trips, trip share (by count) and revenue per payment label."""
-    by_label = fact.groupBy("payment_type_label").agg(*_demand_measures()[:2])
+    return payment_shares(fact.groupBy("payment_type_label").agg(*_demand_measures()[:2]))
+
+
+def payment_shares(by_label: DataFrame) -> DataFrame:
+    """``payment_mix`` from trips and revenue (cents) per label."""
     total = F.sum("trips").over(Window.partitionBy())  # a few labels
     return (by_label.select(
         "payment_type_label",
@@ -256,11 +262,29 @@ def payment_mix(fact: DataFrame) -> DataFrame:
         .orderBy(F.col("trips").desc(), "payment_type_label"))
 
 
-def top_routes(fact: DataFrame, min_trips: int = 200) -> DataFrame:
+def trip_totals(fact: DataFrame) -> DataFrame:
+    """Trips and revenue (cents) per clock hour, borough, payment label and route, in one pass.
+
+    ``total_of`` names the grouping of a row: ``hour``, ``borough``,
+    ``payment`` or ``route``; columns outside it are NULL.  The result is
+    bounded by hours and pairs of zones, not by trips.
+    """
+    keys = ["pickup_hour_ts", "payment_type_label", *ROUTE_KEYS]
+    groupings = {"hour": ["pickup_hour_ts"], "borough": ["pickup_borough"],
+                 "payment": ["payment_type_label"], "route": [*ROUTE_KEYS]}
+    rows = fact.select("pickup_hour_ts", "payment_type_label", *[_or_unknown(k) for k in ROUTE_KEYS],
+                       "total_amount")
+    total_of = F.lit(None).cast("string")
+    for name, columns in groupings.items():
+        left_out = sum(1 << i for i, key in enumerate(reversed(keys)) if key not in columns)
+        total_of = F.when(F.grouping_id() == left_out, name).otherwise(total_of)
+    return (rows.groupingSets([[F.col(c) for c in columns] for columns in groupings.values()], *keys)
+            .agg(total_of.alias("total_of"), *_demand_measures()[:3]))
+
+
+def top_routes(fact: DataFrame, min_trips: int = MIN_ROUTE_TRIPS) -> DataFrame:
     """Directed zone-to-zone routes by name with at least ``min_trips`` trips."""
-    keys = [_or_unknown(c) for c in ("pickup_zone", "dropoff_zone", "pickup_borough",
-                                     "dropoff_borough")]
-    return (fact.groupBy(*keys)
+    return (fact.groupBy(*[_or_unknown(k) for k in ROUTE_KEYS])
             .agg(*_demand_measures())
             .filter(F.col("trips") >= min_trips)
             .select("pickup_zone", "dropoff_zone", "pickup_borough", "dropoff_borough",
@@ -291,7 +315,12 @@ def forecast_next_days(fact: DataFrame, horizon: int = 7) -> DataFrame:
     Each day gets the historical mean of daily trips on its weekday; a
     weekday without history has no row.
     """
-    return (weekday_means(daily_trips(fact))
+    return forecast_from_daily(daily_trips(fact), horizon)
+
+
+def forecast_from_daily(daily: DataFrame, horizon: int = 7) -> DataFrame:
+    """``forecast_next_days`` from one row per trip date."""
+    return (weekday_means(daily)
             .withColumn("latest", F.max("latest").over(Window.partitionBy()))  # seven weekdays
             .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
             .withColumn("forecast_date", F.date_add("latest", F.col("ahead")))

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -75,3 +76,34 @@ def key_violations(keyed: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """What each column of some tables holds: one row per table and column.
+
+    ``rows`` counts all rows, ``filled`` those with a value and
+    ``distinct_values`` different values.  ``chars`` is the number of code
+    points of a text column and NULL for other types.  Values are counted
+    where they are read before they are shuffled, so common ones are no burden.
+    """
+    parts = []
+    for table, df in tables.items():
+        def cell(field: StructField, value: Column, n: int) -> Column:
+            return F.struct(F.lit(table).alias("table_name"), F.lit(field.name).alias("column_name"),
+                            F.lit(field.dataType.typeName() == "string").alias("is_text"),
+                            value.cast("string").alias("value"), F.lit(n).cast("bigint").alias("n"))
+
+        # Adding 0 gives both zeros of a floating-point column one text.
+        cells = [cell(f, F.col(f"`{f.name}`") + 0 if f.dataType.typeName() in ("double", "float") else F.col(f"`{f.name}`"), 1)
+                 for f in df.schema.fields]
+        parts.append(df.select(F.inline(F.array(*cells))))
+        names = [cell(f, F.lit(None), 0) for f in df.schema.fields]  # columns of empty tables are listed too
+        parts.append(df.sparkSession.range(1).select(F.inline(F.array(*names))))
+    keys = ["table_name", "column_name", "is_text"]
+    counted = reduce(DataFrame.union, parts).groupBy(*keys, "value").agg(F.sum("n").alias("n"))
+    filled = F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)
+    return (counted.groupBy(*keys)
+            .agg(F.sum("n").alias("rows"), F.sum(filled).alias("filled"), F.count("value").alias("distinct_values"),
+                 F.sum(F.coalesce(F.col("n") * F.length("value"), F.lit(0))).alias("chars"))
+            .select("table_name", "column_name", "rows", "filled", "distinct_values",
+                    F.when(F.col("is_text"), F.col("chars")).alias("chars")))

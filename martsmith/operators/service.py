@@ -14,6 +14,8 @@ from martsmith.functions.calendar import month_start, months_apart, weekday_sun0
 from martsmith.session import stored
 
 MICROS_PER_HOUR = 3_600_000_000
+#: The month in the name of a monthly trip file.
+FILE_MONTH = r"_tripdata_(\d{4}-(?:0[1-9]|1[0-2]))\.parquet$"
 STAGES = {"approval": ("purchase_ts", "approved_ts"), "handover": ("approved_ts", "carrier_ts"),
           "transit": ("carrier_ts", "delivered_ts"), "total": ("purchase_ts", "delivered_ts")}
 
@@ -191,3 +193,45 @@ def fleet_balance(fact: DataFrame) -> DataFrame:
               .agg(F.count_if("leaves").alias("departures"), F.count_if(~F.col("leaves")).alias("arrivals")))
     return (counts.withColumn("net_arrivals", F.col("arrivals") - F.col("departures"))
             .orderBy("zone", "borough", "dow", "hour"))
+
+
+def demand_anomalies(fact: DataFrame) -> DataFrame:
+    """Clock hours in which a borough had unusually many or few trips for that weekday and hour.
+
+    The period is every clock hour of the months that trip files are named
+    for; hours without trips count as 0 and trips outside the period are left
+    out.  ``expected_trips`` is the median over the same weekday and hour.
+    ``high`` and ``low`` lie more than one and a half interquartile ranges
+    outside the quartiles.
+    """
+    counts = stored(fact.groupBy(
+        F.coalesce("pickup_borough", F.lit("Unknown")).alias("pickup_borough"), "pickup_hour_ts",
+        F.regexp_extract("source_file", FILE_MONTH, 1).alias("file_month")).agg(F.count(F.lit(1)).alias("trips")))
+    # One row per borough and month of pickup, so that these windows stay small.
+    seen = (counts.groupBy("pickup_borough", "file_month", F.date_format("pickup_hour_ts", "yyyy-MM").alias("month"))
+            .agg(F.count(F.lit(1)))
+            .withColumn("months", F.collect_set(F.when(F.col("file_month") != "", F.col("file_month")))
+                        .over(Window.partitionBy())))
+    month = F.to_date(F.concat("month", F.lit("-01"))).cast("timestamp_ntz")
+    hours = (seen.filter(F.array_contains("months", F.col("month")))
+             .groupBy("pickup_borough").agg(F.first("months").alias("months"))
+             .select("pickup_borough", F.explode("months").alias("month"))
+             .select("pickup_borough", F.explode(F.sequence(
+                 month, month + F.expr("interval 1 month") - F.expr("interval 1 hour"),
+                 F.expr("interval 1 hour"))).alias("pickup_hour_ts")))
+    per_hour = counts.groupBy("pickup_borough", "pickup_hour_ts").agg(F.sum("trips").alias("trips"))
+    full = hours.join(per_hour, ["pickup_borough", "pickup_hour_ts"], "left").select(
+        "pickup_borough", "pickup_hour_ts", F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips"))
+    alike = Window.partitionBy("pickup_borough", F.dayofweek("pickup_hour_ts"), F.hour("pickup_hour_ts"))
+    history = F.array_sort(F.collect_list("trips").over(alike))  # one count for each week
+
+    def quantile(share: float) -> Column:
+        return F.element_at("history", F.ceil(F.size("history") * share).cast("int"))
+
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    return (full.withColumn("history", history)
+            .select("pickup_borough", "pickup_hour_ts", "trips", quantile(0.5).alias("expected_trips"),
+                    quantile(0.25).alias("q1"), quantile(0.75).alias("q3"))
+            .select("pickup_borough", "pickup_hour_ts", "trips", "expected_trips",
+                    F.when(F.col("trips") > F.col("q3") + reach, "high")
+                    .when(F.col("trips") < F.col("q1") - reach, "low").otherwise("normal").alias("status")))

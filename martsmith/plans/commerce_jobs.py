@@ -10,6 +10,7 @@ also cut a long lineage, so a lost executor only replays one short stage).
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,13 +53,14 @@ class KeyViolationError(RuntimeError):
 
 def load_raw(spark: SparkSession, source_dir: str, target_dir: str,
              manifest: Sequence[str] | Mapping[str, str] = SHOP_TABLES, strict: bool = False,
-             fmt: str = "parquet") -> DataFrame:
+             fmt: str = "parquet", schemas: Mapping[str, StructType] | None = None) -> DataFrame:
     """Copy each raw table into ``<target_dir>/<name>`` with normalized names.
 
     ``manifest`` lists table names (read from ``<name>.<fmt>``) or maps each
     table name to its file name (for example ``{"shop_orders":
     "orders_dataset.csv"}``); CSV files are read with a header and quoted
-    line breaks kept.  Every row is copied; nothing is filtered or
+    line breaks kept, and their columns get the types in ``schemas`` or, for
+    tables without one, those that fit all values.  Every row is copied; nothing is filtered or
     de-duplicated.  A missing input is reported as ``missing`` and fails the
     run only when ``strict``, after the other tables are loaded.  An
     unreadable input or a missing source folder raises at once.
@@ -73,7 +75,7 @@ def load_raw(spark: SparkSession, source_dir: str, target_dir: str,
         if not path_exists(spark, source):
             report.append((name, None, "missing"))
             continue
-        raw = (read_csv_table(spark, source) if file_name.endswith(".csv")
+        raw = (read_csv_table(spark, source, (schemas or {}).get(name)) if file_name.endswith(".csv")
                else normalize_names(spark.read.parquet(source)))
         rows = write_table(raw, f"{target_dir}/{name}")
         report.append((name, rows, "loaded"))
@@ -90,14 +92,19 @@ def write_order_fact(fact: DataFrame, path: str) -> int:
     return write_clustered(laid, path, "purchase_month", ["customer_state", "customer_unique_id"])
 
 
-def read_order_fact(spark: SparkSession, path: str, start: str | None = None,
-                    end: str | None = None) -> DataFrame:
+def read_order_fact(spark: SparkSession, path: str, start: str | None = None, end: str | None = None,
+                    months: Sequence[date] | None = None, others: bool = False) -> DataFrame:
     """The stored order fact, optionally only purchases in ``[start, end)``.
 
     The date range is also applied to the purchase-month folders, so only
-    the months that can hold matching orders are read.
+    the months that can hold matching orders are read.  ``months`` reads the
+    folders of the months that start on these days, or with ``others`` all
+    but those.
     """
     df = spark.read.parquet(path)
+    if months is not None:
+        chosen = F.col("purchase_month").isin(list(months))
+        df = df.filter(~chosen if others else chosen)
     if start is not None:
         df = df.filter((F.col("purchase_month") >= month_start(F.to_timestamp_ntz(F.lit(start))))
                        & (F.col("purchase_ts") >= F.to_timestamp_ntz(F.lit(start))))

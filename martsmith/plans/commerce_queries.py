@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martsmith.operators import commerce, dashboards, service
 from martsmith.operators.dashboards import OrderSlice
+from martsmith.session import stored
 from martsmith.sources.shop import ShopTables
 
 # The dashboard's preset order slice: one year of purchases in the two
@@ -115,8 +116,11 @@ def sliced_monthly_revenue(spark: SparkSession, data_dir: str,
 
 
 def commerce_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline findings; the order fact's columns that they need are computed and stored once."""
     shop = _shop(spark, data_dir)
-    fact = fact_from(shop)
+    fact = stored(fact_from(shop).select(
+        "order_id", "customer_unique_id", "customer_state", "order_status", "purchase_ts", "delivered_ts",
+        "estimated_delivery_ts", "payment_value"))
     categories = commerce.top_categories(fact, bridge_from(shop))
     return dashboards.commerce_insights(
         commerce.monthly_revenue_orders(fact), dashboards.category_leaders(categories),

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martsmith.operators import dashboards, mobility, service
-from martsmith.operators.dashboards import ROUTE_KEYS, ZONE_KEYS, TripSlice
+from martsmith.operators.dashboards import ZONE_KEYS, TripSlice
+from martsmith.operators.mobility import ROUTE_KEYS
+from martsmith.session import stored
 from martsmith.sources.trips import conform_trips, conform_zones
 
 # The dashboard's preset trip slice: February trips picked up in Northgate or
@@ -113,20 +115,17 @@ def sliced_hourly_demand(spark: SparkSession, data_dir: str,
 
 
 def mobility_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = trip_fact(spark, data_dir)
-    hourly = mobility.hourly_demand(fact)
-    return dashboards.mobility_insights(
-        dashboards.peak_hours(hourly),
-        dashboards.borough_demand(mobility.daily_borough_demand(fact)),
-        mobility.kpi_snapshot(fact),
-        mobility.payment_mix(fact),
-        dashboards.leaders(mobility.top_routes(fact), ROUTE_KEYS),
-        mobility.forecast_next_days(fact))
+    """Headline findings; the trips are read once, and all findings come from their stored totals."""
+    return dashboards.mobility_insights_from_totals(stored(mobility.trip_totals(trip_fact(spark, data_dir))))
 
 
 def zone_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return mobility.zone_hour_demand(trip_fact(spark, data_dir))
 
 
+def demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return service.demand_anomalies(trip_fact(spark, data_dir))
+
+
 def fleet_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.fleet_balance(trip_fact(spark, data_dir))

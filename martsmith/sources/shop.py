@@ -7,7 +7,7 @@ differ only in case or padding load the same way.  Values are not changed.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -96,5 +96,5 @@ class ShopTables:
         """A copy with some tables swapped; the rest still load lazily."""
         return ShopTables(self._loader, **{**self._frames, **frames})
 
-    def by_name(self) -> dict[str, DataFrame]:
-        return {name: self._get(attribute) for attribute, name in SHOP_ATTRIBUTES.items()}
+    def by_name(self, names: Collection[str] = SHOP_TABLES) -> dict[str, DataFrame]:
+        return {name: self._get(attribute) for attribute, name in SHOP_ATTRIBUTES.items() if name in names}
