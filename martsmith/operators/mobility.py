@@ -89,6 +89,13 @@ def unique_zones(zones: DataFrame) -> DataFrame:
             .select("location_id", "names.borough", "names.zone"))
 
 
+def valid_trips(trips: DataFrame) -> DataFrame:
+    """Conformed trip records that enter the fact."""
+    return trips.filter(
+        F.col("tpep_pickup_datetime").isNotNull() & F.col("tpep_dropoff_datetime").isNotNull()
+        & (F.col("total_amount") >= 0) & (F.col("trip_distance") >= 0))
+
+
 def trip_fact(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """One row per valid conformed trip record, with buckets, zones and labels.
 
@@ -96,9 +103,6 @@ def trip_fact(trips: DataFrame, zones: DataFrame) -> DataFrame:
     ``trip_distance >= 0`` (NULL or NaN fails).  Unmatched zones stay NULL.
     Duration is fractional minutes and may be negative.
     """
-    valid = trips.filter(
-        F.col("tpep_pickup_datetime").isNotNull() & F.col("tpep_dropoff_datetime").isNotNull()
-        & (F.col("total_amount") >= 0) & (F.col("trip_distance") >= 0))
     lookup = unique_zones(zones)
     pickup_zones = lookup.select(F.col("location_id").alias("pulocationid"),
                                  F.col("borough").alias("pickup_borough"),
@@ -106,7 +110,7 @@ def trip_fact(trips: DataFrame, zones: DataFrame) -> DataFrame:
     dropoff_zones = lookup.select(F.col("location_id").alias("dolocationid"),
                                   F.col("borough").alias("dropoff_borough"),
                                   F.col("zone").alias("dropoff_zone"))
-    joined = (valid.join(pickup_zones, "pulocationid", "left")
+    joined = (valid_trips(trips).join(pickup_zones, "pulocationid", "left")
               .join(dropoff_zones, "dolocationid", "left"))
     pickup = F.col("tpep_pickup_datetime")
     duration_us = microseconds_between("tpep_pickup_datetime", "tpep_dropoff_datetime")
@@ -205,9 +209,18 @@ def _demand_measures() -> list[Column]:
     ]
 
 
+def hourly_sums(fact: DataFrame) -> DataFrame:
+    """Sums per clock hour; those of several sets of trips can be added up."""
+    return fact.groupBy("pickup_hour_ts").agg(*_demand_measures())
+
+
 def hourly_demand(fact: DataFrame) -> DataFrame:
     """Trips, revenue, mean fare and duration per clock hour that has trips."""
-    per_hour = fact.groupBy("pickup_hour_ts").agg(*_demand_measures())
+    return hourly_from_sums(hourly_sums(fact))
+
+
+def hourly_from_sums(per_hour: DataFrame) -> DataFrame:
+    """``hourly_demand`` from the rows of ``hourly_sums``."""
     return (per_hour.select(
         "pickup_hour_ts",
         F.to_date("pickup_hour_ts").alias("trip_date"),

@@ -11,8 +11,10 @@ error, because every trip fact needs zone names for both trip ends.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -165,24 +167,30 @@ def list_trip_files(spark: SparkSession, data_dir: str, taxi_type: str = "yellow
     return files
 
 
-def read_trip_files(spark: SparkSession, files: Iterable[str],
-                    renames: dict[str, str] | None = None) -> DataFrame:
-    """Read monthly trip files, conform each and tag rows with the file's base name.
+def _file_name() -> Column:
+    """The trip file that a row was read from; it may be a folder of part files."""
+    named = F.regexp_extract("_metadata.file_path", r"/([^/]*_tripdata_[^/]*\.parquet)(?:/|$)", 1)
+    return F.when(named != "", named).otherwise(F.col("_metadata.file_name"))
 
-    Files are read one by one because their column types may differ (a long
-    in one month, a double in the next), which a single multi-file scan with
-    schema merging rejects.  Each file still splits into many tasks.
+
+def read_trip_files(spark: SparkSession, files: Iterable[str], renames: dict[str, str] | None = None,
+                    keep_source: bool = False) -> DataFrame:
+    """Read trip files, conform them and tag rows with their file's base name.
+
+    Column types may differ between files (a long in one month, a double in
+    the next), which a scan with one schema rejects.  Files of equal layout
+    are read by one scan.  With ``keep_source`` a name that rows carry in
+    ``source_file`` is kept.
     """
-    frames = []
+    layouts: dict[str, list[str]] = {}
     for path in files:
-        raw = spark.read.parquet(path)
-        frames.append(conform_trips(raw, renames, source_file=F.lit(os.path.basename(path))))
-    if not frames:
-        return spark.createDataFrame([], TRIP_SCHEMA)
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+        layouts.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
+    frames = []
+    for layout, paths in layouts.items():
+        raw = spark.read.schema(StructType.fromJson(json.loads(layout))).parquet(*paths)
+        own = [F.col(f"`{c}`") for c in raw.columns if keep_source and c.strip().lower() == "source_file"]
+        frames.append(conform_trips(raw, renames, source_file=F.coalesce(*own, _file_name())))
+    return reduce(DataFrame.unionByName, frames) if frames else spark.createDataFrame([], TRIP_SCHEMA)
 
 
 def conform_zones(df: DataFrame) -> DataFrame:

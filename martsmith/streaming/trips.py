@@ -1,89 +1,74 @@
 """Continuous trip ingest and a continuously maintained hourly demand mart.
 
-Both read newly arriving trip files from a landing folder with Spark's file
-stream source.  Progress (which files were read, the aggregation state) is
-kept in a checkpoint folder, so a stopped query resumes where it left off
-without reading a file twice.
+Both follow the names of trip files that arrive in a landing folder, and read
+each file with its own layout, so later files may have other column types.
+Which files were read is kept in a checkpoint folder: a stopped query resumes
+where it left off without reading a file twice.
+
+Each micro-batch writes to a folder of its own, so a batch that is retried
+after a failure replaces its own rows, and readers never find a table that is
+being replaced.
 
 * ``start_trip_ingest`` adds conformed rows to the stored trip table, which
-  jobs may load months into as well.  Each micro-batch has partitions of its
-  own, so a batch that is retried after a failure replaces its own rows.
-* ``start_hourly_demand`` keeps per-hour running sums (trips, revenue in
-  cents, duration in microseconds) in the state store.  There is no
-  watermark: a record for an hour seen long ago still updates that hour.
-  The state holds one small row per clock hour, so it grows with the time
-  span covered, not with the number of trips.  Each micro-batch rewrites the
-  (small) result table from the updated state; rewriting is idempotent, so a
-  retried batch cannot double count.
+  jobs may load months into as well.
+* ``start_hourly_demand`` stores sums per clock hour for each micro-batch.
+  ``read_hourly`` adds them up, so a late record counts in its own hour.  They
+  grow with the hours that each batch covers, not with the number of trips.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from martsmith.functions import (MICROS_PER_MINUTE, cents, from_cents, hour_start, mean_cents,
-                                 microseconds_between, rounded_ratio)
-from martsmith.sinks.tables import write_months
-from martsmith.sources.trips import ARRIVAL, SOURCE_MONTH, TRIP_COLUMNS, by_source_month, conform_trips
+from martsmith.functions import hour_start
+from martsmith.operators import mobility
+from martsmith.sinks.tables import write_months, write_table
+from martsmith.sources.trips import ARRIVAL, SOURCE_MONTH, TRIP_COLUMNS, by_source_month, read_trip_files
 
-HOURLY_COLUMNS = ("pickup_hour_ts", "trip_date", "pickup_hour", "trips", "gross_revenue",
-                  "avg_fare", "avg_duration_min")
+# The columns of Spark's source for whole files; contents are not read unless selected.
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def landing_schema(spark: SparkSession, landing_dir: str) -> StructType:
-    """The schema of the files already in the landing folder.
+def _follow_files(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
+                  add: Callable[[DataFrame, str], None], available_now: bool, processing_time: str,
+                  max_files_per_trigger: int | None) -> StreamingQuery:
+    """Call ``add`` with the conformed trips of newly arrived files and a name for the arrival."""
+    reader = (spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
+              .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = zlib.crc32(checkpoint_dir.encode())
 
-    A file stream needs its schema up front; later files may lack columns or
-    have more, but must keep the types.
-    """
-    return spark.read.option("recursiveFileLookup", "true").parquet(landing_dir).schema
+    def process(batch: DataFrame, batch_id: int) -> None:
+        files = sorted(row.path for row in batch.collect())  # names only
+        if files:
+            add(read_trip_files(spark, files, keep_source=True), f"stream-{stream:08x}-{batch_id}")
 
+    writer = (reader.load(landing_dir).select("path").writeStream
+              .option("checkpointLocation", checkpoint_dir).foreachBatch(process))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start()
 
-def trip_stream(spark: SparkSession, landing_dir: str, schema: StructType | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of conformed trip records from files arriving in a folder.
 
-    ``source_file`` is taken from the records when they carry it, else from
-    the name of the file they were read from.
-    """
-    reader = (spark.readStream
-              .schema(schema or landing_schema(spark, landing_dir))
-              .option("recursiveFileLookup", "true"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.parquet(landing_dir)
-    names = {c.lower(): c for c in raw.columns}
-    file_name: Column = F.col("_metadata.file_name")
-    source: Column = (F.coalesce(F.col(f"`{names['source_file']}`"), file_name)
-                      if "source_file" in names else file_name)
-    return conform_trips(raw, source_file=source)
-
-
-def start_trip_ingest(spark: SparkSession, landing_dir: str, target_dir: str,
-                      checkpoint_dir: str, schema: StructType | None = None,
-                      available_now: bool = True,
-                      processing_time: str = "1 minute") -> StreamingQuery:
+def start_trip_ingest(spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
+                      available_now: bool = True, processing_time: str = "1 minute",
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append newly arrived trip files to the stored trip table, exactly once.
 
     With ``available_now`` the query processes every file present and stops
     (for scheduled runs); otherwise it keeps running on ``processing_time``.
+    ``source_file`` is taken from the records when they carry it, else from
+    the name of the file they were read from.
     """
-    stream = zlib.crc32(checkpoint_dir.encode())
+    def add(trips: DataFrame, arrival: str) -> None:
+        write_months(by_source_month(trips, arrival), target_dir, SOURCE_MONTH, ARRIVAL)
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        write_months(by_source_month(batch, f"stream-{stream:08x}-{batch_id}"), target_dir, SOURCE_MONTH, ARRIVAL)
-
-    writer = (trip_stream(spark, landing_dir, schema).writeStream
-              .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(add))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=processing_time)
-    return writer.start()
+    return _follow_files(spark, landing_dir, checkpoint_dir, add, available_now, processing_time, max_files_per_trigger)
 
 
 def read_ingested(spark: SparkSession, target_dir: str) -> DataFrame:
@@ -91,51 +76,22 @@ def read_ingested(spark: SparkSession, target_dir: str) -> DataFrame:
     return spark.read.parquet(target_dir).select(*TRIP_COLUMNS)
 
 
-def hourly_state(trips: DataFrame) -> DataFrame:
-    """Running per-hour sums over valid trip records (streaming or batch)."""
-    valid = trips.filter(
-        F.col("tpep_pickup_datetime").isNotNull() & F.col("tpep_dropoff_datetime").isNotNull()
-        & (F.col("total_amount") >= 0) & (F.col("trip_distance") >= 0))
-    duration = microseconds_between("tpep_pickup_datetime", "tpep_dropoff_datetime")
-    return (valid.groupBy(hour_start("tpep_pickup_datetime").alias("pickup_hour_ts"))
-            .agg(F.count(F.lit(1)).alias("trips"),
-                 F.sum(cents("total_amount")).alias("revenue"),
-                 F.count(cents("total_amount")).alias("revenue_n"),
-                 F.sum(duration).alias("us_sum"),
-                 F.count(duration).alias("us_n")))
-
-
-def finish_hourly(state: DataFrame) -> DataFrame:
-    """The hourly demand mart from per-hour running sums."""
-    return state.select(
-        "pickup_hour_ts",
-        F.to_date("pickup_hour_ts").alias("trip_date"),
-        F.hour("pickup_hour_ts").alias("pickup_hour"),
-        F.col("trips").cast("bigint"),
-        from_cents("revenue").alias("gross_revenue"),
-        mean_cents(F.col("revenue"), F.col("revenue_n")).alias("avg_fare"),
-        rounded_ratio(F.col("us_sum"), F.col("us_n") * F.lit(MICROS_PER_MINUTE))
-        .alias("avg_duration_min"))
-
-
-def start_hourly_demand(spark: SparkSession, landing_dir: str, result_dir: str,
-                        checkpoint_dir: str, schema: StructType | None = None,
-                        available_now: bool = True,
-                        processing_time: str = "1 minute") -> StreamingQuery:
-    """Keep ``result_dir`` equal to the hourly demand mart of every trip seen."""
-    state = hourly_state(trip_stream(spark, landing_dir, schema))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        finish_hourly(batch).coalesce(1).write.mode("overwrite").parquet(result_dir)
-
-    writer = (state.writeStream
-              .outputMode("complete")
-              .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(publish))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=processing_time)
-    return writer.start()
+def start_hourly_demand(spark: SparkSession, landing_dir: str, result_dir: str, checkpoint_dir: str,
+                        available_now: bool = True, processing_time: str = "1 minute",
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep in ``result_dir`` what ``read_hourly`` needs for the hourly demand of every trip seen."""
+    def add(trips: DataFrame, arrival: str) -> None:
+        pickup = F.col("tpep_pickup_datetime")
+        rows = mobility.valid_trips(trips).select(
+            hour_start(pickup).alias("pickup_hour_ts"), pickup.alias("pickup_ts"),
+            F.col("tpep_dropoff_datetime").alias("dropoff_ts"), "total_amount")
+        write_table(mobility.hourly_sums(rows).coalesce(1), f"{result_dir}/{ARRIVAL}={arrival}")
+
+    return _follow_files(spark, landing_dir, checkpoint_dir, add, available_now, processing_time, max_files_per_trigger)
 
 
 def read_hourly(spark: SparkSession, result_dir: str) -> DataFrame:
-    return spark.read.parquet(result_dir).select(*HOURLY_COLUMNS)
+    """The hourly demand mart of all trips that have arrived."""
+    sums = spark.read.parquet(result_dir).drop(ARRIVAL)
+    added = [F.sum(c).alias(c) for c in sums.columns if c != "pickup_hour_ts"]
+    return mobility.hourly_from_sums(sums.groupBy("pickup_hour_ts").agg(*added))
