@@ -86,8 +86,10 @@ def main(argv: list[str] | None = None) -> int:
         elif args.command.endswith("-materialize"):
             report, ok = _jobs(args.command).materialize_stored(spark, args.warehouse), True
         elif args.command == "mobility-export":
+            from martsmith.sinks.tables import latest_version
             root = args.warehouse.rstrip("/")
-            report, ok = _jobs(args.command).export_marts(spark, f"{root}/analytics", f"{root}/exports"), True
+            marts = latest_version(spark, f"{root}/analytics")
+            report, ok = _jobs(args.command).export_marts(spark, marts, f"{root}/exports"), True
         elif args.command == "mobility-refresh":
             from martsmith.plans.mobility_jobs import refresh
             trips, zones = _mobility_inputs(spark, args.source, args.taxi_type, args.strict)

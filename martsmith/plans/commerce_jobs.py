@@ -20,7 +20,8 @@ from martsmith.functions import month_start
 from martsmith.operators import commerce, quality
 from martsmith.operators.commerce import ORDER_FACT_COLUMNS
 from martsmith.session import new_run_dir, path_exists
-from martsmith.sinks.tables import read_table, write_clustered, write_table, write_tables
+from martsmith.sinks.tables import (latest_version, mark_complete, new_version, read_table, write_clustered,
+                                    write_table, write_tables)
 from martsmith.sources.csv import read_csv_table
 from martsmith.sources.shop import SHOP_TABLES, ShopTables, normalize_names
 from martsmith.sources.shop import read_table as read_raw
@@ -217,24 +218,31 @@ def refresh(spark: SparkSession, source_dir: str, warehouse_dir: str, strict: bo
     """The full commerce run: load, store the fact and marts, validate.
 
     Returns the validation report and whether every check passed.  Raises
-    when a strict input is missing or the fact's key check fails.
+    when a strict input is missing or the fact's key check fails; the tables
+    of the last successful run then stay in use.
     """
     root = warehouse_dir.rstrip("/")
-    load_raw(spark, source_dir, f"{root}/raw", manifest, strict=strict)
-    materialize(spark, _stored_shop(spark, f"{root}/raw"), f"{root}/analytics")
+    raw = new_version(f"{root}/raw")
+    load_raw(spark, source_dir, raw, manifest, strict=strict)
+    mark_complete(spark, raw)
+    materialize_stored(spark, root)
     return validate_stored(spark, root)
 
 
 def materialize_stored(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Rebuild the fact and the marts from the raw tables that a refresh stored."""
     root = warehouse_dir.rstrip("/")
-    return materialize(spark, _stored_shop(spark, f"{root}/raw"), f"{root}/analytics")
+    version = new_version(f"{root}/analytics")
+    report = materialize(spark, _stored_shop(spark, latest_version(spark, f"{root}/raw")), version)
+    mark_complete(spark, version)
+    return report
 
 
 def validate_stored(spark: SparkSession, warehouse_dir: str) -> tuple[DataFrame, bool]:
     """Validate what a refresh stored: the report, and whether every check passed."""
     root = warehouse_dir.rstrip("/")
-    stored_raw, a = _stored_shop(spark, f"{root}/raw"), f"{root}/analytics"
+    stored_raw = _stored_shop(spark, latest_version(spark, f"{root}/raw"))
+    a = latest_version(spark, f"{root}/analytics")
     checks = validation_checks(stored_raw, read_order_fact(spark, f"{a}/fact_order"),
                                read_table(spark, f"{a}/kpi_snapshot_12m"),
                                read_table(spark, f"{a}/monthly_revenue_orders"),

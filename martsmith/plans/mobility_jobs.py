@@ -20,8 +20,8 @@ from martsmith.operators import mobility, quality
 from martsmith.operators.mobility import TRIP_FACT_COLUMNS
 from martsmith.session import new_run_dir
 from martsmith.sinks.export import export_csv
-from martsmith.sinks.tables import (partition_values, read_table, write_clustered, write_months,
-                                    write_table, write_tables)
+from martsmith.sinks.tables import (complete_folders, latest_version, mark_complete, new_version, read_table,
+                                    write_clustered, write_months, write_table, write_tables)
 from martsmith.sources.trips import (ARRIVAL, LOADED, SOURCE_MONTH, TRIP_COLUMNS, ZONE_COLUMNS,
                                      by_source_month, conform_trips,
                                      conform_zones, list_trip_files, read_trip_files, read_zones)
@@ -62,9 +62,9 @@ class NoInputError(FileNotFoundError):
     """Strict loading found no trip files."""
 
 
-def write_trips(trips: DataFrame, path: str) -> int:
+def write_trips(trips: DataFrame, path: str) -> None:
     """Replace the stored trip table (conformed rows, by source month)."""
-    return write_table(by_source_month(trips), path, partition_by=[SOURCE_MONTH, ARRIVAL])
+    write_months(by_source_month(trips), path, SOURCE_MONTH, ARRIVAL, keep_others=False)
 
 
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
@@ -105,7 +105,7 @@ def add_months(spark: SparkSession, trips_raw: DataFrame, target_dir: str, year:
 
     A month is the set of records from ``<type>_tripdata_<year>-<mm>.parquet``.
     Months outside 1..12 are rejected before anything is written.  A month
-    already stored for this taxi type is skipped unless ``replace``; replacing
+    completely stored for this taxi type is skipped unless ``replace``; replacing
     rewrites only that month, and is refused if a stream brought it.  Returns
     the months that had rows and were written, as ``YYYY-MM``.
     """
@@ -113,13 +113,13 @@ def add_months(spark: SparkSession, trips_raw: DataFrame, target_dir: str, year:
     bad = [m for m in months if not 1 <= int(m) <= 12]
     if bad:
         raise ValueError(f"months must be 1..12, got {bad}")
-    present = partition_values(spark, target_dir, SOURCE_MONTH)
+    stored = complete_folders(spark, target_dir, SOURCE_MONTH, ARRIVAL)
+    present = {month for month, _ in stored}
     wanted = [f"{year:04d}-{int(m):02d}" for m in months]
     todo = [m for m in dict.fromkeys(wanted) if replace or f"{taxi_type}_{m}" not in present]
     if not todo:
         return []
-    streamed = [m for m in todo if partition_values(
-        spark, f"{target_dir.rstrip('/')}/{SOURCE_MONTH}={taxi_type}_{m}", ARRIVAL) - {LOADED}]
+    streamed = [m for m in todo if any(month == f"{taxi_type}_{m}" and arrival != LOADED for month, arrival in stored)]
     if streamed:
         raise ValueError(f"a stream brought {streamed}; they cannot be replaced here")
     names = [f"{taxi_type}_tripdata_{m}.parquet" for m in todo]
@@ -220,25 +220,27 @@ def refresh(spark: SparkSession, trips_raw: DataFrame, zones_raw: DataFrame,
     root = warehouse_dir.rstrip("/")
     load(spark, trips_raw, zones_raw, f"{root}/raw")
     trips = read_trips(spark, f"{root}/raw/taxi_trips")
-    zones = read_table(spark, f"{root}/raw/taxi_zones")
     write_rejects(trips, f"{root}/quarantine/trip_rejects")
-    materialize(spark, trips, zones, f"{root}/analytics")
+    materialize_stored(spark, root)
     report = validate_stored(spark, root)
-    export_marts(spark, f"{root}/analytics", f"{root}/exports")
+    export_marts(spark, latest_version(spark, f"{root}/analytics"), f"{root}/exports")
     return report
 
 
 def materialize_stored(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Rebuild the fact and the marts from the raw tables that a refresh stored."""
     root = warehouse_dir.rstrip("/")
-    return materialize(spark, read_trips(spark, f"{root}/raw/taxi_trips"), read_table(spark, f"{root}/raw/taxi_zones"),
-                       f"{root}/analytics")
+    version = new_version(f"{root}/analytics")
+    report = materialize(spark, read_trips(spark, f"{root}/raw/taxi_trips"),
+                         read_table(spark, f"{root}/raw/taxi_zones"), version)
+    mark_complete(spark, version)
+    return report
 
 
 def validate_stored(spark: SparkSession, warehouse_dir: str) -> tuple[DataFrame, bool]:
     """Validate what a refresh stored: the report, and whether every check passed."""
     root = warehouse_dir.rstrip("/")
-    a = f"{root}/analytics"
+    a = latest_version(spark, f"{root}/analytics")
     report = quality.validate(spark, validation_checks(
         read_trips(spark, f"{root}/raw/taxi_trips"), read_table(spark, f"{root}/raw/taxi_zones"),
         read_trip_fact(spark, f"{a}/fact_trip"),

@@ -11,17 +11,53 @@ splits a hot group across several tasks instead of sending it all to one.
 (dynamic partition overwrite): each month becomes visible at job commit, so a
 run that stops midway leaves no partial or doubled month, and months not in
 the batch are untouched.
+
+A set of tables that belong together is replaced by a new version: a folder
+of its own, which readers find only after ``mark_complete``.  A run that
+fails or stops leaves the version before it in use.  Older versions stay until
+someone removes them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+COMPLETE = "_COMPLETE"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+def new_version(root: str) -> str:
+    """A new folder under ``root`` whose name sorts after those made before it."""
+    return f"{root.rstrip('/')}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
+
+
+def _glob(spark: SparkSession, pattern: str) -> list[str]:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    return [status.getPath().toString() for status in found]
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Put a marker into a folder whose files are all in place; readers of the table skip it."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{COMPLETE}")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker).close()
+
+
+def latest_version(spark: SparkSession, root: str) -> str:
+    """The newest complete version under ``root``."""
+    found = _glob(spark, f"{root.rstrip('/')}/*/{COMPLETE}")
+    if not found:
+        raise FileNotFoundError(f"there is no complete version under {root}")
+    return f"{root.rstrip('/')}/{max(marker.split('/')[-2] for marker in found)}"
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: Sequence[str] | None = None) -> int:
     """Write ``df`` as a Parquet table and return the number of rows written.
@@ -47,30 +83,32 @@ def write_clustered(df: DataFrame, path: str, group_col: str, sort_cols: Sequenc
     return write_table(laid, path, partition_by=[group_col])
 
 
-def write_months(df: DataFrame, path: str, month_col: str, *more_cols: str) -> set[str]:
+def write_months(df: DataFrame, path: str, month_col: str, *more_cols: str, keep_others: bool = True) -> set[str]:
     """Replace only the folders of ``month_col`` (and further columns) present in ``df``.
 
+    Without ``keep_others`` the whole table is replaced.
+    Each folder is marked as complete after all of them are in place.
     Returns the months that had rows.
     """
-    seen = Observation()
-    counted = df.observe(seen, F.collect_set(month_col).alias("months"))
+    seen, columns = Observation(), [month_col, *more_cols]
+    counted = df.observe(seen, F.collect_set(F.struct(*columns)).alias("folders"))
     # No repartition by month: a large month would land in a single task.  Each
     # input split writes its own files into the month folders it touches.
     (counted.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(month_col, *more_cols)
+     .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+     .partitionBy(*columns)
      .parquet(path))
-    return set(seen.get["months"])
+    for folder in seen.get["folders"]:
+        mark_complete(df.sparkSession, "/".join([path.rstrip("/"), *[
+            f"{c}={NULL_FOLDER if folder[c] is None else folder[c]}" for c in columns]]))
+    return {folder[month_col] for folder in seen.get["folders"]}
 
 
-def partition_values(spark: SparkSession, path: str, column: str) -> set[str]:
-    """Values of a partition column present under a table folder (listing only)."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{column}=*")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    statuses = fs.globStatus(pattern) or []
-    prefix = f"{column}="
-    return {s.getPath().getName()[len(prefix):] for s in statuses if s.isDirectory()}
+def complete_folders(spark: SparkSession, path: str, *columns: str) -> set[tuple[str, ...]]:
+    """Values of the partition columns of a table's complete folders (listing only)."""
+    pattern = "/".join([path.rstrip("/"), *[f"{c}=*" for c in columns], COMPLETE])
+    folders = (found.split("/")[-1 - len(columns):-1] for found in _glob(spark, pattern))
+    return {tuple(part.partition("=")[2] for part in folder) for folder in folders}
 
 
 def write_tables(frames: Mapping[str, DataFrame], root: str, parallelism: int = 4,

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martsmith.plans import cli, commerce_jobs, commerce_queries, mobility_jobs
+from martsmith.sinks.tables import latest_version
 from martsmith.sources.shop import SHOP_TABLES
 from martsmith.sources.trips import TRIP_COLUMNS, list_trip_files, read_trip_files
 from tests.compare import same_rows
@@ -67,12 +68,26 @@ def test_refresh_from_csv_exports_and_single_steps(spark, data_root, scratch):
             table.write.parquet(f"{source}/{name}.parquet")
     files = ["--files", "shop_orders=shop_orders.csv", "order_items=order_items.csv"]
     assert cli.main(["commerce-refresh", "--source", source, "--warehouse", warehouse, *files]) == 0
-    stored = commerce_jobs.read_order_fact(spark, f"{warehouse}/analytics/fact_order")
+    stored = commerce_jobs.read_order_fact(spark, f"{latest_version(spark, f'{warehouse}/analytics')}/fact_order")
     ok, why = same_rows([tuple(r) for r in stored.collect()],
                         [tuple(r) for r in commerce_queries.order_fact(spark, tables).collect()])
     assert ok, why
     assert cli.main(["commerce-materialize", "--warehouse", warehouse]) == 0
     assert cli.main(["commerce-validate", "--warehouse", warehouse]) == 0
-    stored.limit(0).write.mode("overwrite").parquet(f"{warehouse}/analytics/monthly_revenue_orders")
+    marts = latest_version(spark, f"{warehouse}/analytics")
+    stored.limit(0).write.mode("overwrite").parquet(f"{marts}/monthly_revenue_orders")
     assert cli.main(["commerce-validate", "--warehouse", warehouse]) == 1
     assert cli.main(["commerce-validate", "--warehouse", f"{scratch}/nothing"]) in (1, 2)
+
+
+def test_failed_refresh_leaves_the_last_tables_in_use(spark, data_root, scratch):
+    sf, bad, warehouse = os.path.join(data_root, "sf0.001"), f"{scratch}/bad", f"{scratch}/warehouse"
+    assert cli.main(["commerce-refresh", "--source", sf, "--warehouse", warehouse]) == 0
+    before = latest_version(spark, f"{warehouse}/analytics")
+    for name in SHOP_TABLES:  # made up for the test: every order twice
+        table = spark.read.parquet(f"{sf}/{name}.parquet")
+        (table.union(table) if name == "shop_orders" else table).write.parquet(f"{bad}/{name}.parquet")
+    assert cli.main(["commerce-refresh", "--source", bad, "--warehouse", warehouse]) == 2
+    assert latest_version(spark, f"{warehouse}/analytics") == before
+    fact = commerce_jobs.read_order_fact(spark, f"{before}/fact_order")
+    assert fact.count() == commerce_queries.order_fact(spark, sf).count()

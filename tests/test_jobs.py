@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martsmith.operators import quality
 from martsmith.plans import commerce_jobs, mobility_jobs, mobility_queries
 from martsmith.sinks.export import export_csv
-from martsmith.sinks.tables import partition_values
+from martsmith.sinks.tables import complete_folders
 from martsmith.sources.shop import SHOP_TABLES
 from tests.compare import plan_text, same_rows
 
@@ -46,7 +46,7 @@ def test_add_months_equals_full_load(spark, sf001, scratch):
     assert mobility_jobs.add_months(spark, raw, target, 2025, [3]) == ["2025-03"]
     assert mobility_jobs.add_months(spark, raw, target, 2025, [2]) == []
     assert mobility_jobs.add_months(spark, raw, target, 2025, [2], replace=True) == ["2025-02"]
-    assert partition_values(spark, target, "source_month") == {
+    assert {month for month, _ in complete_folders(spark, target, "source_month", "arrival")} == {
         "yellow_2025-01", "yellow_2025-02", "yellow_2025-03"}
     stored = [tuple(r) for r in mobility_jobs.read_trips(spark, target).collect()]
     full = [tuple(r) for r in mobility_queries.trip_conform(spark, sf001).collect()]
@@ -203,3 +203,19 @@ def test_repeated_order_ids_are_all_listed(spark, sf001, scratch):
 def test_missing_source_folder_fails(spark, scratch):
     with pytest.raises(commerce_jobs.MissingInputError):
         commerce_jobs.load_raw(spark, f"{scratch}/none", f"{scratch}/out")
+
+
+def test_month_without_its_marker_is_loaded_again(spark, sf001, scratch):
+    raw, target = spark.read.parquet(f"{sf001}/taxi_trips.parquet"), f"{scratch}/trips"
+    assert mobility_jobs.add_months(spark, raw, target, 2025, [1]) == ["2025-01"]
+    rows = mobility_jobs.read_trips(spark, target).count()
+    assert mobility_jobs.add_months(spark, raw, target, 2025, [1]) == []
+    os.remove(f"{target}/source_month=yellow_2025-01/arrival=loaded/_COMPLETE")  # as after a run that stopped
+    assert mobility_jobs.add_months(spark, raw, target, 2025, [1]) == ["2025-01"]
+    assert mobility_jobs.read_trips(spark, target).count() == rows
+
+
+def test_months_of_a_full_load_are_not_added_again(spark, sf001, scratch):
+    raw = spark.read.parquet(f"{sf001}/taxi_trips.parquet")
+    mobility_jobs.load(spark, raw, spark.read.parquet(f"{sf001}/taxi_zones.parquet"), scratch)
+    assert mobility_jobs.add_months(spark, raw, f"{scratch}/taxi_trips", 2025, [1, 2, 3]) == []
