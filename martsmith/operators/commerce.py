@@ -296,9 +296,8 @@ def cohort_retention(fact: DataFrame, max_month: int = 6) -> DataFrame:
              .filter(F.col("month_number").between(0, max_month))
              .groupBy("cohort_month", "month_number")
              .agg(F.count(F.lit(1)).alias("active_customers")))
-    sizes = (cells.filter(F.col("month_number") == 0)
-             .select("cohort_month", F.col("active_customers").alias("cohort_size")))
-    return (cells.join(sizes, "cohort_month", "inner")
+    first = F.when(F.col("month_number") == 0, F.col("active_customers"))
+    return (cells.withColumn("cohort_size", F.max(first).over(Window.partitionBy("cohort_month")))
             .select("cohort_month", "month_number",
                     F.col("active_customers").cast("bigint"),
                     percent_of(F.col("active_customers"), F.col("cohort_size"))

@@ -25,20 +25,22 @@ from martsmith.operators.mobility import ROUTE_KEYS, UNKNOWN
 
 def executive_kpis(fact: DataFrame) -> DataFrame:
     """All-time delivered revenue, orders, average order value and repeat rate."""
-    repeat = commerce.customer_repeat_rate(fact).select("repeat_rate_pct").scalar()
-    totals = (fact.filter(F.col("order_status") == commerce.DELIVERED)
-              .agg(F.sum(cents("payment_value")).alias("revenue"),
-                   F.count_distinct("order_id").alias("orders")))
+    per_customer = (fact.filter(F.col("order_status") == commerce.DELIVERED)
+                    .groupBy("customer_unique_id")
+                    .agg(F.sum(cents("payment_value")).alias("revenue"), F.count("order_id").alias("orders")))
+    totals = per_customer.agg(
+        F.sum("revenue").alias("revenue"), F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("orders") >= 2).alias("repeated"))
     return totals.select(
         from_cents("revenue").alias("gross_revenue"),
         F.col("orders").cast("bigint"),
         mean_cents(F.col("revenue"), F.col("orders")).alias("aov"),
-        repeat.alias("repeat_rate_pct"))
+        percent_of(F.col("repeated"), F.col("customers")).alias("repeat_rate_pct"))
 
 
 def category_leaders(categories: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` categories by revenue with their share of all category revenue."""
-    total = categories.agg(F.sum(cents("revenue"))).scalar()
+    total = F.sum(cents("revenue")).over(Window.partitionBy())  # one row per category
     return (categories
             .select("category", "revenue", "orders",
                     percent_of(cents("revenue"), total).alias("share_pct"))

@@ -10,9 +10,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martsmith.operators import commerce, dashboards, mobility
+from martsmith.operators import commerce, dashboards, mobility, service
 from martsmith.sources.trips import conform_trips, conform_zones
 
 D = dt.date
@@ -257,3 +258,71 @@ def test_very_long_trips_do_not_overflow(spark):
     assert mobility.kpi_snapshot(fact).first().avg_trip_duration_min == minutes
     assert mobility.zone_demand(fact, 1).first().avg_duration_min == minutes
     assert mobility.top_routes(fact, 1).first().avg_duration_min == minutes
+
+
+def test_category_leaders_review_trend_and_worst_states(shop):
+    fact = shop["fact"]
+    leaders = dashboards.category_leaders(commerce.top_categories(fact, shop["bridge"]))
+    assert rows(leaders) == [("home", 85.0, 2, 42.5), ("unknown", 65.0, 2, 32.5), ("jogos", 50.0, 1, 25.0)]
+    assert rows(dashboards.review_trend(fact)) == [(D(2023, 1, 1), 1, 4.5), (D(2023, 3, 1), 2, 3.84)]
+    worst = dashboards.worst_states(commerce.sla_state(fact, min_orders=1))
+    assert [r.customer_state for r in worst.collect()] == ["SP", "RJ"]
+
+
+def test_order_slices(shop):
+    def sliced(**where):
+        return dashboards.filter_orders(shop["fact"], shop["bridge"], dashboards.OrderSlice(**where))
+
+    march = sliced(start="2023-03-01", states=("RJ",), categories=("unknown",))
+    assert sorted(r.order_id for r in march.collect()) == ["o3", "o4"]
+    assert rows(dashboards.sliced_kpis(march)) == [(75.01, 2, 37.51, 100.0)]
+    assert rows(commerce.monthly_revenue_orders(march)) == [(D(2023, 3, 1), 2, 75.01, None)]
+    assert [r.order_id for r in sliced(start="2023-03-07", end="2023-03-20").collect()] == ["o3"]
+
+
+def test_commerce_insights(shop):
+    fact = shop["fact"]
+    got = dashboards.commerce_insights(
+        commerce.monthly_revenue_orders(fact),
+        dashboards.category_leaders(commerce.top_categories(fact, shop["bridge"])),
+        commerce.customer_repeat_rate(fact), commerce.sla_state(fact, min_orders=1), commerce.failed_order_trend(fact))
+    assert set(rows(got)) == {
+        ("revenue_change_latest_month", "2023-03-01", 25.01), ("top_category_share", "home", 42.5),
+        ("repeat_rate", "all", 100.0), ("worst_on_time_state", "SP", 50.0), ("worst_on_time_state_delay", "SP", -2.5),
+        ("peak_failure_month", "2024-01-01", 100.0)}
+
+
+def test_borough_zone_and_route_leaders(trips):
+    fact = trips["fact"]
+    assert rows(dashboards.borough_demand(mobility.daily_borough_demand(fact))) == [
+        ("North", 2, 32.01, 50.0), ("South", 1, 44.0, 25.0), ("Unknown", 1, 0.0, 25.0)]
+    zones = dashboards.leaders(mobility.zone_demand(fact, min_trips=1), dashboards.ZONE_KEYS, n=2)
+    assert [r.pickup_zone for r in zones.collect()] == ["Alpha", "Beta"]
+    routes = dashboards.leaders(mobility.top_routes(fact, min_trips=1), mobility.ROUTE_KEYS, n=1)
+    assert [(r.pickup_zone, r.dropoff_zone, r.trips) for r in routes.collect()] == [("Alpha", "Beta", 2)]
+
+
+def test_actual_vs_forecast_and_stray_dates(trips):
+    fact = trips["fact"]
+    assert rows(dashboards.actual_vs_forecast(fact, mobility.forecast_next_days(fact))) == [
+        (D(2024, 10, 6), "actual", 2), (D(2024, 10, 7), "actual", 1), (D(2024, 10, 13), "actual", 1),
+        (D(2024, 10, 14), "forecast", 1), (D(2024, 10, 20), "forecast", 2)]
+    assert rows(mobility.stray_date_trips(fact)) == []
+    other = "yellow_tripdata_2024-09.parquet"
+    assert rows(mobility.stray_date_trips(fact.withColumn("source_file", F.lit(other)))) == [
+        (other, D(2024, 10, 6), 2), (other, D(2024, 10, 7), 1), (other, D(2024, 10, 13), 1)]
+
+
+def test_mobility_insights_from_totals(trips):
+    got = dashboards.mobility_insights_from_totals(mobility.trip_totals(trips["fact"]))
+    assert set(rows(got)) == {  # no route has 200 trips
+        ("peak_hour", "8", 2.0), ("top_borough_share", "North", 50.0), ("avg_total_fare", "all", 19.0),
+        ("leading_payment_type", "Credit card", 50.0), ("forecast_trips_per_day", "next_7_days", 1.5)}
+
+
+def test_demand_anomalies(trips):
+    got = service.demand_anomalies(trips["fact"]).collect()
+    assert len(got) == 3 * 31 * 24  # boroughs by clock hours of October
+    busy = {(r.pickup_borough, r.pickup_hour_ts, r.trips, r.expected_trips, r.status) for r in got if r.trips}
+    assert busy == {("North", TS(2024, 10, 6, 8), 2, 0, "high"), ("Unknown", TS(2024, 10, 7, 23), 1, 0, "high"),
+                    ("South", TS(2024, 10, 13, 18), 1, 0, "high")}
