@@ -6,9 +6,11 @@ placed by slot ``k/w`` (the windows of proportionate-fair scheduling).  Giving
 each slot to the released block with the earliest deadline meets all of them,
 so after any slot every source is less than one block away from its share.
 
-Weights are rounded to whole slots of a period.  The schedule repeats after
-one period, so only that one is worked out; the slot of any later block follows
-by arithmetic, however large the corpus is.
+The schedule is worked out in periods that do not wait for each other.  How many
+blocks each source has at the start of a period follows from its exact
+cumulative weight, up to one block.  Who is that block ahead is settled by a
+trial run of the period before, which begins with the earliest deadlines ahead;
+a state that such a run reaches can be both reached and continued in time.
 """
 
 from __future__ import annotations
@@ -18,6 +20,10 @@ from pyspark.sql import functions as F
 
 BLOCK_CHARS = 20_000
 PERIOD_SLOTS = 1_000
+#: Weights are whole numbers with this sum.
+WHOLE = 10**13
+#: Slots are scheduled until the sources that still have text hold less than this part of the weight.
+LEAST_FILLED = 1 / 8
 TEMPERING = 0.7
 BUCKETS = 512
 
@@ -32,12 +38,9 @@ def _key(source: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
 
 
-def _source_quotas(volumes: DataFrame, weights: dict[str, float] | None, tempering: float,
-                   period: int, block: int) -> DataFrame:
-    """One row per source: its number, its slots in a period, and how long all sources last.
-
-    Largest remainders share out the slots; every source gets at least one.
-    """
+def _source_weights(volumes: DataFrame, weights: dict[str, float] | None, tempering: float,
+                    period: int, block: int) -> DataFrame:
+    """One row per source: its number and weight, how long all sources last, and the number of periods and sources."""
     everyone = Window.partitionBy(F.lit(0))
     if weights is None:
         wanted = F.pow(F.col("_total").cast("double"), F.lit(tempering))
@@ -49,50 +52,88 @@ def _source_quotas(volumes: DataFrame, weights: dict[str, float] | None, temperi
         volumes.withColumn("_wanted", wanted)
         .withColumn("_sources", F.count(F.lit(1)).over(everyone))
         .withColumn("_sum", F.sum("_wanted").over(everyone))
-        .withColumn("_exact", (F.lit(period) - F.col("_sources"))
-                    * F.when(F.col("_sum") > 0, F.col("_wanted") / F.col("_sum"))
-                    .otherwise(1 / F.col("_sources")))
-        .withColumn("_base", F.floor("_exact") + 1)
-        .withColumn("_base", F.when(F.col("_sources") <= period, F.col("_base")).otherwise(
-            F.raise_error(F.lit(f"more than {period} sources; raise the period"))))
-        .withColumn("_spare", F.lit(period) - F.sum("_base").over(everyone))
-        .withColumn("_nth", F.row_number().over(
-            everyone.orderBy((F.floor("_exact") - F.col("_exact")), F.col("_source"))))
-        .withColumn("_quota", (F.col("_base") + (F.col("_nth") <= F.col("_spare")).cast("int")).cast("long"))
+        .withColumn("_weight", F.floor(WHOLE * F.when(F.col("_sum") > 0, F.col("_wanted") / F.col("_sum"))
+                                       .otherwise(1 / F.col("_sources"))))
+        .withColumn("_number", F.row_number().over(everyone.orderBy(F.desc("_weight"), "_source")) - 1)
+        # The largest source takes what rounding leaves.
+        .withColumn("_weight", F.col("_weight") + F.when(
+            F.col("_number") == 0, WHOLE - F.sum("_weight").over(everyone)).otherwise(0))
+        .withColumn("_blocks", F.expr(f"(_total - 1) div {block} + 1"))
+        .withColumn("_end", F.when(F.col("_weight") > 0, _ideal_slot(F.col("_blocks"))))
     )
-    last_release = F.floor(F.floor((F.col("_total") - 1) / block) * period / F.col("_quota"))
+    left = F.sum("_weight").over(everyone.orderBy(F.desc_nulls_last("_end")).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow))
     return (
-        shares.withColumn("_full_until", F.min(last_release).over(everyone))
-        .withColumn("_number", F.row_number().over(everyone.orderBy("_source")) - 1)
-        .select("_source", "_number", "_quota", "_full_until")
+        shares.withColumn("_left", left)
+        .withColumn("_full_until", F.min(F.when(F.col("_weight") > 0, _ideal_slot(F.col("_blocks") - 1))).over(everyone))
+        .withColumn("_last", F.max(F.when(F.col("_left") >= LEAST_FILLED * WHOLE, F.col("_end"))).over(everyone))
+        .withColumn("_periods", F.expr(f"_last div {period} + 1"))
+        .select("_source", "_number", "_weight", "_full_until", "_periods", "_sources")
     )
 
 
-def _one_period(quotas: DataFrame, period: int) -> DataFrame:
-    """The slot of every block of one period, by earliest deadline first."""
-    table = quotas.groupBy().agg(
-        F.array_sort(F.collect_list(F.struct("_number", "_quota", "_source"))).alias("_all"))
-    table = table.filter(F.size("_all") > 0).withColumn("_q", F.col("_all._quota"))
-    slots = F.expr(f"""
+def _ideal_slot(block: Column) -> Column:
+    """The slot before which a source's weight gives it no more than ``block`` blocks."""
+    return F.floor(block.cast("decimal(18,0)") * F.lit(WHOLE).cast("decimal(14,0)")
+                   / F.col("_weight").cast("decimal(14,0)")).cast("long")
+
+
+def _job(done: str, of: str, until: str) -> str:
+    """A source's next block in a period: its deadline and release, after ``done`` blocks of at most ``until``."""
+    return f"""named_struct(
+        'deadline', (({done} + 1) * {WHOLE} - {of}.rest + {of}.weight - 1) div {of}.weight, 's', {of}.s,
+        'release', ({done} * {WHOLE} - {of}.rest) div {of}.weight, 'done', {done}, 'until', {until},
+        'rest', {of}.rest, 'weight', {of}.weight, 'base', {of}.base)"""
+
+
+def _deal(jobs: str, period: int) -> Column:
+    """Give each slot of a period to the released block with the earliest deadline."""
+    return F.expr(f"""
         aggregate(
           sequence(0, {period - 1}),
-          named_struct('done', transform(_q, x -> 0L), 'slots', cast(array() as array<int>)),
+          named_struct('jobs', {jobs}, 'dealt', cast(array() as array<struct<s:int,block:bigint>>)),
           (state, slot) -> transform(
-            array(array_min(transform(
-              filter(sequence(0, size(_q) - 1), s -> state.done[s] * {period} div _q[s] <= slot),
-              s -> named_struct(
-                'deadline', ((state.done[s] + 1) * {period} + _q[s] - 1) div _q[s],
-                's', s))).s),
+            array(array_min(filter(state.jobs, j -> j.release <= slot and j.done < j.until))),
             pick -> named_struct(
-              'done', transform(state.done, (n, s) -> if(s = pick, n + 1, n)),
-              'slots', concat(state.slots, array(pick))))[0],
-          state -> state.slots)""")
-    placed = table.withColumn("_slots", slots).select("_all", F.posexplode("_slots").alias("_place", "_s"))
-    one = placed.select(F.element_at("_all", F.col("_s") + 1).alias("_one"), "_place")
-    nth = Window.partitionBy("_source").orderBy("_place")
+              'jobs', transform(state.jobs, j -> if(j.s = pick.s, {_job("(j.done + 1)", "j", "j.until")}, j)),
+              'dealt', concat(state.dealt, array(named_struct('s', pick.s, 'block', pick.base + pick.done)))))[0])""")
+
+
+def _schedule(sources: DataFrame, period: int) -> DataFrame:
+    """The slot of every block of the scheduled periods: (``_number``, ``_block``, ``_slot``)."""
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    table = sources.filter("_weight > 0").groupBy().agg(
+        F.array_sort(F.collect_list(F.struct("_number", "_weight"))).alias("_all"), F.max("_periods").alias("_periods"))
+    # What each source is due at the start of a period: whole blocks, and the rest of one.
+    due = f"cast(_period * {period} as decimal(19,0)) * cast(x._weight as decimal(14,0))"
+    whole = f"cast({WHOLE} as decimal(14,0))"
+    start = F.expr(f"""transform(_all, x -> named_struct(
+        's', x._number, 'weight', x._weight, 'base', {due} div {whole}, 'rest', cast({due} % {whole} as bigint)))""")
+    first = F.expr(f"""slice(
+        array_sort(transform(filter(_due, x -> x.rest > 0), x -> {_job("0L", "x", "0L")})),
+        1, cast(aggregate(_due, 0L, (n, x) -> n + x.rest) div {WHOLE} as int)).s""")
+    trial = f"transform(_due, x -> {_job('if(array_contains(_first, x.s), 1L, 0L)', 'x', f'{period + 2}L')})"
+    reached = (
+        table.filter("_periods > 0").select("_all", F.explode(F.expr("sequence(0L, _periods - 1)")).alias("_period"))
+        .repartition(tasks, "_period")
+        .withColumn("_due", start).withColumn("_first", first)
+        .withColumn("_after", F.transform(_deal(trial, period)["jobs"], lambda j: j["base"] + j["done"]))
+    )
+    none = F.lit(None).cast("array<bigint>")
+    ends = reached.select("_all", F.explode(F.array(
+        F.struct(F.col("_period"), none.alias("_from"), F.col("_after").alias("_to")),
+        F.struct((F.col("_period") + 1).alias("_period"), F.col("_after").alias("_from"), none.alias("_to")))).alias("_e"))
+    periods = (
+        ends.select("_all", "_e.*").repartition(tasks, "_period")
+        .groupBy("_period").agg(*[F.first(c, ignorenulls=True).alias(c) for c in ("_all", "_from", "_to")])
+        .filter("_to is not null").withColumn("_due", start)
+        .withColumn("_from", F.coalesce("_from", F.transform("_due", lambda x: F.lit(0).cast("long"))))
+    )
+    jobs = f"transform(_due, (x, i) -> {_job('(_from[i] - x.base)', 'x', '(_to[i] - x.base)')})"
     return (
-        one.select("_one._source", "_place")
-        .withColumn("_turn", (F.row_number().over(nth) - 1).cast("long"))
+        periods.select("_period", F.posexplode(_deal(jobs, period)["dealt"]).alias("_place", "_one"))
+        .select(F.col("_one.s").alias("_number"), F.col("_one.block").alias("_block"),
+                (F.col("_period") * period + F.col("_place")).alias("_slot"))
     )
 
 
@@ -106,14 +147,14 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, *,
     ``weights`` maps sources to target weights of text volume; without it a
     source weighs its volume to the power ``tempering``, which lifts small
     sources.  Documents of a source are shuffled by a hash of their id.
-    ``mix_complete`` is true as long as every source still has text; later
-    slots keep the ratio of the sources that are left.
+    ``mix_complete`` is true as long as every source with a weight still has
+    text; later slots keep the ratio of the sources that are left, and some stay
+    empty.  ``period`` is the number of slots that are scheduled together.
 
     No document is dropped or repeated.  A null source is a source of its own;
-    a source without a weight gets one slot per period; null and empty texts
-    count as one character; equal rows follow each other.  A document longer
-    than a block uses up the following blocks of its source too.  There may be
-    at most ``period`` sources; more raise an error when the query runs.
+    sources without a weight come when most others have run out; null and empty
+    texts count as one character; equal rows follow each other.  A document
+    longer than a block uses up the following blocks of its source too.
     Columns of ``docs`` that have the names of added ones are replaced.
     """
     added = ("mix_slot", "mix_offset", "mix_complete")
@@ -129,8 +170,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, *,
     starts = totals.select("_source", "_bucket",
                            F.coalesce(F.sum("_bucket_total").over(before), F.lit(0)).alias("_bucket_start"))
     volumes = totals.groupBy("_source").agg(F.sum("_bucket_total").alias("_total"))
-    quotas = _source_quotas(volumes, weights, tempering, period, block_chars)
-    schedule = _one_period(quotas, period)
+    sources = _source_weights(volumes, weights, tempering, period, block_chars)
+    schedule = _schedule(sources, period)
 
     within = (Window.partitionBy("_source", "_bucket").orderBy("_shuffle", doc_id)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -139,12 +180,13 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, *,
         .join(starts, ["_source", "_bucket"])
         .withColumn("_start", F.col("_bucket_start") + F.col("_upto") - F.col("_volume"))
         .withColumn("_block", F.expr(f"_start div {block_chars}"))
-        # Both tables have at most one row for each slot of a period.
-        .join(F.broadcast(quotas.select("_source", "_quota", "_full_until")), "_source")
-        .withColumn("_turn", F.col("_block") % F.col("_quota"))
-        .join(F.broadcast(schedule), ["_source", "_turn"])
+        .join(F.broadcast(sources), "_source")
+        .join(schedule, ["_number", "_block"], "left")
     )
-    slot = F.expr(f"(_block div _quota) * {period} + _place")
+    # Blocks after the scheduled periods go by the time at which their weight makes them due.
+    scheduled = F.col("_periods") * period
+    due = F.when(F.col("_weight") > 0, _ideal_slot(F.col("_block"))).otherwise(scheduled + F.col("_block") * F.col("_sources"))
+    slot = F.coalesce("_slot", scheduled + due * F.col("_sources") + F.col("_number"))
     return placed.select(
         *[F.col(f"`{c}`") for c in kept], slot.alias("mix_slot"),
         (F.col("_start") % block_chars).alias("mix_offset"),
