@@ -32,7 +32,7 @@ _FACTOR = 0x9E3779B97F4A7C15 | 1
 _CODES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 _CODES[[c for c in range(128) if not chr(c).isalnum()]] = 0
 _CODES[65:91] = _CODES[97:123]
-_INDEX = "ids binary, rows binary, first binary, words binary, terms binary, ends binary, places binary"
+_INDEX = "ids binary, known binary, rows binary, first binary, words binary, terms binary, ends binary, places binary"
 
 
 @cache
@@ -60,9 +60,10 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     return hashes, np.searchsorted(starts, first, "right") - 1
 
 
-def _segments(ids: pa.Array, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Ids, bytes and starts of runs of texts of about ``SEGMENT_BYTES``."""
-    ids = ids.to_numpy(zero_copy_only=False)
+def _segments(ids: pa.Array, texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    """Ids, which of them are not null, bytes and starts of runs of texts of about ``SEGMENT_BYTES``."""
+    known = ids.is_valid().to_numpy(zero_copy_only=False)
+    ids = ids.fill_null(0).to_numpy(zero_copy_only=False)
     lengths = np.asarray(pc.binary_length(texts).fill_null(0), np.int64)
     ends = np.cumsum(lengths)
     low = 0
@@ -70,7 +71,7 @@ def _segments(ids: pa.Array, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.n
         done = ends[low - 1] if low else 0
         high = max(low + 1, int(np.searchsorted(ends, done + SEGMENT_BYTES, "right")))
         data = b"".join(x for x in texts[low:high].cast(pa.binary()).to_pylist() if x)
-        yield ids[low:high], np.frombuffer(data, np.uint8), ends[low:high] - lengths[low:high] - done
+        yield ids[low:high], known[low:high], np.frombuffer(data, np.uint8), ends[low:high] - lengths[low:high] - done
         low = high
 
 
@@ -78,12 +79,12 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     """Index every word of every document, and store the index.
 
     Null and empty texts are listed without words.  Rows with equal ids are
-    documents of their own.  Rows without an id are left out.
+    documents of their own, and so are rows without an id.
     """
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for ids, data, starts in _segments(batch["id"], batch["text"]):
+            for ids, known, data, starts in _segments(batch["id"], batch["text"]):
                 hashes, owner = word_hashes(data, starts)
                 words = np.bincount(owner, minlength=len(ids))
                 first = np.cumsum(words + GAP) - words - GAP
@@ -91,13 +92,13 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
                 order = np.argsort(hashes, kind="stable")
                 ordered = hashes[order]
                 new = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
-                columns = (ids.astype(np.int64), row + np.arange(len(ids)), first, words, ordered[new],
+                columns = (ids.astype(np.int64), known, row + np.arange(len(ids)), first, words, ordered[new],
                            np.append(new[1:], len(ordered))[:len(new)].astype(np.int32), places[order].astype(np.int32))
                 row += len(ids)
                 yield pa.RecordBatch.from_pydict(
                     {name.split()[0]: pa.array([c.tobytes()], pa.binary()) for name, c in zip(_INDEX.split(", "), columns)})
 
-    rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).filter("id is not null")
+    rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     return stored(rows.mapInArrow(index, _INDEX))
 
 
@@ -181,7 +182,7 @@ def search_index(index: DataFrame, items: DataFrame, item_id: str = "item_id", t
     """Passages of items in indexed documents: (``doc_id``, ``row``, ``item``, ``start``, ``end``, ``words``).
 
     A passage is a run of words that windows of one item cover.  ``row`` tells
-    documents with equal ids apart.  Every document also has one row without a
+    documents with equal ids, or without one, apart.  Every document also has one row without a
     passage (``end`` is 0) that gives its number of ``words``.  Items are
     searched in blocks, so that any number of them fits in memory.  ``slack``
     allows words to stand that many places off.
@@ -197,11 +198,12 @@ def search_index(index: DataFrame, items: DataFrame, item_id: str = "item_id", t
         windows, lengths, owners = phrase_windows(texts, window_words)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            kinds = (np.int64, np.int64, np.int64, np.int64, np.uint64, np.int32, np.int32)
+            kinds = (np.int64, np.bool_, np.int64, np.int64, np.int64, np.uint64, np.int32, np.int32)
             for batch in batches:
                 for segment in range(batch.num_rows):
-                    ids, rows, first, words, terms, ends, places = (
+                    ids, known, rows, first, words, terms, ends, places = (
                         np.frombuffer(column[segment].as_py(), kind) for column, kind in zip(batch.columns, kinds))
+                    ids = np.ma.masked_array(ids, ~known)
                     if with_documents:
                         zero = np.zeros(len(ids), int)
                         yield table(ids, rows, np.full(len(ids), None), zero, zero, words)
@@ -225,7 +227,7 @@ def contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
     """Per document: ``n_words``, ``n_hit`` words inside benchmark passages, and the ``items`` they come from.
 
     ``items`` is sorted.  A null item id cannot be listed, but its passages
-    count.  Rows without a document id are left out.
+    count.  Each row of ``docs`` gives a row, also without an id.
     """
     found = search_index(build_index(docs, doc_id, text), items, window_words=window_words)
     passage = F.when(F.col("end") > 0, F.struct("start", "end"))

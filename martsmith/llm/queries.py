@@ -11,9 +11,12 @@ from martsmith.llm import (
     decontamination, fuzzy_hash, language_id, mixing, personal_data, quality, secret_scan, simhash, token_counts,
     url_reputation)
 from martsmith.llm.holdout import held_out
+from martsmith.session import stored
 
 SIMHASH_WORDS, SIMHASH_BITS = 4, 4
 TOKEN_LIMIT = 4096
+#: The number of a row in the stored table of a pipeline; ids may repeat or be missing.
+ROW = "corpus_row"
 TOKENIZER = "piece_bpe_32k.model"
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -115,25 +118,36 @@ def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Stages of a corpus pipeline: each takes (spark, docs, folder) and returns documents.
+# The first numbers the rows, and the last drops the numbers.
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents with stored row numbers, those of an earlier stage if there are any."""
+    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects, and number the others."""
     model = _quality_model(spark, data_dir)
-    return docs.filter(quality.quality_score(F.col("text"), model) >= quality.THRESHOLD)
+    return docs.filter(quality.quality_score(F.col("text"), model) >= quality.THRESHOLD).withColumn(
+        ROW, F.monotonically_increasing_id())
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group; rows without an id stay."""
-    groups = simhash.near_duplicates(docs, SIMHASH_WORDS, SIMHASH_BITS)
-    extra = groups.filter("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group, and only one row of it."""
+    rows = _numbered(docs)
+    groups = simhash.near_duplicates(rows, SIMHASH_WORDS, SIMHASH_BITS, doc_id=ROW).select(
+        F.col("doc_id").alias(ROW), "component_id").join(rows.select(ROW, "doc_id"), ROW)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW]
+    extra = groups.join(groups.groupBy("component_id").agg(first.alias(ROW)).select(ROW), ROW, "left_anti").select(ROW)
+    return rows.join(extra, ROW, "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = decontamination.contamination(docs, _table(spark, data_dir, "benchmark"))
-    return docs.join(found.filter("n_hit > 0").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    found = decontamination.contamination(rows, _table(spark, data_dir, "benchmark"), doc_id=ROW)
+    return rows.join(found.filter("n_hit > 0").select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -144,4 +158,4 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put documents in an order that keeps sources at their target weights."""
-    return mixing.mix_sources(docs).orderBy("mix_slot", "mix_offset")
+    return mixing.mix_sources(docs.drop(ROW)).orderBy("mix_slot", "mix_offset")

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 
@@ -42,7 +43,8 @@ def test_windows_are_found_wherever_they_occur(spark, monkeypatch, no_docs, null
     none = table.filter("false")
     assert {(r.n_hit, len(r["items"])) for r in contamination(docs, none).collect()} == {(0, 0)}
     assert contamination(no_docs, table).count() == 0
-    assert [(r.doc_id, r.n_words) for r in contamination(null_docs, table).collect()] == [(5, 3), (5, 3)]
+    got = Counter((r.doc_id, r.n_words) for r in contamination(null_docs, table).collect())
+    assert got == {(5, 3): 2, (None, 0): 2}
 
 
 def test_slack_allows_words_to_move(spark):
