@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Characters of context on each side of a match; other matches of its kind and what separates them do not count.
 CONTEXT_CHARS = 40
 # Characters that continue a token; a match starts at a token's first
 # character or where the match before it ended, which spares the search from
@@ -88,30 +89,45 @@ def _pieces(text: Column, kind: Kind) -> Column:
     return F.when(F.contains(text, F.lit(kind.hint)), found).otherwise(F.array(text)) if kind.hint else found
 
 
-def _triples(text: Column, pieces: Column, kind: Kind) -> Column:
-    """Each match with the text before and after it; the text after the last match has none."""
+def _words_between(pieces: Column) -> Column:
+    """The text around matches, empty where it only separates the entries of a list."""
+    return F.when(F.size(pieces) > 1, F.transform(pieces, lambda p: F.when(
+        (F.length(p) > CONTEXT_CHARS) | p.rlike(r"\p{L}"), p).otherwise("")))
+
+
+def _contexts(between: Column, kind: Kind) -> Column:
+    """The words before and after each match, across its neighbours."""
+    # A kind that needs its context looks for it over a whole list, however long.
+    reach = F.size(between) if kind.floor > kind.score else F.lit(CONTEXT_CHARS)
+    return F.transform(between, lambda _, i: F.concat(
+        F.right(F.array_join(F.slice(between, F.greatest(i + 2 - reach, F.lit(1)), F.least(i + 1, reach)), ""),
+                F.lit(CONTEXT_CHARS)), F.lit(" "),
+        F.left(F.array_join(F.slice(between, i + 2, reach), ""), F.lit(CONTEXT_CHARS))))
+
+
+def _triples(text: Column, pieces: Column, between: Column, kind: Kind) -> Column:
+    """Each match with the text before it and its context; the text after the last match has no match."""
     return F.arrays_zip(
         pieces.alias("before"), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("match"),
-        F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0))).alias("after"))
+        _contexts(between, kind).alias("near"))
 
 
 def _measured(kind: Kind) -> Callable[[Column], Column]:
     """The lengths of the text before a match and of the match, with its score."""
     return lambda t: F.struct(
         F.length(t["before"]).alias("gap"), F.length(t["match"]).alias("size"),
-        F.when(t["match"].isNotNull(), _judge(kind, t["before"], t["match"], t["after"])).alias("score"))
+        F.when(t["match"].isNotNull(), _judge(kind, t["match"], t["near"])).alias("score"))
 
 
 def _masked(kind: Kind) -> Callable[[Column], Column]:
     """The text before a match, and the match or, if it is confirmed, its kind."""
     return lambda t: F.concat(t["before"], F.when(t["match"].isNull(), "").when(
-        _judge(kind, t["before"], t["match"], t["after"]).isNull(), t["match"]).otherwise(f"<{kind.name}>"))
+        _judge(kind, t["match"], t["near"]).isNull(), t["match"]).otherwise(f"<{kind.name}>"))
 
 
-def _judge(kind: Kind, before: Column, match: Column, after: Column) -> Column:
-    """The score of a match with its surroundings, or null if it is not confirmed."""
-    near = F.lower(F.concat(F.right(before, F.lit(CONTEXT_CHARS)), F.lit(" "), F.left(after, F.lit(CONTEXT_CHARS))))
-    score = F.lit(kind.score) + F.when(near.rlike(rf"\b(?:{kind.words})"), 0.2).otherwise(0.0)
+def _judge(kind: Kind, match: Column, near: Column) -> Column:
+    """The score of a match in its context, or null if it is not confirmed."""
+    score = F.lit(kind.score) + F.when(F.lower(near).rlike(rf"\b(?:{kind.words})"), 0.2).otherwise(0.0)
     score = F.least(score, F.lit(1.0))
     return F.when(kind.confirm(match) & (score >= kind.floor), F.round(score, 2))
 
@@ -142,9 +158,11 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     frame = docs.withColumn("_text", F.coalesce(F.col(text), F.lit("")))
     for kind in KINDS:
         frame = frame.withColumn(f"_pieces_{kind.name}", _pieces(F.col("_text"), kind))
+    for kind in KINDS:
+        frame = frame.withColumn(f"_between_{kind.name}", _words_between(F.col(f"_pieces_{kind.name}")))
     for kind in KINDS:
         pieces = F.col(f"_pieces_{kind.name}")
-        judged = F.transform(_triples(F.col("_text"), pieces, kind), _measured(kind))
+        judged = F.transform(_triples(F.col("_text"), pieces, F.col(f"_between_{kind.name}"), kind), _measured(kind))
         frame = frame.withColumn(f"_judged_{kind.name}", F.when(F.size(pieces) > 1, judged))
     empty = F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>")
     for kind in KINDS:
@@ -161,7 +179,8 @@ def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     frame, names = docs, docs.columns
     for kind in KINDS:
         frame = frame.withColumn("_pieces", _pieces(F.col(f"`{text}`"), kind))
-        triples = _triples(F.col(f"`{text}`"), F.col("_pieces"), kind)
+        frame = frame.withColumn("_between", _words_between(F.col("_pieces")))
+        triples = _triples(F.col(f"`{text}`"), F.col("_pieces"), F.col("_between"), kind)
         masked = F.array_join(F.transform(triples, _masked(kind)), "")
         frame = frame.withColumn(text, F.when(F.size("_pieces") > 1, masked).otherwise(F.col(f"`{text}`")))
     return frame.select(*[F.col(f"`{c}`") for c in names])
