@@ -23,6 +23,29 @@ NOISE_SHARE = 0.03
 NOISE = "#$%*|!"
 #: Pages that a prior counts for if its level gives no estimate, and the most it may count for.
 PRIOR_PAGES, MOST_PRIOR_PAGES = 10.0, 1000.0
+#: Names directly under a country's suffix below which domains are registered.
+_SHARED_NAMES = {
+    "ae": "ac co gov mil net org sch", "ar": "com edu gob gov int mil net org tur", "at": "ac co gv or",
+    "au": "asn com edu gov id net org", "bd": "ac com edu gov mil net org", "bo": "com edu gob int mil net org",
+    "br": "adv art blog com eco edu eng gov ind inf jus leg med mil net org tv", "cn": "ac com edu gov mil net org",
+    "co": "com edu gov mil net nom org", "cr": "ac co ed fi go or sa", "cy": "ac biz com gov ltd net org",
+    "do": "com edu gob gov mil net org web", "ec": "com edu fin gob gov info med mil net org", "eg": "com edu eun gov mil net org sci",
+    "es": "com edu gob nom org", "fr": "asso com gouv nom prd tm", "gh": "com edu gov mil org", "gr": "com edu gov net org",
+    "gt": "com edu gob ind mil net org", "hk": "com edu gov idv net org", "hu": "co info org", "id": "ac biz co desa go mil my net or sch web",
+    "il": "ac co gov idf k12 muni net org", "in": "ac co edu firm gen gov ind mil net nic org res", "ir": "ac co gov id net org sch",
+    "jp": "ac ad co ed go gr lg ne or", "ke": "ac co go info me mobi ne or sc", "kr": "ac co go hs kg mil ms ne or pe re sc",
+    "kw": "com edu gov net org", "lb": "com edu gov net org", "lk": "ac com edu gov net org sch", "ma": "ac co gov net org press",
+    "mx": "com edu gob net org", "my": "com edu gov mil name net org", "ng": "com edu gov mil mobi name net org sch",
+    "np": "com edu gov mil net org", "nz": "ac co geek gen govt health iwi kiwi maori mil net org school", "pe": "com edu gob mil net nom org",
+    "ph": "com edu gov mil net ngo org", "pk": "com edu gov net org", "pl": "com edu gov info net org waw", "pt": "com edu gov net org",
+    "py": "com coop edu gov mil net org", "qa": "com edu gov mil net org sch", "ro": "com info nom org", "rs": "ac co edu gov in org",
+    "sa": "com edu gov med net org pub sch", "sg": "com edu gov net org per", "sv": "com edu gob org red",
+    "th": "ac co go in mi net or", "tr": "av bel biz com edu gen gov info k12 mil name net org pol tv web", "tw": "com edu gov idv mil net org",
+    "tz": "ac co go me mil ne or sc", "ua": "com edu gov in kiev kyiv lviv net org", "ug": "ac co com go ne or org sc",
+    "uk": "ac co gov ltd me net nhs org plc police sch", "uy": "com edu gub mil net org", "ve": "co com edu gob gov info mil net org web",
+    "vn": "ac com edu gov health info name net org", "za": "ac co edu gov law mil net nom org school web",
+    "zm": "ac co com edu gov net org", "zw": "ac co gov mil org"}
+SHARED_SUFFIXES = frozenset(f"{name}.{country}" for country, names in _SHARED_NAMES.items() for name in names.split())
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -71,11 +94,12 @@ def host_reputation(outcomes: DataFrame, deviations: float = DEVIATIONS) -> Data
 
     Returns ``host``, ``n``, ``bad``, ``share`` and its lower bound ``at_least``.
     """
-    labels = F.split("host", r"\.")
+    last, two, three = (F.substring_index("host", ".", -n) for n in (1, 2, 3))
+    shared = two.isin(*sorted(SHARED_SUFFIXES))
     counts = outcomes.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum("bad").alias("bad"))
     level = stored(counts.select(  # every level starts from these counts
-        "host", "n", "bad", F.element_at(labels, -1).alias("suffix"),
-        F.concat_ws(".", F.slice(F.reverse(labels), 1, 2)).alias("domain")))
+        "host", "n", "bad", F.when(shared, two).otherwise(last).alias("suffix"),
+        F.when(shared, three).otherwise(two).alias("domain")))
     everything = level.agg(((F.sum("bad") + 0.5) / (F.sum("n") + 1)).alias("share")).first().share or 0.5
     parents, up = None, []
     for key in ("suffix", "domain", "host"):

@@ -37,3 +37,11 @@ def test_small_hosts_lean_on_their_domain(spark):
     shares = {r.host: r for r in host_reputation(spark.createDataFrame(pages, "host string, bad int")).collect()}
     assert shares["new.bad.com"].share > 0.5 > shares["new.good.com"].share
     assert all(0 <= r.share <= 1 and r.at_least <= r.share for r in shares.values())
+
+
+def test_domains_are_registered_below_shared_suffixes(spark):
+    suffixes = ("com", "co.uk", "com.au")
+    pages = [(f"h{n}.{name}.{suffix}", bad) for suffix in suffixes for n in range(60) for name, bad in (("spam", 1), ("good", 0), ("fine", 0))]
+    shares = {r.host: r.share for r in host_reputation(spark.createDataFrame(pages, "host string, bad int")).collect()}
+    for suffix in suffixes:
+        assert shares[f"h1.spam.{suffix}"] > 0.8 and shares[f"h1.good.{suffix}"] < 0.2, suffix
