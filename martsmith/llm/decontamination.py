@@ -126,7 +126,8 @@ def find_phrases(terms: np.ndarray, ends: np.ndarray, places: np.ndarray, window
     """Where phrases occur in a segment: phrase numbers and places of their first words.
 
     With ``slack`` above 0, each word may stand that many places before or
-    after its own (a proximity match).
+    after its own (a proximity match); the first place may then lie up to
+    ``slack`` before the document.
     """
     if not len(terms) or not len(windows):
         return np.empty(0, int), np.empty(0, int)
@@ -147,7 +148,7 @@ def find_phrases(terms: np.ndarray, ends: np.ndarray, places: np.ndarray, window
     start = places[begins[word][phrase] + offset].astype(np.int64) - anchor[phrase, 0]
     for nth in range(1, windows.shape[1]):
         column = rarest[phrase, nth]
-        want = (at[phrase, column].astype(np.int64) << 32) + np.maximum(start + column, 0)
+        want = (at[phrase, column].astype(np.int64) << 32) + start + column
         found = np.minimum(np.searchsorted(keys, want - slack), len(keys) - 1)
         near = (np.abs(keys[found] - want) <= slack) | ~used[phrase, column]
         phrase, start = phrase[near], start[near]
@@ -185,8 +186,10 @@ def search_index(index: DataFrame, items: DataFrame, item_id: str = "item_id", t
     documents with equal ids, or without one, apart.  Every document also has one row without a
     passage (``end`` is 0) that gives its number of ``words``.  Items are
     searched in blocks, so that any number of them fits in memory.  ``slack``
-    allows words to stand that many places off.
+    (less than half of ``GAP``) allows words to stand that many places off.
     """
+    if not 0 <= 2 * slack < GAP:
+        raise ValueError(f"slack must be from 0 to {GAP // 2 - 1}")
     schema = "doc_id long, row long, item string, start long, end long, words long"
 
     def table(*columns: np.ndarray) -> pa.RecordBatch:
@@ -208,8 +211,9 @@ def search_index(index: DataFrame, items: DataFrame, item_id: str = "item_id", t
                         zero = np.zeros(len(ids), int)
                         yield table(ids, rows, np.full(len(ids), None), zero, zero, words)
                     phrase, start = find_phrases(terms, ends, places, windows, lengths, slack)
-                    doc = np.searchsorted(first, start, "right") - 1
-                    doc, item, start, end = _runs(doc, owners[phrase], start, start + lengths[phrase])
+                    doc = np.searchsorted(first, start + slack, "right") - 1
+                    end = np.minimum(start + lengths[phrase], (first + words)[doc])
+                    doc, item, start, end = _runs(doc, owners[phrase], np.maximum(start, first[doc]), end)
                     yield table(ids[doc], rows[doc], names[item], start - first[doc], end - first[doc],
                                 np.zeros(len(doc), int))
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -47,6 +48,20 @@ def test_windows_are_found_wherever_they_occur(spark, monkeypatch, no_docs, null
     assert got == {(5, 3): 2, (None, 0): 2}
 
 
+def test_a_text_that_begins_inside_a_window_is_clean(spark, monkeypatch):
+    passage = "very very important message about a small b c d"
+    begins = passage.removeprefix("very ")
+    items = [("i", passage), ("aa", "a a b"), ("aba", "a b a b b")]
+    table = spark.createDataFrame(items, "item_id string, text string")
+    pick = random.Random(3)
+    texts = [begins, "quite another text"] + [" ".join(pick.choices("abc", k=pick.randint(1, 9))) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    for segment in (1, 2_000_000):  # each document on its own, or all in one
+        monkeypatch.setattr(decontamination, "SEGMENT_BYTES", segment)
+        got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in contamination(docs, table).collect()}
+        assert got == {n: plain_overlap(t, items, 10) for n, t in enumerate(texts)}
+
+
 def test_slack_allows_words_to_move(spark):
     docs = spark.createDataFrame([(1, "one two three four five"), (2, "one two extra three four five"), (3, "five one")],
                                  "doc_id long, text string")
@@ -55,6 +70,9 @@ def test_slack_allows_words_to_move(spark):
     for slack, expected in ((0, [1]), (1, [1, 2])):
         found = search_index(index, items, slack=slack).filter("end > 0").select("doc_id").distinct()
         assert sorted(r.doc_id for r in found.collect()) == expected
+    begun = spark.createDataFrame([(8, "two three one four one one"), (9, "six five")], "doc_id long, text string")
+    found = search_index(build_index(begun.coalesce(1)), items.selectExpr("item_id", "'one two three four' text"), slack=3)
+    assert [(r.doc_id, r.start, r.end) for r in found.filter("end > 0").collect()] == [(8, 0, 3)]
 
 
 def test_words_end_with_their_text():
