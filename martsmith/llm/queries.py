@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.llm import (
-    decontamination, fuzzy_hash, language_id, mixing, personal_data, quality, secret_scan, simhash, token_counts,
-    url_reputation)
+    collocations, decontamination, fuzzy_hash, language_id, minhash, mixing, periodic_runs, personal_data, quality,
+    secret_scan, simhash, token_counts, url_reputation)
 from martsmith.llm.holdout import held_out
 from martsmith.session import stored
 
 SIMHASH_WORDS, SIMHASH_BITS = 4, 4
+SIMILAR_WORDS, SIMILAR_PERCENT = 5, 85
 TOKEN_LIMIT = 4096
 #: The number of a row in the stored table of a pipeline; ids may repeat or be missing.
 ROW = "corpus_row"
@@ -117,6 +118,30 @@ def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("secrets")).alias("spans"))
 
 
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share most of their word shingles, and the one of each to keep."""
+    found = minhash.similar_documents(_table(spark, data_dir, "documents"), SIMILAR_WORDS, SIMILAR_PERCENT)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_word_runs(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each document has, the one with most periods, and digests of all runs and of the text without them."""
+    found = periodic_runs.find_periodic_runs(docs)
+    most = F.array_max(F.transform("runs", lambda r: F.struct(
+        (r["length"] / r["period"]).alias("times"), (-r["start"]).alias("before"), (-r["period"]).alias("short"), r["length"].alias("length"))))
+    period = -F.col("most.short")
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("most.before")).alias("start"), "most.length",
+        period.alias("period"), F.floor(1000 * F.col("most.length") / period).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 firmest phrases of two and three words of each language."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
+
+
 # Stages of a corpus pipeline: each takes (spark, docs, folder) and returns documents.
 # The first numbers the rows, and the last drops the numbers.
 
