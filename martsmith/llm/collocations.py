@@ -7,8 +7,8 @@ counters are lowered until the excess is gone.  Summaries of parts of the corpus
 merged, and a phrase that occurs often enough always keeps a counter.  The
 survivors are marked in a bit filter of bounded size.
 
-The second pass counts the phrases that pass the filter by their text, so
-neither hash collisions nor false positives of the filter change a result.
+The second pass counts the phrases that pass the filter exactly, and leaves out
+those that turn out to be rare.
 """
 
 from __future__ import annotations
@@ -25,10 +25,10 @@ from martsmith.session import stored
 
 #: Occurrences that a hash partition should hold; its summary keeps a tenth as many counters at a least count of 10.
 PARTITION_MASS = 1 << 24
-#: Bits of the filter of survivors, over all partitions: 32 MB.
-FILTER_BITS = 1 << 28
-#: Text and counters that a task holds before it hands them on.
-CHUNK_BYTES, HELD_COUNTERS = 1 << 21, 1 << 22
+#: Bits of the filter of survivors, over all partitions: 16 MB.
+FILTER_BITS = 1 << 27
+#: Text that a task takes at once, and the phrases and counters that it holds before it hands them on.
+CHUNK_BYTES, HELD_PHRASES, HELD_COUNTERS = 1 << 20, 1 << 22, 1 << 18
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
 # A to Z become lower case, and marks and line breaks that end a piece become a byte that UTF-8 never uses.
@@ -60,7 +60,7 @@ def _words(texts: list[bytes]) -> list[bytes]:
 
 def phrase_hashes(lang: str, words: list[bytes], longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length, the hashes of the phrases that begin at each word, and which of them lie within a piece."""
-    seed = np.uint64(xxhash.xxh3_64_intdigest(lang.encode()))
+    seed = np.uint64(xxhash.xxh3_64_intdigest(lang.encode(), 1))
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     inside = hashes != np.uint64(xxhash.xxh3_64_intdigest(_BREAK))
     phrase, whole = np.full(len(words), seed), np.ones(len(words), bool)
@@ -79,14 +79,14 @@ def _part_and_key(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarra
 
 
 class Summary:
-    """Counters of frequent keys that can be merged (Misra-Gries).
+    """Counters of frequent keys that can be merged (Misra-Gries), for an expected ``mass`` of added counts.
 
-    What is subtracted from a counter stays below ``least`` in total, so a key
+    There are more counters than the mass divided by ``least``.  What is subtracted from a counter stays below ``least`` in total, so a key
     that was added ``least`` times is always among ``survivors``.
     """
 
-    def __init__(self, least: int):
-        self.least, self.mass, self.lowered = least, 0, 0
+    def __init__(self, least: int, mass: int):
+        self.least, self.expected, self.mass, self.lowered = least, mass, 0, 0
         self.keys, self.counts = np.empty(0, np.uint32), np.empty(0, np.int64)
         self._waiting: list[tuple[np.ndarray, np.ndarray]] = []
         self._held = 0
@@ -106,7 +106,7 @@ class Summary:
         keys, counts = keys[order], counts[order]
         new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
         self.keys, self.counts = keys[new], np.add.reduceat(counts, new) if len(new) else counts
-        capacity = self.mass // self.least + 1
+        capacity = max(self.expected, self.mass) // self.least + 1
         if len(self.keys) > capacity:
             excess = int(np.partition(self.counts, -capacity - 1)[-capacity - 1])
             cut = min(excess, self.least - 1 - self.lowered)
@@ -123,9 +123,8 @@ class Summary:
 def _summaries(docs: DataFrame, longest: int, parts: int) -> DataFrame:
     """Counted phrase hashes of parts of the corpus, by hash partition."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-
         def rows() -> pa.RecordBatch:
+            hashes, counts = np.unique(np.concatenate(held), return_counts=True)
             part, key = _part_and_key(hashes, parts)
             first = np.flatnonzero(np.diff(part, prepend=-1))
             slices = list(zip(first, np.append(first[1:], len(part))))
@@ -133,15 +132,14 @@ def _summaries(docs: DataFrame, longest: int, parts: int) -> DataFrame:
                 pa.array(part[first], pa.int64()), pa.array([key[a:b].tobytes() for a, b in slices], pa.binary()),
                 pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in slices], pa.binary())], ["part", "keys", "counts"])
 
+        held, size = [np.empty(0, np.uint64)], 0
         for lang, words in _chunks(batches):
-            found = [phrase[whole] for phrase, whole in phrase_hashes(lang, words, longest)]
-            new, times = np.unique(np.concatenate(found) if found else hashes[:0], return_counts=True)
-            both, where = np.unique(np.concatenate([hashes, new]), return_inverse=True)
-            counts = np.bincount(where, np.concatenate([counts, times]), len(both)).astype(np.int64)
-            hashes = both
-            if len(hashes) > HELD_COUNTERS:
+            for phrase, whole in phrase_hashes(lang, words, longest):
+                held.append(phrase[whole])
+                size += len(held[-1])
+            if size > HELD_PHRASES:
                 yield rows()
-                hashes, counts = hashes[:0], counts[:0]
+                held, size = held[:1], 0
         yield rows()
 
     return docs.mapInArrow(count, "part long, keys binary, counts binary")
@@ -162,7 +160,7 @@ def _filters(summaries: DataFrame, least: int, bits: int) -> DataFrame:
                 if row[0] != part:
                     if summary:
                         yield marked()
-                    part, summary = row[0], Summary(least)
+                    part, summary = row[0], Summary(least, PARTITION_MASS)
                 summary.add(np.frombuffer(row[1], np.uint32), np.frombuffer(row[2], np.uint32).astype(np.int64))
         if summary:
             yield marked()
@@ -186,25 +184,35 @@ def phrase_counts(docs: DataFrame, least: int, longest: int, text: str = "text",
     for row in _filters(_summaries(rows, longest, parts), least, bits).collect():  # FILTER_BITS in all
         passing[row.part] = np.frombuffer(row.bits, np.uint8)
     shared = rows.sparkSession.sparkContext.broadcast(passing)
-    schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found() -> pa.RecordBatch:
+            langs, phrases, times = zip(*held.values()) if held else ((), (), ())
+            return pa.RecordBatch.from_arrays(
+                [pa.array(langs, pa.string()), pa.array(phrases, pa.string()), pa.array(times, pa.int64())], ["lang", "phrase", "n"])
+
+        held: dict[int | str, list] = {}  # by hash, and all words by language
         for lang, words in _chunks(batches):
-            phrases, times = [""], [0]
             before = None
             for size, (hashes, whole) in enumerate(phrase_hashes(lang, words, longest), 1):
-                times[0] += int(whole.sum()) if size == 1 else 0
+                if size == 1:
+                    held.setdefault(lang, [lang, "", 0])[2] += int(whole.sum())
                 at = np.flatnonzero(whole if before is None else whole & before[:-1] & before[1:])
                 part, key = _part_and_key(hashes[at], parts)
                 key = key % np.uint32(bits)
                 at = at[shared.value[part, key >> 3] >> (7 - (key & 7)).astype(np.uint8) & 1 == 1]
                 before = np.zeros(len(hashes), bool)  # a frequent phrase has frequent parts
                 before[at] = True
-                _, first, n = np.unique(hashes[at], return_index=True, return_counts=True)
-                phrases += [b" ".join(words[a:a + size]).decode() for a in at[first].tolist()]
-                times += n.tolist()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(phrases)), pa.array(phrases, pa.string()), pa.array(times, pa.int64())], schema=schema)
+                distinct, first, times = np.unique(hashes[at], return_index=True, return_counts=True)
+                for name, start, n in zip(distinct.tolist(), at[first].tolist(), times.tolist()):
+                    if name in held:
+                        held[name][2] += n
+                    else:
+                        held[name] = [lang, b" ".join(words[start:start + size]).decode(), n]
+            if len(held) > HELD_COUNTERS:
+                yield found()
+                held = {}
+        yield found()
 
     counted = rows.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return counted.filter((F.col("n") >= least) | (F.col("phrase") == ""))

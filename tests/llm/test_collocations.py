@@ -40,7 +40,7 @@ def plain_collocations(rows, least, top):
 def corpus(seed, texts):
     """Made-up texts in which some words stick together."""
     pick = random.Random(seed)
-    words = ["la", "Le", "lo", "new york", "NEW york city", "é", "ß", "a.b", "x,", "end!\n", "\x1c", "l'eau"] + [f"w{n}" for n in range(30)]
+    words = ["la", "Le", "lo", "new york", "NEW york city", "é", "ß", "a.b", "x,", "end!\n", "\x1c", "l'eau", "en", "fr"] + [f"w{n}" for n in range(30)]
     return [(" ".join(pick.choices(words, weights=range(len(words), 0, -1), k=pick.randint(0, 60))), pick.choice(["en", "fr", None, "und"]))
             for _ in range(texts)] + [(None, "en"), ("", None), ("word " * 5000, "en"), ("only", "xx")]
 
@@ -52,7 +52,7 @@ def test_phrases_equal_a_plain_count(spark, monkeypatch):
     assert len(expected) > 50
     assert sorted(map(tuple, collocations(docs, top=40).collect())) == expected
     # Many partitions, small chunks and a filter that lets nearly everything pass change nothing.
-    for name, value in (("PARTITION_MASS", 3000), ("CHUNK_BYTES", 500), ("HELD_COUNTERS", 100), ("FILTER_BITS", 512)):
+    for name, value in (("PARTITION_MASS", 3000), ("CHUNK_BYTES", 500), ("HELD_PHRASES", 900), ("HELD_COUNTERS", 100), ("FILTER_BITS", 512)):
         monkeypatch.setattr(module, name, value)
     assert sorted(map(tuple, collocations(docs, top=40).collect())) == expected
 
@@ -69,7 +69,7 @@ def test_summaries_keep_frequent_keys():
     pick = np.random.default_rng(3)
     keys = np.concatenate([pick.integers(0, 1 << 32, 300_000), np.repeat(pick.integers(0, 1 << 32, 500), 10)]).astype(np.uint32)
     pick.shuffle(keys)
-    summary = Summary(10)
+    summary = Summary(10, len(keys))
     for part in np.array_split(keys, 40):
         summary.add(*np.unique(part, return_counts=True))
     values, counts = np.unique(keys, return_counts=True)
