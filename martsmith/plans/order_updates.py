@@ -1,9 +1,14 @@
 """Keep the stored order fact up to date from deliveries of new and changed shop records.
 
 Deliveries are stored side by side, one folder each, and never changed.  The
-latest delivery that holds a key replaces all older rows of that key.  Only
-purchase months with new or changed orders are computed again, so a delivery
-that is applied twice, or after a run that stopped midway, gives the same fact.
+latest delivery that holds a key replaces all older rows of that key.  Only the
+orders that a delivery can change are computed again: their ids are stored
+first, so that Spark knows how few they are and filters all other records by
+them before it shuffles anything.
+
+Purchase months with such orders are written anew.  Their rows as they were are
+stored before that, so a run that stops midway and is started again gives the
+same fact and reports the same changes.
 """
 
 from __future__ import annotations
@@ -17,8 +22,8 @@ from martsmith.functions import month_start
 from martsmith.operators import commerce
 from martsmith.operators.commerce import ORDER_FACT_COLUMNS
 from martsmith.plans.commerce_jobs import read_order_fact
-from martsmith.session import path_exists, stored
-from martsmith.sinks.tables import write_months, write_table
+from martsmith.session import path_exists
+from martsmith.sinks.tables import latest_version, mark_complete, new_version, write_months, write_table
 from martsmith.sources.shop import ShopTables
 
 RECORD_KEYS = {
@@ -30,18 +35,48 @@ RECORD_KEYS = {
 }
 
 
-def current_records(spark: SparkSession, records_dir: str, name: str) -> DataFrame:
-    """The rows of a table after all stored deliveries; copies within one delivery are kept."""
+def current_records(spark: SparkSession, records_dir: str, name: str, ids: DataFrame | None = None) -> DataFrame:
+    """The rows of a table after all stored deliveries; copies within one delivery are kept.
+
+    ``ids`` has one column of a key and leaves out all rows with other values of it.
+    """
     newest = F.max("delivery").over(Window.partitionBy(*RECORD_KEYS[name]))
     rows = spark.read.parquet(f"{records_dir}/{name}")
+    if ids is not None:
+        rows = rows.join(ids, ids.columns[0], "left_semi")
     return rows.withColumn("_newest", newest).filter("delivery = _newest").drop("delivery", "_newest")
 
 
-def _orders_of(delivered: dict[str, DataFrame], orders: DataFrame) -> DataFrame:
+def _stored_ids(ids: DataFrame, folder: str) -> DataFrame:
+    """Distinct ids, read back from a table: its size tells Spark whether to send them to all tasks."""
+    write_table(ids.distinct(), folder)
+    return ids.sparkSession.read.parquet(folder)
+
+
+def _orders_of(spark: SparkSession, records_dir: str, delivered: dict[str, DataFrame], run: str) -> DataFrame:
     """Ids of all orders that a delivery may change."""
+    moved = _stored_ids(delivered["shop_customers"].select("customer_id"), f"{run}/customers")
     ids = [rows.select("order_id") for name, rows in delivered.items() if name != "shop_customers"]
-    ids.append(orders.join(delivered["shop_customers"], "customer_id", "left_semi").select("order_id"))
-    return reduce(DataFrame.union, ids).distinct()
+    ids.append(spark.read.parquet(f"{records_dir}/shop_orders").join(moved, "customer_id", "left_semi").select("order_id"))
+    return _stored_ids(reduce(DataFrame.union, ids), f"{run}/orders")
+
+
+def _before(spark: SparkSession, fact_dir: str, fact: DataFrame, months: list, root: str) -> str:
+    """A folder with the fact's rows of some months as they were before a delivery was first applied.
+
+    If the run before this one stopped, its folder is used: the fact may hold some of its changes.
+    """
+    try:
+        last = latest_version(spark, root)
+        if not path_exists(spark, f"{last}/applied"):
+            return last
+    except FileNotFoundError:
+        pass
+    folder = new_version(root)
+    rows = read_order_fact(spark, fact_dir, months=months) if path_exists(spark, fact_dir) else fact.filter("false")
+    write_table(rows, f"{folder}/rows")
+    mark_complete(spark, folder)
+    return folder
 
 
 def apply_delivery(spark: SparkSession, records: ShopTables, root: str, delivery: int) -> DataFrame:
@@ -50,7 +85,8 @@ def apply_delivery(spark: SparkSession, records: ShopTables, root: str, delivery
     ``delivery`` numbers deliveries in the order in which they count; the
     first one builds the fact.  An order's purchase time must not change.
     Returns the whole fact with ``change``: ``new``, ``changed`` or ``same``
-    as compared with the fact before this call.
+    as compared with the fact before this delivery, or before this call if the
+    delivery had been applied in full.
     """
     fact_dir, records_dir = f"{root}/fact_order", f"{root}/records"
     tables, delivered = records.by_name(RECORD_KEYS), {}
@@ -58,23 +94,24 @@ def apply_delivery(spark: SparkSession, records: ShopTables, root: str, delivery
         folder = f"{records_dir}/{name}/delivery={delivery}"
         write_table(rows, folder)
         delivered[name] = spark.read.schema(rows.schema).parquet(folder)
-    orders, customers, items, payments, reviews = (current_records(spark, records_dir, n) for n in RECORD_KEYS)
-
-    month = month_start("order_purchase_timestamp")
-    touched = orders.join(_orders_of(delivered, orders), "order_id", "left_semi").select(month).distinct()
-    months = [row[0] for row in touched.collect()]  # one row for each month
-    before = None
-    if path_exists(spark, fact_dir):
-        before = stored(read_order_fact(spark, fact_dir, months=months))
-    fact = commerce.order_fact(orders.filter(month.isin(months)), customers, items, payments, reviews)
+
+    run = new_version(f"{root}/ids")
+    ids = _orders_of(spark, records_dir, delivered, run)
+    orders, items, payments, reviews = (
+        current_records(spark, records_dir, n, ids) for n in ("shop_orders", "order_items", "order_payments", "order_reviews"))
+    customers = current_records(spark, records_dir, "shop_customers", _stored_ids(orders.select("customer_id"), f"{run}/buyers"))
+    changed = commerce.order_fact(orders, customers, items, payments, reviews)
+    months = [row[0] for row in orders.select(month_start("order_purchase_timestamp")).distinct().collect()]  # a row a month
+
+    folder = _before(spark, fact_dir, changed, months, f"{root}/before/{delivery}")
+    before = spark.read.parquet(f"{folder}/rows")
+    fact = before.join(ids, "order_id", "left_anti").select(*ORDER_FACT_COLUMNS).union(changed)
     laid = (fact.withColumn("purchase_month", month_start("purchase_ts"))
             .hint("rebalance", "purchase_month", "customer_state")
             .sortWithinPartitions("purchase_month", "customer_state", "customer_unique_id"))
     write_months(laid, fact_dir, "purchase_month")
+    mark_complete(spark, f"{folder}/applied")
 
-    after = read_order_fact(spark, fact_dir)
-    if before is None:
-        return after.withColumn("change", F.lit("new"))
     old = before.select("order_id", F.struct(*ORDER_FACT_COLUMNS).alias("_old"))
     change = (F.when(F.col("_old").isNull(), "new")
               .when(F.struct(*ORDER_FACT_COLUMNS).eqNullSafe(F.col("_old")), "same").otherwise("changed"))

@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 from datetime import datetime as T
 
+import pytest
+
 from martsmith.operators.quality import column_profile
+from martsmith.plans import order_updates
 from martsmith.plans.commerce_jobs import read_order_fact
-from martsmith.plans.order_updates import apply_delivery
+from martsmith.plans.order_updates import apply_delivery, current_records
 from martsmith.sources.shop import ShopTables
 
 SCHEMAS = {
@@ -56,6 +59,39 @@ def test_deliveries_update_only_months_with_changes(spark, scratch):
     assert set(changes.values()) == {"same"}
 
 
+@pytest.mark.parametrize("step", ["write_months", "write_table"])
+def test_a_stopped_update_reports_its_changes_when_run_again(spark, scratch, monkeypatch, step):
+    # Made-up records: o1 ships, o3 is new, and o2 stays as it is in the month of o1.
+    first = delivery(spark, orders=[order(1, 1, "created"), order(2, 1, "created")],
+                     customers=[(f"c{i}", f"u{i}", "x", "SP") for i in range(1, 4)], payments=[("o2", 1, 9.0)])
+    second = delivery(spark, orders=[order(1, 1, "shipped"), order(3, 2, "created")])
+    write = getattr(order_updates, step)
+
+    def stop_after(table, path, *more):
+        write(table, path, *more)
+        if "fact_order" in path or path.endswith("/rows"):
+            raise RuntimeError("stopped")
+
+    for records, number, expected in ((first, 1, {"o1": "new", "o2": "new"}),
+                                      (second, 2, {"o1": "changed", "o2": "same", "o3": "new"})):
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+            patch.setattr(order_updates, step, stop_after)
+            apply_delivery(spark, records, scratch, number)
+        result = apply_delivery(spark, records, scratch, number).collect()
+        assert {r.order_id: r.change for r in result} == expected and len(result) == len(expected)
+    assert {r.order_id: r.payment_value for r in result} == {"o1": 0.0, "o2": 9.0, "o3": 0.0}
+
+
+def test_a_small_delivery_leaves_other_records_out_before_a_shuffle(spark, scratch):
+    records = delivery(spark, orders=[order(n, 1, "created") for n in range(50)], customers=[("c1", "u1", "x", "SP")])
+    apply_delivery(spark, records, scratch, 1)
+    spark.createDataFrame([("o7",)], "order_id string").write.parquet(f"{scratch}/few")
+    rows = current_records(spark, f"{scratch}/records", "shop_orders", spark.read.parquet(f"{scratch}/few"))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin") < plan.index("FileScan")
+    assert [r.order_id for r in rows.collect()] == ["o7"]
+
+
 def test_moved_customer_changes_their_orders(spark, scratch):
     first = delivery(spark, orders=[order(1, 1, "delivered"), order(2, 2, "delivered")],
                      customers=[("c1", "u1", "x", "SP"), ("c2", "u2", "x", "SP")])
