@@ -99,6 +99,8 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "fulfillment_stages": ("order_fact",),
     "fleet_balance": ("trip_fact",),
     "demand_anomalies": ("trip_fact",),
+    "commerce_dashboard_cube": ("order_fact", "order_category_bridge"),
+    "customer_order_lookup": ("order_fact",),
 }
 
 

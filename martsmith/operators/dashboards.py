@@ -38,6 +38,33 @@ def executive_kpis(fact: DataFrame) -> DataFrame:
         percent_of(F.col("repeated"), F.col("customers")).alias("repeat_rate_pct"))
 
 
+def commerce_cube(fact: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Headline figures of delivered orders for every choice of purchase month, state and category.
+
+    NULL stands for a filter left open.  An order counts in each of its
+    categories, and once where the category is open.  Orders are first reduced
+    to one row for each customer, month, state and category, which then adds to
+    the cells with month or state open.
+    """
+    orders = fact.filter(F.col("order_status") == commerce.DELIVERED).select(
+        "order_id", "customer_unique_id", "customer_state", month_start("purchase_ts").alias("month"),
+        cents("payment_value").alias("revenue"))
+    in_category = orders.join(bridge.select("order_id", "category"), "order_id")
+    cell = ["month", "customer_state", "category"]
+    sums = (F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+    per_customer = (
+        orders.withColumn("category", F.lit(None).cast("string")).unionByName(in_category)
+        .withColumn("orders", F.lit(1).cast("bigint")).groupBy(*cell, "customer_unique_id").agg(*sums)
+        .withColumn("month", F.explode(F.array_distinct(F.array("month", F.lit(None)))))
+        .withColumn("customer_state", F.explode(F.array_distinct(F.array("customer_state", F.lit(None)))))
+        .groupBy(*cell, "customer_unique_id").agg(*sums))
+    cells = per_customer.groupBy(*cell).agg(
+        *sums, F.count(F.lit(1)).alias("customers"), F.count_if(F.col("orders") >= 2).alias("repeated"))
+    return cells.select(
+        *cell, "orders", from_cents("revenue").alias("gross_revenue"), mean_cents(F.col("revenue"), F.col("orders")).alias("aov"),
+        "customers", percent_of(F.col("repeated"), F.col("customers")).alias("repeat_rate_pct"))
+
+
 def category_leaders(categories: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` categories by revenue with their share of all category revenue."""
     total = F.sum(cents("revenue")).over(Window.partitionBy())  # one row per category

@@ -20,8 +20,8 @@ from martsmith.functions import month_start
 from martsmith.operators import commerce, quality
 from martsmith.operators.commerce import ORDER_FACT_COLUMNS
 from martsmith.session import new_run_dir, path_exists
-from martsmith.sinks.tables import (latest_version, mark_complete, new_version, read_table, write_clustered,
-                                    write_table, write_tables)
+from martsmith.sinks.tables import (latest_version, mark_complete, new_version, read_key, read_table, write_clustered,
+                                    write_keyed, write_table, write_tables)
 from martsmith.sources.csv import read_csv_table
 from martsmith.sources.shop import SHOP_TABLES, ShopTables, normalize_names
 from martsmith.sources.shop import read_table as read_raw
@@ -88,9 +88,11 @@ def load_raw(spark: SparkSession, source_dir: str, target_dir: str,
 
 def write_order_fact(fact: DataFrame, path: str) -> int:
     """Store the order fact grouped by purchase month, sorted by state and
-    customer within each file, for the dashboard's lookups."""
+    customer within each file, for the dashboard's lookups; a Bloom filter
+    tells which row groups can hold a customer."""
     laid = fact.withColumn("purchase_month", month_start("purchase_ts"))
-    return write_clustered(laid, path, "purchase_month", ["customer_state", "customer_unique_id"])
+    return write_clustered(laid, path, "purchase_month", ["customer_state", "customer_unique_id"],
+                           lookup_col="customer_unique_id")
 
 
 def read_order_fact(spark: SparkSession, path: str, start: str | None = None, end: str | None = None,
@@ -305,6 +307,27 @@ def order_fact_layout_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_order_fact(spark, path)
 
 
+def write_customer_orders(fact: DataFrame, path: str) -> int:
+    """Store the order fact laid out to look up one customer's orders."""
+    return write_keyed(fact, path, "customer_unique_id")
+
+
+def customer_orders(spark: SparkSession, path: str, customer: str) -> DataFrame:
+    """All orders of exactly this ``customer_unique_id``, from a table written by ``write_customer_orders``."""
+    return read_key(spark, path, "customer_unique_id", customer).select(*commerce.ORDER_FACT_COLUMNS)
+
+
+def customer_order_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the order fact by customer, and look up the one with most orders (of these, the first by name)."""
+    shop, root = ShopTables.from_dir(spark, data_dir), new_run_dir(spark, "customer-orders")
+    write_order_fact(commerce.order_fact(shop.orders, shop.customers, shop.items, shop.payments, shop.reviews),
+                     f"{root}/fact_order")
+    fact = read_order_fact(spark, f"{root}/fact_order")
+    write_customer_orders(fact, f"{root}/by_customer")
+    most = fact.groupBy("customer_unique_id").count().orderBy(F.desc("count"), "customer_unique_id").first()
+    return customer_orders(spark, f"{root}/by_customer", most[0]) if most else fact
+
+
 def commerce_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full commerce run into a fresh warehouse folder; its validation rows."""
     report, _ = refresh(spark, data_dir, new_run_dir(spark, "commerce-warehouse"))

@@ -177,3 +177,8 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fulfillment_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.fulfillment_stages(order_fact(spark, data_dir))
+
+
+def commerce_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return dashboards.commerce_cube(fact_from(shop), bridge_from(shop))

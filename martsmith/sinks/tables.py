@@ -25,7 +25,7 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -59,28 +59,57 @@ def latest_version(spark: SparkSession, root: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
-                partition_by: Sequence[str] | None = None) -> int:
+                partition_by: Sequence[str] | None = None, lookup_col: str | None = None) -> int:
     """Write ``df`` as a Parquet table and return the number of rows written.
 
-    The count is observed while writing (no second pass over the data).
+    The count is observed while writing (no second pass over the data).  Each
+    row group gets a Bloom filter of ``lookup_col``, so that a search for one
+    value skips the row groups that do not hold it.
     """
     seen = Observation()
     counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
     writer = counted.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if lookup_col:
+        writer = writer.options(**{f"parquet.bloom.filter.enabled#{lookup_col}": "true",
+                                   "parquet.bloom.filter.adaptive.enabled": "true"})
     writer.parquet(path)
     return int(seen.get["rows"])
 
 
-def write_clustered(df: DataFrame, path: str, group_col: str, sort_cols: Sequence[str]) -> int:
+def write_clustered(df: DataFrame, path: str, group_col: str, sort_cols: Sequence[str],
+                    lookup_col: str | None = None) -> int:
     """Replace the table at ``path``, one folder per ``group_col`` value and
-    rows sorted by ``sort_cols`` within each file.  Returns rows written."""
+    rows sorted by ``sort_cols`` within each file.  Returns rows written.
+    ``lookup_col`` is as in ``write_table``."""
     keys = [group_col, *sort_cols]
     # Adaptive execution splits large groups and joins small ones, so that
     # partitions have about spark.sql.adaptive.advisoryPartitionSizeInBytes.
     laid = df.hint("rebalance", *keys[:2]).sortWithinPartitions(*keys)
-    return write_table(laid, path, partition_by=[group_col])
+    return write_table(laid, path, partition_by=[group_col], lookup_col=lookup_col)
+
+
+def write_keyed(df: DataFrame, path: str, key_col: str, rows_per_folder: int = 5_000_000) -> int:
+    """Replace the table at ``path``, laid out to find all rows of one key with ``read_key``.
+
+    Keys are dealt into folders by their hash.  A key with very many rows takes several files of
+    its folder.  ``df`` should be a stored table, as its rows are counted first.
+    """
+    folders = 1 + df.count() // rows_per_folder
+    laid = df.withColumn("key_folders", F.lit(folders)).withColumn("key_folder", _folder_of(F.col(key_col)))
+    laid = laid.hint("rebalance", "key_folder", key_col).sortWithinPartitions("key_folder", key_col)
+    return write_table(laid, path, partition_by=["key_folders", "key_folder"], lookup_col=key_col)
+
+
+def _folder_of(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.col("key_folders")).cast("int")
+
+
+def read_key(spark: SparkSession, path: str, key_col: str, key: str) -> DataFrame:
+    """All rows of one key of a table written by ``write_keyed``; only its folder is read."""
+    rows = spark.read.parquet(path).filter((F.col("key_folder") == _folder_of(F.lit(key))) & (F.col(key_col) == key))
+    return rows.drop("key_folders", "key_folder")
 
 
 def write_months(df: DataFrame, path: str, month_col: str, *more_cols: str, keep_others: bool = True) -> set[str]:
