@@ -171,26 +171,20 @@ def kpi_snapshot(fact: DataFrame) -> DataFrame:
     one small row per date and task is shuffled), then over the dates, which
     also gives the number of distinct dates without a distinct aggregate.
     """
-    tip_ratio = ratio_fixed(cents("tip_amount"), cents("fare_amount"))
-    per_day = fact.groupBy("trip_date").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(cents("total_amount")).alias("total_sum"),
-        F.count(cents("total_amount")).alias("total_n"),
-        F.sum(cents("trip_distance")).alias("dist_sum"),
-        F.count(cents("trip_distance")).alias("dist_n"),
-        *_duration_sums(),
-        F.count_if(F.col("payment_type_label") == "Credit card").alias("card"),
-        F.sum(tip_ratio).alias("tip_ratio_sum"),
-        F.count(tip_ratio).alias("tip_ratio_n"))
+    return kpi_from_days(fact.groupBy("trip_date").agg(*_demand_measures(), *_ride_measures()))
+
+
+def kpi_from_days(per_day: DataFrame) -> DataFrame:
+    """``kpi_snapshot`` from one row of sums per trip date."""
     totals = per_day.agg(
-        *[F.sum(c).alias(c) for c in ("n", "total_sum", "total_n", "dist_sum", "dist_n",
+        *[F.sum(c).alias(c) for c in ("trips", "revenue", "revenue_n", "dist_sum", "dist_n",
                                       "s_sum", "us_sum", "us_n", "card", "tip_ratio_sum",
                                       "tip_ratio_n")],
         F.count("trip_date").alias("days"))
-    n = F.coalesce(F.col("n"), F.lit(0))
+    n = F.coalesce(F.col("trips"), F.lit(0))
     return totals.select(
         n.cast("bigint").alias("total_trips"),
-        mean_cents(F.col("total_sum"), F.col("total_n")).alias("avg_total_fare"),
+        mean_cents(F.col("revenue"), F.col("revenue_n")).alias("avg_total_fare"),
         mean_cents(F.col("dist_sum"), F.col("dist_n")).alias("avg_trip_distance"),
         _mean_minutes().alias("avg_trip_duration_min"),
         percent_of(F.col("card"), n).alias("credit_card_share_pct"),
@@ -209,6 +203,17 @@ def _demand_measures() -> list[Column]:
     ]
 
 
+def _ride_measures() -> list[Column]:
+    tip_ratio = ratio_fixed(cents("tip_amount"), cents("fare_amount"))
+    return [
+        F.sum(cents("trip_distance")).alias("dist_sum"),
+        F.count(cents("trip_distance")).alias("dist_n"),
+        F.count_if(F.col("payment_type_label") == "Credit card").alias("card"),
+        F.sum(tip_ratio).alias("tip_ratio_sum"),
+        F.count(tip_ratio).alias("tip_ratio_n"),
+    ]
+
+
 def hourly_sums(fact: DataFrame) -> DataFrame:
     """Sums per clock hour; those of several sets of trips can be added up."""
     return fact.groupBy("pickup_hour_ts").agg(*_demand_measures())
@@ -238,8 +243,12 @@ def _or_unknown(name: str) -> Column:
 
 def daily_borough_demand(fact: DataFrame) -> DataFrame:
     """Trips, revenue and mean fare per pickup date and pickup borough."""
-    return (fact.groupBy("trip_date", _or_unknown("pickup_borough"))
-            .agg(*_demand_measures()[:3])
+    return boroughs_from_sums(fact.groupBy("trip_date", _or_unknown("pickup_borough")).agg(*_demand_measures()[:3]))
+
+
+def boroughs_from_sums(per_borough: DataFrame) -> DataFrame:
+    """``daily_borough_demand`` from sums per pickup date and borough."""
+    return (per_borough
             .select("trip_date", "pickup_borough",
                     F.col("trips").cast("bigint"),
                     from_cents("revenue").alias("gross_revenue"),
@@ -249,8 +258,13 @@ def daily_borough_demand(fact: DataFrame) -> DataFrame:
 
 def zone_demand(fact: DataFrame, min_trips: int = 100) -> DataFrame:
     """Trips, revenue and mean duration per pickup zone name and borough."""
-    return (fact.groupBy(_or_unknown("pickup_zone"), _or_unknown("pickup_borough"))
-            .agg(*_demand_measures())
+    return zones_from_sums(
+        fact.groupBy(_or_unknown("pickup_zone"), _or_unknown("pickup_borough")).agg(*_demand_measures()), min_trips)
+
+
+def zones_from_sums(per_zone: DataFrame, min_trips: int = 100) -> DataFrame:
+    """``zone_demand`` from sums per pickup zone name and borough."""
+    return (per_zone
             .filter(F.col("trips") >= min_trips)
             .select("pickup_zone", "pickup_borough",
                     F.col("trips").cast("bigint"),
@@ -282,23 +296,59 @@ def trip_totals(fact: DataFrame) -> DataFrame:
     ``payment`` or ``route``; columns outside it are NULL.  The result is
     bounded by hours and pairs of zones, not by trips.
     """
-    keys = ["pickup_hour_ts", "payment_type_label", *ROUTE_KEYS]
-    groupings = {"hour": ["pickup_hour_ts"], "borough": ["pickup_borough"],
-                 "payment": ["payment_type_label"], "route": [*ROUTE_KEYS]}
-    rows = fact.select("pickup_hour_ts", "payment_type_label", *[_or_unknown(k) for k in ROUTE_KEYS],
-                       "total_amount")
+    return _totals_of(fact, {"hour": ["pickup_hour_ts"], "borough": ["pickup_borough"],
+                             "payment": ["payment_type_label"], "route": [*ROUTE_KEYS]}, _demand_measures()[:3])
+
+
+def _totals_of(fact: DataFrame, groupings: dict[str, list[str]], measures: list[Column]) -> DataFrame:
+    """Measures for several groupings in one pass; ``total_of`` names the grouping of a row."""
+    keys = list(dict.fromkeys(column for columns in groupings.values() for column in columns))
+    rows = fact.withColumns({k: F.coalesce(F.col(k), F.lit(UNKNOWN)) for k in ROUTE_KEYS})
     total_of = F.lit(None).cast("string")
     for name, columns in groupings.items():
         left_out = sum(1 << i for i, key in enumerate(reversed(keys)) if key not in columns)
         total_of = F.when(F.grouping_id() == left_out, name).otherwise(total_of)
     return (rows.groupingSets([[F.col(c) for c in columns] for columns in groupings.values()], *keys)
-            .agg(total_of.alias("total_of"), *_demand_measures()[:3]))
+            .agg(total_of.alias("total_of"), *measures))
+
+
+#: What the marts are added up from: one set of sums for each of these groupings.
+MART_SUMS = {"day": ["trip_date"], "hour": ["pickup_hour_ts"], "borough": ["trip_date", "pickup_borough"],
+             "payment": ["payment_type_label"], "route": [*ROUTE_KEYS]}
+
+
+def file_sums(fact: DataFrame) -> DataFrame:
+    """Sums of all marts for each source file, in one pass over the trips."""
+    return _totals_of(fact, {name: ["source_file", *keys] for name, keys in MART_SUMS.items()},
+                      [*_demand_measures(), *_ride_measures()])
+
+
+def marts_from_sums(sums: DataFrame) -> dict[str, DataFrame]:
+    """The seven marts from the rows of ``file_sums`` of any number of files, each file once."""
+    measures = [c for c in sums.columns if c not in {"source_file", "total_of"}.union(*MART_SUMS.values())]
+
+    def total(name: str, keys: list[str] | None = None) -> DataFrame:
+        return sums.filter(F.col("total_of") == name).groupBy(*(keys or MART_SUMS[name])).agg(*[F.sum(c).alias(c) for c in measures])
+
+    return {
+        "mobility_kpi_snapshot": kpi_from_days(total("day")),
+        "hourly_demand": hourly_from_sums(total("hour")),
+        "daily_borough_demand": boroughs_from_sums(total("borough")),
+        "zone_demand": zones_from_sums(total("route", ["pickup_zone", "pickup_borough"])),
+        "trip_payment_mix": payment_shares(total("payment")),
+        "top_routes": routes_from_sums(total("route")),
+        "weekday_forecast_7d": forecast_from_daily(total("day").select("trip_date", "trips")),
+    }
 
 
 def top_routes(fact: DataFrame, min_trips: int = MIN_ROUTE_TRIPS) -> DataFrame:
     """Directed zone-to-zone routes by name with at least ``min_trips`` trips."""
-    return (fact.groupBy(*[_or_unknown(k) for k in ROUTE_KEYS])
-            .agg(*_demand_measures())
+    return routes_from_sums(fact.groupBy(*[_or_unknown(k) for k in ROUTE_KEYS]).agg(*_demand_measures()), min_trips)
+
+
+def routes_from_sums(per_route: DataFrame, min_trips: int = MIN_ROUTE_TRIPS) -> DataFrame:
+    """``top_routes`` from sums per route."""
+    return (per_route
             .filter(F.col("trips") >= min_trips)
             .select("pickup_zone", "dropoff_zone", "pickup_borough", "dropoff_borough",
                     F.col("trips").cast("bigint"),

@@ -50,12 +50,18 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker).close()
 
 
+def complete_versions(spark: SparkSession, root: str) -> list[str]:
+    """All complete versions under ``root``, the newest last."""
+    found = _glob(spark, f"{root.rstrip('/')}/*/{COMPLETE}")
+    return [f"{root.rstrip('/')}/{name}" for name in sorted(marker.split("/")[-2] for marker in found)]
+
+
 def latest_version(spark: SparkSession, root: str) -> str:
     """The newest complete version under ``root``."""
-    found = _glob(spark, f"{root.rstrip('/')}/*/{COMPLETE}")
+    found = complete_versions(spark, root)
     if not found:
         raise FileNotFoundError(f"there is no complete version under {root}")
-    return f"{root.rstrip('/')}/{max(marker.split('/')[-2] for marker in found)}"
+    return found[-1]
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",

@@ -326,3 +326,14 @@ def test_demand_anomalies(trips):
     busy = {(r.pickup_borough, r.pickup_hour_ts, r.trips, r.expected_trips, r.status) for r in got if r.trips}
     assert busy == {("North", TS(2024, 10, 6, 8), 2, 0, "high"), ("Unknown", TS(2024, 10, 7, 23), 1, 0, "high"),
                     ("South", TS(2024, 10, 13, 18), 1, 0, "high")}
+
+
+def test_commerce_cube(shop):
+    cube = {tuple(r)[:3]: tuple(r)[3:] for r in dashboards.commerce_cube(shop["fact"], shop["bridge"]).collect()}
+    jan, mar = D(2023, 1, 1), D(2023, 3, 1)
+    assert cube[None, None, None] == (4, 225.01, 56.25, 2, 100.0)
+    assert cube[jan, None, None] == cube[jan, "SP", None] == cube[jan, "SP", "jogos"] == (1, 100.0, 100.0, 1, 0.0)
+    assert cube[mar, None, None] == (3, 125.01, 41.67, 2, 50.0)
+    assert cube[None, None, "home"] == (2, 150.0, 75.0, 1, 100.0)  # o1 counts in both of its categories
+    assert cube[None, "RJ", "unknown"] == (2, 75.01, 37.51, 1, 100.0)
+    assert (jan, "RJ", None) not in cube and len(cube) == 22
