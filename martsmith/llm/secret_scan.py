@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 from functools import cache
 
 import pandas as pd
@@ -35,6 +36,7 @@ _ASSIGN_WORDS = ("passw", "secret", "token", "key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
+_PART = re.compile(r"[^/]{20,}")
 BASE_KINDS = ("assign", "access", "hex")
 _ALPHABETS = tuple((name, {c: i for i, c in enumerate(chars)}) for name, chars in (
     ("hex", "0123456789abcdef"), ("HEX", "0123456789ABCDEF"),
@@ -66,11 +68,16 @@ def _tail(changes: int, pairs: int) -> float:
     return max(0.0, -(top + math.log(sum(math.exp(x - top) for x in logs))) / math.log(10))
 
 
+def _alphabet(token: str) -> dict[str, int] | None:
+    """The codes of the first alphabet that has all characters of a token."""
+    return next((codes for _, codes in _ALPHABETS if codes.keys() >= set(token)), None)
+
+
 def randomness(token: str) -> float:
     """-log10 of the probability that an ordinary token looks so random; 0 if it does not look random."""
     kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "s" for c in token]
     changes = sum(a != b for a, b in zip(kinds, kinds[1:]))
-    alphabet = next((codes for _, codes in _ALPHABETS if all(c in codes for c in token)), None)
+    alphabet = _alphabet(token)
     if alphabet is None or changes <= ORDINARY_CHANGES * len(token):
         return 0.0
     n, size, codes = len(token), len(alphabet), [alphabet[c] for c in token]
@@ -87,17 +94,29 @@ def scan(text: str | None) -> tuple[list, list, int]:
     if not text:
         return [], [], 0
     base, loose, tested = form_spans(text), [], 0
-    for match in _TOKEN.finditer(text):
-        start, end = match.span()
-        if any(a < end and start < b for _, a, b in base):
+    passed, covered = 0, 0  # spans by form that begin before the token ends, and the last place inside any of them
+    for start, end in _tokens(text):
+        while passed < len(base) and base[passed][1] < end:
+            covered = max(covered, base[passed][2])
+            passed += 1
+        if start < covered:
             continue
         tested += 1
-        evidence = randomness(match[0])
+        evidence = randomness(text[start:end])
         if evidence > 0:
             loose.append((start, end, evidence))
     return base, loose, tested
 
 
+def _tokens(text: str) -> Iterator[tuple[int, int]]:
+    """Where tokens stand; one that fits no alphabet, such as a path, counts as its long enough parts."""
+    for match in _TOKEN.finditer(text):
+        if "/" not in match[0] or _alphabet(match[0]):
+            yield match.span()
+            continue
+        yield from ((match.start() + part.start(), match.start() + part.end()) for part in _PART.finditer(match[0]))
+
+
 def _needed_evidence(scans: DataFrame, false_share: float) -> float:
     """The least evidence at which the expected false finds are within their share of all finds.
 
