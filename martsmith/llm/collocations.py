@@ -28,7 +28,7 @@ PARTITION_MASS = 1 << 24
 #: Bits of the filter of survivors, over all partitions: 16 MB.
 FILTER_BITS = 1 << 27
 #: Text that a task takes at once, and the phrases and counters that it holds before it hands them on.
-CHUNK_BYTES, HELD_PHRASES, HELD_COUNTERS = 1 << 20, 1 << 22, 1 << 18
+CHUNK_BYTES, HELD_PHRASES, HELD_COUNTERS = 1 << 20, 1 << 21, 1 << 17
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
 # A to Z become lower case, and marks and line breaks that end a piece become a byte that UTF-8 never uses.
