@@ -2,8 +2,12 @@
 
 A text is split into pre-tokens, a word with the spaces before it.  The
 pre-tokens that were not seen before lie end to end in one array of symbols.
-Each step finds the best-ranked pair of every pre-token and merges all of these
-at once, until no pair is left; the symbols that remain are the tokens.
+Each step merges, in all of them at once, every pair that ranks best among the
+pairs near it, until no pair is left; the symbols that remain are the tokens.
+
+Near means within the length of the longest piece: a better pair further away
+cannot grow into this one before its turn.  So a pre-token of a million
+characters is merged in many places at a time, like many short ones.
 """
 
 from __future__ import annotations
@@ -25,6 +29,22 @@ _NONE = np.iinfo(np.int32).max
 _PRETOKEN = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
+def _best_before(rank: np.ndarray, part: np.ndarray, reach: int) -> np.ndarray:
+    """The lowest rank among the ``reach`` places before each one in its part, at least ``_NONE`` if there is none.
+
+    Parts are numbered downwards, so that a rank of another part is never lower.
+    """
+    base = part << 32
+    best = np.full(len(rank), np.iinfo(np.int64).max)
+    best[1:] = (base + rank)[:-1]
+    seen = 1
+    while seen < reach:
+        step = min(seen, reach - seen)
+        best[step:] = np.minimum(best[step:], best[:-step])
+        seen += step
+    return best - base
+
+
 class PieceCounter:
     """Counts the tokens that a SentencePiece byte-pair model gives a text.
 
@@ -42,6 +62,7 @@ class PieceCounter:
         if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in pieces):
             raise ValueError("the model has pieces that run from one word into the next")
         ranks = {score: n for n, score in enumerate(sorted({s for _, s in pieces.values()}, reverse=True))}
+        self.reach = max(map(len, pieces)) - 1
         self.characters = np.full(0x110000, -1, np.int32)
         for piece, (number, _) in pieces.items():
             if len(piece) == 1:
@@ -66,6 +87,24 @@ class PieceCounter:
         at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
         return np.where((self.pairs[at] == key) & (left >= 0) & (right >= 0), at, -1)
 
+    def _calm(self, symbols: np.ndarray, part: np.ndarray, merge: np.ndarray, rank: np.ndarray,
+              places: np.ndarray) -> np.ndarray:
+        """Whether the result of each merge forms no pair that is as good as the one merged."""
+        calm = self.at_once[merge[places]]
+        asked = np.flatnonzero(~calm)
+        at = places[asked]
+        result, good = self.merged[merge[at]], np.zeros(len(at), bool)
+        for side in (-1, 2):  # the symbol beside the pair, and what it may have become
+            beside = np.clip(at + side, 0, len(symbols) - 1)
+            equal = np.clip(at + (-2 if side < 0 else 2), 0, len(symbols) - 1)
+            near = [np.where(part[beside] == part[at], symbols[beside], -1),
+                    np.where((part[equal] == part[at]) & (rank[equal] == rank[at]), self.merged[merge[equal]], -1)]
+            for other in near:
+                pair = self._pairs_at(other, result) if side < 0 else self._pairs_at(result, other)
+                good |= (pair >= 0) & (self.rank[pair] <= rank[at])
+        calm[asked] = ~good
+        return calm
+
     def symbols_left(self, words: list[str]) -> np.ndarray:
         """How many symbols each word has when no pair can be merged any more."""
         sizes = np.array([len(w) for w in words], np.int64)
@@ -76,36 +115,42 @@ class PieceCounter:
         starts = np.cumsum(sizes) - sizes
         counts = sizes + np.add.reduceat(extra, starts)
         word = np.repeat(np.arange(len(words)), sizes)
+        part = word  # stretches of symbols that can still merge with each other
         merge = np.full(len(symbols), -1)
         merge[:-1] = np.where(word[1:] == word[:-1], self._pairs_at(symbols[:-1], symbols[1:]), -1)
         while len(symbols):
-            rank = np.where(merge >= 0, self.rank[merge], _NONE)
-            starts = np.flatnonzero(np.diff(word, prepend=-1))
-            lengths = np.diff(starts, append=len(word))
-            best = np.repeat(np.minimum.reduceat(rank, starts), lengths)
-            going = best < _NONE
-            if not going.all():  # finished words leave the array
-                symbols, word, merge, rank, best = (x[going] for x in (symbols, word, merge, rank, best))
-                if not len(symbols):
-                    break
-            places = np.flatnonzero(rank == best)
-            fresh = np.diff(word[places], prepend=-1) != 0
-            # Of overlapping pairs, as in "aaa", every second one is merged, from the left.
-            run = np.flatnonzero(fresh | (np.diff(places, prepend=-2) != 1))
-            odd = (np.arange(len(places)) - np.repeat(run, np.diff(run, append=len(places)))) % 2 == 1
-            places = places[fresh | (self.at_once[merge[places]] & ~odd)]
+            rank = np.where(merge >= 0, self.rank[merge], _NONE).astype(np.int64)
+            before = _best_before(rank, part[-1] - part, self.reach)
+            after = _best_before(rank[::-1], part[::-1], self.reach)[::-1]
+            near = np.minimum(before, after)
+            places = np.flatnonzero((rank <= near) & (rank < _NONE))
+            # Equal pairs merge together if none of the results then forms a pair that goes before the others.
+            alone = self._calm(symbols, part, merge, rank, places)
+            open_pairs = rank.copy()
+            open_pairs[places[alone]] = _NONE
+            waits = _best_before(open_pairs, part[-1] - part, self.reach)[places] == rank[places]
+            # Of overlapping pairs, as in "aaa", every second one is merged, from the left;
+            # if one of them waits, so do those after it.
+            run = np.flatnonzero(np.diff(places, prepend=-2) != 1)
+            lengths = np.diff(run, append=len(places))
+            waiting = np.cumsum(waits)
+            waits = waiting > np.repeat(waiting[run] - waits[run], lengths)
+            odd = (np.arange(len(places)) - np.repeat(run, lengths)) % 2 == 1
+            places = places[~odd & ~waits]
             symbols[places] = self.merged[merge[places]]
             np.subtract.at(counts, word[places], 1)
-            keep = np.ones(len(symbols), bool)
+            going = np.minimum(rank, near) < _NONE  # the others have no pair in reach, now or later
+            part = np.cumsum((np.diff(part, prepend=-1) != 0) | (np.diff(going, prepend=True) != 0))
+            keep = going
             keep[places + 1] = False
             changed = np.zeros(len(symbols), bool)
             changed[places] = True
-            symbols, word, merge, changed = symbols[keep], word[keep], merge[keep], changed[keep]
+            symbols, word, part, merge, changed = (x[keep] for x in (symbols, word, part, merge, changed))
             changed[:-1] |= changed[1:]
             again = np.flatnonzero(changed)
-            after = np.minimum(again + 1, len(symbols) - 1)
-            merge[again] = np.where((word[after] == word[again]) & (after > again),
-                                    self._pairs_at(symbols[again], symbols[after]), -1)
+            following = np.minimum(again + 1, len(symbols) - 1)
+            merge[again] = np.where((part[following] == part[again]) & (following > again),
+                                    self._pairs_at(symbols[again], symbols[following]), -1)
         return counts
 
     def count(self, texts: list[str | None]) -> list[int]:
@@ -126,7 +171,10 @@ def _counter(model_bytes: bytes) -> PieceCounter:
 
 
 def count_tokens(text: Column, model_file: str) -> Column:
-    """The number of tokens of each text under a SentencePiece model; the driver reads the file."""
+    """The number of tokens of each whole text under a SentencePiece model; null and empty texts have none.
+
+    The driver reads the file.
+    """
     with open(model_file, "rb") as file:
         model_bytes = file.read()
 

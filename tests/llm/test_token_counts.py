@@ -1,12 +1,14 @@
 from __future__ import annotations
 
+import base64
 import os
 import random
+import time
 
 import pytest
 import sentencepiece
 
-from martsmith.llm.token_counts import count_tokens
+from martsmith.llm.token_counts import PieceCounter, count_tokens
 
 
 @pytest.fixture()
@@ -28,3 +30,29 @@ def test_counts_equal_those_of_the_tokenizer(spark, model, rows):
     got = {r.n: r.tokens for r in table.select("n", count_tokens(table.text, model).alias("tokens")).collect()}
     for n, text in enumerate(texts):
         assert got[n] == len(library.encode(text or "")), repr(text)[:200]
+
+
+@pytest.mark.parametrize("run", [
+    lambda pick, n: "".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=n)),
+    lambda pick, n: "".join(pick.choices("etaoinsh", k=n)),
+    lambda pick, n: base64.b64encode(pick.randbytes(3 * n // 4)).decode(),
+    lambda pick, n: "ationtheinger" * (n // 13),
+    lambda pick, n: "aab" * (n // 3),
+], ids=["letters", "frequent letters", "base64", "repeated words", "equal pairs"])
+def test_a_million_characters_without_a_space(model, run):
+    text = run(random.Random(5), 1_000_000)
+    with open(model, "rb") as file:
+        counter = PieceCounter(file.read())
+    start = time.perf_counter()
+    counted = counter.count([text])
+    assert time.perf_counter() - start < 30
+    assert counted == [len(sentencepiece.SentencePieceProcessor(model_file=model).encode(text))]
+
+
+def test_short_runs_of_few_letters(model):
+    pick = random.Random(6)
+    with open(model, "rb") as file:
+        counter = PieceCounter(file.read())
+    texts = ["".join(pick.choices(letters, k=pick.randint(1, 90))) for letters in ("aab", "etaoinsh", "0=-_", "thea ") for _ in range(5000)]
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    assert counter.count(texts) == [len(tokens) for tokens in library.encode(texts)]
