@@ -3,7 +3,7 @@
     spark-submit --py-files martsmith.zip martsmith/plans/cli.py commerce-refresh \
         --source s3://raw/shop --warehouse s3://wh/shop
     python -m martsmith mobility-refresh --source /data/tlc --warehouse /data/wh/mobility
-    python -m martsmith mobility-add-months --source /data/tlc --target /data/wh/mobility/raw/taxi_trips --year 2025 --months 1 2
+    python -m martsmith mobility-add-months --source /data/tlc --warehouse /data/wh/mobility --year 2025 --months 1 2
 
 The steps of a refresh can also be run one by one on what is stored:
 ``commerce-materialize``, ``commerce-validate``, ``mobility-materialize``,
@@ -67,7 +67,9 @@ def main(argv: list[str] | None = None) -> int:
     m.add_argument("--strict", action="store_true")
     a = sub.add_parser("mobility-add-months", help="add monthly trip files to the trip table")
     a.add_argument("--source", required=True)
-    a.add_argument("--target", required=True)
+    place = a.add_mutually_exclusive_group(required=True)
+    place.add_argument("--warehouse", help="add to the trips that the last refresh stored here")
+    place.add_argument("--target", help="folder of any other trip table")
     a.add_argument("--year", type=int, required=True)
     a.add_argument("--months", type=int, nargs="+", required=True)
     a.add_argument("--replace", action="store_true")
@@ -95,8 +97,9 @@ def main(argv: list[str] | None = None) -> int:
             trips, zones = _mobility_inputs(spark, args.source, args.taxi_type, args.strict)
             report, ok = refresh(spark, trips, zones, args.warehouse)
         else:
-            from martsmith.plans.mobility_jobs import add_month_files
-            added = add_month_files(spark, args.source, args.target, args.year, args.months,
+            from martsmith.plans.mobility_jobs import add_month_files, stored_trips
+            target = args.target or stored_trips(spark, args.warehouse)
+            added = add_month_files(spark, args.source, target, args.year, args.months,
                                     args.replace, args.taxi_type)
             print("months written:", ", ".join(added) or "none")
             return 0

@@ -215,24 +215,30 @@ def refresh(spark: SparkSession, trips_raw: DataFrame, zones_raw: DataFrame,
     """The full mobility run: load, store the fact and marts, validate, export.
 
     Returns the validation report and whether every check passed.  Exports
-    run after validation; an export error stops the run.
+    run after validation; an export error stops the run.  If the load fails,
+    the trips and zones of the last successful one stay in use.
     """
     root = warehouse_dir.rstrip("/")
-    load(spark, trips_raw, zones_raw, f"{root}/raw")
-    trips = read_trips(spark, f"{root}/raw/taxi_trips")
-    write_rejects(trips, f"{root}/quarantine/trip_rejects")
+    raw = new_version(f"{root}/raw")
+    load(spark, trips_raw, zones_raw, raw)
+    mark_complete(spark, raw)
+    write_rejects(read_trips(spark, f"{raw}/taxi_trips"), f"{root}/quarantine/trip_rejects")
     materialize_stored(spark, root)
     report = validate_stored(spark, root)
     export_marts(spark, latest_version(spark, f"{root}/analytics"), f"{root}/exports")
     return report
 
 
+def stored_trips(spark: SparkSession, warehouse_dir: str) -> str:
+    """The folder of the trip table that the last refresh stored, to which months can be added."""
+    return f"{latest_version(spark, f'{warehouse_dir.rstrip("/")}/raw')}/taxi_trips"
+
+
 def materialize_stored(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Rebuild the fact and the marts from the raw tables that a refresh stored."""
     root = warehouse_dir.rstrip("/")
-    version = new_version(f"{root}/analytics")
-    report = materialize(spark, read_trips(spark, f"{root}/raw/taxi_trips"),
-                         read_table(spark, f"{root}/raw/taxi_zones"), version)
+    raw, version = latest_version(spark, f"{root}/raw"), new_version(f"{root}/analytics")
+    report = materialize(spark, read_trips(spark, f"{raw}/taxi_trips"), read_table(spark, f"{raw}/taxi_zones"), version)
     mark_complete(spark, version)
     return report
 
@@ -240,9 +246,9 @@ def materialize_stored(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 def validate_stored(spark: SparkSession, warehouse_dir: str) -> tuple[DataFrame, bool]:
     """Validate what a refresh stored: the report, and whether every check passed."""
     root = warehouse_dir.rstrip("/")
-    a = latest_version(spark, f"{root}/analytics")
+    raw, a = latest_version(spark, f"{root}/raw"), latest_version(spark, f"{root}/analytics")
     report = quality.validate(spark, validation_checks(
-        read_trips(spark, f"{root}/raw/taxi_trips"), read_table(spark, f"{root}/raw/taxi_zones"),
+        read_trips(spark, f"{raw}/taxi_trips"), read_table(spark, f"{raw}/taxi_zones"),
         read_trip_fact(spark, f"{a}/fact_trip"),
         {name: read_table(spark, f"{a}/{name}") for name in MOBILITY_TABLES[1:]}))
     return report, quality.all_passed(report)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from martsmith.plans import cli, commerce_jobs, commerce_queries, mobility_jobs
 from martsmith.sinks.tables import latest_version
-from martsmith.sources.shop import SHOP_TABLES
-from martsmith.sources.trips import TRIP_COLUMNS, list_trip_files, read_trip_files
+from martsmith.sources.shop import SHOP_TABLES, ShopTables
+from martsmith.sources.trips import TRIP_COLUMNS, conform_trips, conform_zones, list_trip_files, read_trip_files
 from tests.compare import same_rows
 
 
@@ -91,3 +91,36 @@ def test_failed_refresh_leaves_the_last_tables_in_use(spark, data_root, scratch)
     assert latest_version(spark, f"{warehouse}/analytics") == before
     fact = commerce_jobs.read_order_fact(spark, f"{before}/fact_order")
     assert fact.count() == commerce_queries.order_fact(spark, sf).count()
+
+
+def test_failed_mobility_refresh_leaves_the_last_trips_in_use(spark, data_root, scratch):
+    sf, landing, warehouse = os.path.join(data_root, "sf0.001"), f"{scratch}/landing", f"{scratch}/warehouse"
+    raw, zones = (spark.read.parquet(f"{sf}/{name}.parquet") for name in ("taxi_trips", "taxi_zones"))
+    mobility_jobs.refresh(spark, raw, zones, warehouse)
+    before = mobility_jobs.stored_trips(spark, warehouse)
+    # Made up for the test: the load stops at a fare in the middle of writing.
+    broken = raw.withColumn("fare_amount", F.when(F.col("fare_amount") < 5, F.raise_error(F.lit("bad fare")).cast("double"))
+                            .otherwise(F.col("fare_amount")))
+    with pytest.raises(Exception, match="bad fare"):
+        mobility_jobs.refresh(spark, broken, zones, warehouse)
+    assert mobility_jobs.stored_trips(spark, warehouse) == before
+    assert mobility_jobs.read_trips(spark, before).count() == raw.count()
+    raw.drop("source_file").limit(50).coalesce(1).write.parquet(f"{landing}/yellow_tripdata_2031-01.parquet")
+    assert cli.main(["mobility-add-months", "--source", landing, "--warehouse", warehouse, "--year", "2031",
+                     "--months", "1"]) == 0
+    assert mobility_jobs.read_trips(spark, before).count() == raw.count() + 50
+
+
+def test_stored_tables_are_views(spark, data_root, scratch):
+    sf = os.path.join(data_root, "sf0.001")
+    shop = {r.table_name: r.rows for r in commerce_jobs.materialize(
+        spark, ShopTables.from_dir(spark, sf), f"{scratch}/shop").collect()}
+    trips = {r.table_name: r.rows for r in mobility_jobs.materialize(
+        spark, conform_trips(spark.read.parquet(f"{sf}/taxi_trips.parquet")),
+        conform_zones(spark.read.parquet(f"{sf}/taxi_zones.parquet")), f"{scratch}/trips").collect()}
+    for prefix, tables in (("commerce_", shop), ("mobility_", trips)):
+        for name, rows in tables.items():
+            assert spark.sql(f"SELECT count(*) FROM {prefix}{name}").first()[0] == rows
+    delivered = spark.sql("SELECT count(*) FROM commerce_fact_order WHERE order_status = 'delivered'").first()[0]
+    assert delivered == spark.sql("SELECT sum(orders) FROM commerce_monthly_revenue_orders").first()[0] > 0
+    assert trips["fact_trip"] == spark.sql("SELECT sum(trips) FROM mobility_hourly_demand").first()[0]
