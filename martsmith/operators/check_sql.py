@@ -101,6 +101,10 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "demand_anomalies": ("trip_fact",),
     "commerce_dashboard_cube": ("order_fact", "order_category_bridge"),
     "customer_order_lookup": ("order_fact",),
+    "shop_data_audit": (),
+    "taxis_in_use": ("trip_fact",),
+    "order_backlog_daily": ("order_fact",),
+    "shipping_threshold_plan": ("order_fact",),
 }
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from martsmith.functions import month_start
-from martsmith.operators import commerce, quality
+from martsmith.operators import audit, commerce, quality
 from martsmith.operators.commerce import ORDER_FACT_COLUMNS
 from martsmith.session import new_run_dir, path_exists
 from martsmith.sinks.tables import (latest_version, mark_complete, new_version, read_key, read_table, write_clustered,
@@ -260,6 +260,16 @@ def _stored_shop(spark: SparkSession, raw_root: str) -> ShopTables:
     return ShopTables(loader=read)
 
 
+def audit_raw(shop: ShopTables, quarantine_dir: str) -> DataFrame:
+    """Copy unsound raw records to a quarantine table, by the rule they break, and report them per order.
+
+    The raw tables stay as they are, and findings do not fail the run.
+    """
+    unsound = audit.unsound_records(shop)
+    write_table(unsound, quarantine_dir, partition_by=["rule"])
+    return audit.audit_report(unsound.sparkSession.read.schema(unsound.schema).parquet(quarantine_dir))
+
+
 # ------------------------------------------------------------------ queries
 
 def commerce_load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,3 +342,8 @@ def commerce_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full commerce run into a fresh warehouse folder; its validation rows."""
     report, _ = refresh(spark, data_dir, new_run_dir(spark, "commerce-warehouse"))
     return report
+
+
+def shop_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set unsound raw shop records aside in a fresh run folder; which rules they break."""
+    return audit_raw(ShopTables.from_dir(spark, data_dir), f"{new_run_dir(spark, 'shop-audit')}/quarantine")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martsmith.operators import commerce, dashboards, service
+from martsmith.operators import commerce, dashboards, planning, service
 from martsmith.operators.dashboards import OrderSlice
 from martsmith.session import stored
 from martsmith.sources.shop import ShopTables
@@ -182,3 +182,11 @@ def fulfillment_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 def commerce_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = _shop(spark, data_dir)
     return dashboards.commerce_cube(fact_from(shop), bridge_from(shop))
+
+
+def order_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.order_backlog_daily(order_fact(spark, data_dir))
+
+
+def shipping_threshold_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.shipping_threshold_plan(order_fact(spark, data_dir))

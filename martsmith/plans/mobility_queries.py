@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martsmith.operators import dashboards, mobility, service
+from martsmith.operators import dashboards, mobility, planning, service
 from martsmith.operators.dashboards import ZONE_KEYS, TripSlice
 from martsmith.operators.mobility import ROUTE_KEYS
 from martsmith.session import stored
@@ -129,3 +129,7 @@ def demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.fleet_balance(trip_fact(spark, data_dir))
+
+
+def taxis_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.taxis_in_use(trip_fact(spark, data_dir))

@@ -337,3 +337,12 @@ def test_commerce_cube(shop):
     assert cube[None, None, "home"] == (2, 150.0, 75.0, 1, 100.0)  # o1 counts in both of its categories
     assert cube[None, "RJ", "unknown"] == (2, 75.01, 37.51, 1, 100.0)
     assert (jan, "RJ", None) not in cube and len(cube) == 22
+
+
+def test_zones_by_hour(trips):
+    assert rows(mobility.zone_hour_demand(trips["fact"])) == [
+        ("Alpha", "North", 8, 2, 32.01, 12.75), ("Beta", "South", 18, 1, 44.0, 30.0), ("Unknown", "Unknown", 23, 1, 0.0, -5.0)]
+    assert rows(service.fleet_balance(trips["fact"])) == [
+        ("Alpha", "North", 0, 8, 2, 0, -2), ("Alpha", "North", 0, 18, 0, 1, 1), ("Alpha", "North", 1, 23, 0, 1, 1),
+        ("Beta", "South", 0, 8, 0, 1, 1), ("Beta", "South", 0, 9, 0, 1, 1), ("Beta", "South", 0, 18, 1, 0, -1),
+        ("Unknown", "Unknown", 1, 23, 1, 0, -1)]
