@@ -102,6 +102,8 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "commerce_dashboard_cube": ("order_fact", "order_category_bridge"),
     "customer_order_lookup": ("order_fact",),
     "shop_data_audit": (),
+    "delivery_promise_backtest": ("order_fact",),
+    "review_complaint_terms": (),
     "taxis_in_use": ("trip_fact",),
     "order_backlog_daily": ("order_fact",),
     "shipping_threshold_plan": ("order_fact",),

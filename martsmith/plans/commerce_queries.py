@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martsmith.operators import commerce, dashboards, planning, service
+from martsmith.operators import commerce, dashboards, planning, promises, service
 from martsmith.operators.dashboards import OrderSlice
 from martsmith.session import stored
 from martsmith.sources.shop import ShopTables
@@ -190,3 +190,12 @@ def order_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipping_threshold_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.shipping_threshold_plan(order_fact(spark, data_dir))
+
+
+def delivery_promise_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return promises.delivery_promise_backtest(fact_from(shop), shop.items, shop.sellers)
+
+
+def review_complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return promises.review_complaint_terms(_shop(spark, data_dir).reviews)
