@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from martsmith.operators import mobility, quality
+from martsmith.operators import fares, mobility, quality
 from martsmith.operators.mobility import TRIP_FACT_COLUMNS
 from martsmith.session import new_run_dir
 from martsmith.sinks.export import export_csv
@@ -360,3 +360,14 @@ def mobility_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
                         _raw(spark, data_dir, "taxi_zones"),
                         new_run_dir(spark, "mobility-warehouse"))
     return report
+
+
+def fare_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store prices learned from all trip files but the last, and quote the trips of that one."""
+    path = f"{new_run_dir(spark, 'fares')}/fares"
+    fact = mobility.trip_fact(conform_trips(_raw(spark, data_dir, "taxi_trips")),
+                              conform_zones(_raw(spark, data_dir, "taxi_zones")))
+    latest = F.col("source_file") == fact.agg(F.max("source_file")).scalar()
+    write_table(fares.learn_fares(fact.filter(~latest)), path)
+    rides = fact.filter(latest).select("pickup_ts", "pickup_location_id", "dropoff_location_id", "total_amount")
+    return fares.quote_fares(rides, read_table(spark, path))
