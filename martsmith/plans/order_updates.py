@@ -4,7 +4,8 @@ Deliveries are stored side by side, one folder each, and never changed.  The
 latest delivery that holds a key replaces all older rows of that key.  Only the
 orders that a delivery can change are computed again: their ids are stored
 first, so that Spark knows how few they are and filters all other records by
-them before it shuffles anything.
+them before it shuffles anything.  Their current rows are stored too, as several
+steps read them.  A delivery without others beside it is used as it is.
 
 Purchase months with such orders are written anew.  Their rows as they were are
 stored before that, so a run that stops midway and is started again gives the
@@ -23,7 +24,7 @@ from martsmith.operators import commerce
 from martsmith.operators.commerce import ORDER_FACT_COLUMNS
 from martsmith.plans.commerce_jobs import read_order_fact
 from martsmith.session import path_exists
-from martsmith.sinks.tables import latest_version, mark_complete, new_version, write_months, write_table
+from martsmith.sinks.tables import latest_version, mark_complete, new_version, partition_values, write_months, write_table
 from martsmith.sources.shop import ShopTables
 
 RECORD_KEYS = {
@@ -61,6 +62,17 @@ def _orders_of(spark: SparkSession, records_dir: str, delivered: dict[str, DataF
     return _stored_ids(reduce(DataFrame.union, ids), f"{run}/orders")
 
 
+def _changed_records(spark: SparkSession, records_dir: str, delivered: dict[str, DataFrame],
+                     run: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Current records of all orders that a delivery may change, and the ids of these orders."""
+    ids = _orders_of(spark, records_dir, delivered, run)
+    write_table(current_records(spark, records_dir, "shop_orders", ids), f"{run}/current")
+    orders = spark.read.schema(delivered["shop_orders"].schema).parquet(f"{run}/current")
+    children = {n: current_records(spark, records_dir, n, ids) for n in ("order_items", "order_payments", "order_reviews")}
+    customers = current_records(spark, records_dir, "shop_customers", orders.select("customer_id"))
+    return {"shop_orders": orders, "shop_customers": customers, **children}, ids
+
+
 def _before(spark: SparkSession, fact_dir: str, fact: DataFrame, months: list, root: str) -> str:
     """A folder with the fact's rows of some months as they were before a delivery was first applied.
 
@@ -95,13 +107,13 @@ def apply_delivery(spark: SparkSession, records: ShopTables, root: str, delivery
         write_table(rows, folder)
         delivered[name] = spark.read.schema(rows.schema).parquet(folder)
 
-    run = new_version(f"{root}/ids")
-    ids = _orders_of(spark, records_dir, delivered, run)
-    orders, items, payments, reviews = (
-        current_records(spark, records_dir, n, ids) for n in ("shop_orders", "order_items", "order_payments", "order_reviews"))
-    customers = current_records(spark, records_dir, "shop_customers", _stored_ids(orders.select("customer_id"), f"{run}/buyers"))
-    changed = commerce.order_fact(orders, customers, items, payments, reviews)
-    months = [row[0] for row in orders.select(month_start("order_purchase_timestamp")).distinct().collect()]  # a row a month
+    if partition_values(spark, f"{records_dir}/shop_orders", "delivery") == {str(delivery)}:
+        orders = delivered["shop_orders"].filter("order_id IS NOT NULL")
+        current, ids = {**delivered, "shop_orders": orders}, orders.select("order_id")
+    else:
+        current, ids = _changed_records(spark, records_dir, delivered, new_version(f"{root}/ids"))
+    changed = commerce.order_fact(*(current[name] for name in RECORD_KEYS))
+    months = [row[0] for row in current["shop_orders"].select(month_start("order_purchase_timestamp")).distinct().collect()]  # a row a month
 
     folder = _before(spark, fact_dir, changed, months, f"{root}/before/{delivery}")
     before = spark.read.parquet(f"{folder}/rows")

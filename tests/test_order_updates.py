@@ -92,6 +92,23 @@ def test_a_small_delivery_leaves_other_records_out_before_a_shuffle(spark, scrat
     assert [r.order_id for r in rows.collect()] == ["o7"]
 
 
+def test_orders_are_merged_with_older_deliveries_once_and_only_if_there_are_any(spark, scratch, monkeypatch):
+    plans, write = [], order_updates.write_months
+
+    def noted(table, path, *more):
+        plans.append((table._jdf.queryExecution().optimizedPlan().toString(), table.inputFiles()))
+        return write(table, path, *more)
+
+    monkeypatch.setattr(order_updates, "write_months", noted)
+    customers = [(f"c{i}", f"u{i}", "x", "SP") for i in range(1, 4)]
+    apply_delivery(spark, delivery(spark, orders=[order(1, 1, "created"), order(2, 1, "created")], customers=customers), scratch, 1)
+    result = apply_delivery(spark, delivery(spark, orders=[order(1, 1, "shipped"), order(3, 1, "created")]), scratch, 2)
+    assert {r.order_id: r.change for r in result.collect()} == {"o1": "changed", "o2": "same", "o3": "new"}
+    (first, _), (_, files) = plans
+    assert "Window" not in first
+    assert files and not [name for name in files if "/records/shop_orders/" in name]
+
+
 def test_moved_customer_changes_their_orders(spark, scratch):
     first = delivery(spark, orders=[order(1, 1, "delivered"), order(2, 2, "delivered")],
                      customers=[("c1", "u1", "x", "SP"), ("c2", "u2", "x", "SP")])
