@@ -5,7 +5,8 @@ latest delivery that holds a key replaces all older rows of that key.  Only the
 orders that a delivery can change are computed again: their ids are stored
 first, so that Spark knows how few they are and filters all other records by
 them before it shuffles anything.  Their current rows are stored too, as several
-steps read them.  A delivery without others beside it is used as it is.
+steps read them.  A delivery without others beside it is used as it is.  Purchase
+months are noted while orders are written, so no step reads orders for them.
 
 Purchase months with such orders are written anew.  Their rows as they were are
 stored before that, so a run that stops midway and is started again gives the
@@ -14,9 +15,10 @@ same fact and reports the same changes.
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martsmith.functions import month_start
@@ -54,6 +56,14 @@ def _stored_ids(ids: DataFrame, folder: str) -> DataFrame:
     return ids.sparkSession.read.parquet(folder)
 
 
+def _write_orders(orders: DataFrame, folder: str) -> list[date | None]:
+    """Store order records; returns the purchase months of those with an id, noted while writing."""
+    seen, month = Observation(), F.struct(month_start("order_purchase_timestamp").alias("month"))
+    noted = orders.observe(seen, F.collect_set(F.when(F.col("order_id").isNotNull(), month)).alias("months"))
+    write_table(noted, folder)
+    return [row["month"] for row in seen.get["months"]]
+
+
 def _orders_of(spark: SparkSession, records_dir: str, delivered: dict[str, DataFrame], run: str) -> DataFrame:
     """Ids of all orders that a delivery may change."""
     moved = _stored_ids(delivered["shop_customers"].select("customer_id"), f"{run}/customers")
@@ -63,14 +73,14 @@ def _orders_of(spark: SparkSession, records_dir: str, delivered: dict[str, DataF
 
 
 def _changed_records(spark: SparkSession, records_dir: str, delivered: dict[str, DataFrame],
-                     run: str) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Current records of all orders that a delivery may change, and the ids of these orders."""
+                     run: str) -> tuple[dict[str, DataFrame], DataFrame, list[date | None]]:
+    """Current records of all orders that a delivery may change, and the ids and purchase months of these orders."""
     ids = _orders_of(spark, records_dir, delivered, run)
-    write_table(current_records(spark, records_dir, "shop_orders", ids), f"{run}/current")
+    months = _write_orders(current_records(spark, records_dir, "shop_orders", ids), f"{run}/current")
     orders = spark.read.schema(delivered["shop_orders"].schema).parquet(f"{run}/current")
     children = {n: current_records(spark, records_dir, n, ids) for n in ("order_items", "order_payments", "order_reviews")}
     customers = current_records(spark, records_dir, "shop_customers", orders.select("customer_id"))
-    return {"shop_orders": orders, "shop_customers": customers, **children}, ids
+    return {"shop_orders": orders, "shop_customers": customers, **children}, ids, months
 
 
 def _before(spark: SparkSession, fact_dir: str, fact: DataFrame, months: list, root: str) -> str:
@@ -104,20 +114,24 @@ def apply_delivery(spark: SparkSession, records: ShopTables, root: str, delivery
     tables, delivered = records.by_name(RECORD_KEYS), {}
     for name, rows in tables.items():
         folder = f"{records_dir}/{name}/delivery={delivery}"
-        write_table(rows, folder)
+        if name == "shop_orders":
+            months = _write_orders(rows, folder)
+        else:
+            write_table(rows, folder)
         delivered[name] = spark.read.schema(rows.schema).parquet(folder)
 
     if partition_values(spark, f"{records_dir}/shop_orders", "delivery") == {str(delivery)}:
         orders = delivered["shop_orders"].filter("order_id IS NOT NULL")
         current, ids = {**delivered, "shop_orders": orders}, orders.select("order_id")
     else:
-        current, ids = _changed_records(spark, records_dir, delivered, new_version(f"{root}/ids"))
+        current, ids, months = _changed_records(spark, records_dir, delivered, new_version(f"{root}/ids"))
     changed = commerce.order_fact(*(current[name] for name in RECORD_KEYS))
-    months = [row[0] for row in current["shop_orders"].select(month_start("order_purchase_timestamp")).distinct().collect()]  # a row a month
 
     folder = _before(spark, fact_dir, changed, months, f"{root}/before/{delivery}")
     before = spark.read.parquet(f"{folder}/rows")
-    fact = before.join(ids, "order_id", "left_anti").select(*ORDER_FACT_COLUMNS).union(changed)
+    fact = changed
+    if before.select("order_id").head(1):  # else there is nothing to keep, and no need to shuffle ids for it
+        fact = before.join(ids, "order_id", "left_anti").select(*ORDER_FACT_COLUMNS).union(changed)
     laid = (fact.withColumn("purchase_month", month_start("purchase_ts"))
             .hint("rebalance", "purchase_month", "customer_state")
             .sortWithinPartitions("purchase_month", "customer_state", "customer_unique_id"))

@@ -109,6 +109,33 @@ def test_orders_are_merged_with_older_deliveries_once_and_only_if_there_are_any(
     assert files and not [name for name in files if "/records/shop_orders/" in name]
 
 
+def test_the_first_delivery_reads_each_table_once_for_the_fact(spark, scratch, monkeypatch):
+    files, write = [], order_updates.write_months
+
+    def noted(table, path, *more):
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        files.append((plan.count("Relation"), "LeftAnti" in plan))
+        return write(table, path, *more)
+
+    monkeypatch.setattr(order_updates, "write_months", noted)
+    customers = [(f"c{i}", f"u{i}", "x", "SP") for i in range(1, 3)]
+    apply_delivery(spark, delivery(spark, orders=[order(1, 1, "created"), order(2, 2, "created")], customers=customers), scratch, 1)
+    result = apply_delivery(spark, delivery(spark, orders=[order(1, 1, "shipped")]), scratch, 2)
+    assert {r.order_id: r.change for r in result.collect()} == {"o1": "changed", "o2": "same"}
+    assert files[0] == (5, False) and files[1][1]
+
+
+def test_purchase_months_are_noted_while_orders_are_written(spark, scratch):
+    # Made-up orders: one comes twice, one has no purchase time and one has no id.
+    rows = [order(1, 1, "created"), order(1, 1, "created"), order(2, 2, "created"),
+            ("o3", "c3", "created", None, None, None, None, None), (None, *order(4, 4, "created")[1:])]
+    months = order_updates._write_orders(spark.createDataFrame(rows, SCHEMAS["orders"]), f"{scratch}/orders")
+    assert sorted(map(str, months)) == ["2024-01-01", "2024-02-01", "None"]
+    assert spark.read.parquet(f"{scratch}/orders").count() == len(rows)
+    none = order_updates._write_orders(spark.createDataFrame([], SCHEMAS["orders"]), f"{scratch}/none")
+    assert none == []
+
+
 def test_moved_customer_changes_their_orders(spark, scratch):
     first = delivery(spark, orders=[order(1, 1, "delivered"), order(2, 2, "delivered")],
                      customers=[("c1", "u1", "x", "SP"), ("c2", "u2", "x", "SP")])
