@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -46,11 +46,12 @@ def export_csv(marts: Mapping[str, DataFrame], out_dir: str,
     written = []
     for name, mart in marts.items():
         folder = f"{out_dir.rstrip('/')}/{name}"
-        order = list((sort_by or {}).get(name, ()))
-        frame = csv_ready(mart)
+        order, seen = list((sort_by or {}).get(name, ())), Observation()
+        # One task writes the file, so it can sort the rows, too.
+        frame = csv_ready(mart).observe(seen, F.count(F.lit(1)).alias("rows")).coalesce(1)
         if order:
-            frame = frame.orderBy(*order)
-        (frame.coalesce(1).write.mode("overwrite")
+            frame = frame.sortWithinPartitions(*order)
+        (frame.write.mode("overwrite")
          .option("header", True)
          .option("escape", '"')
          .option("quote", '"')
@@ -60,6 +61,5 @@ def export_csv(marts: Mapping[str, DataFrame], out_dir: str,
          .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
          .option("dateFormat", "yyyy-MM-dd")
          .csv(folder))
-        rows = mart.sparkSession.read.option("header", True).csv(folder).count()
-        written.append((name, folder, rows))
+        written.append((name, folder, int(seen.get["rows"])))
     return written

@@ -8,10 +8,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from martsmith.operators import quality
+from martsmith.operators import mobility, quality
 from martsmith.plans import commerce_jobs, mobility_jobs, mobility_queries
 from martsmith.sinks.export import export_csv
-from martsmith.sinks.tables import complete_folders
+from martsmith.sinks.tables import complete_folders, read_table, write_table
 from martsmith.sources.shop import SHOP_TABLES
 from tests.compare import plan_text, same_rows
 
@@ -118,6 +118,44 @@ def test_stored_trip_fact_prunes_date_folders(spark, sf001, scratch):
         (F.col("trip_date") >= "2025-02-01") & (F.col("trip_date") < "2025-02-08")).count()
 
 
+def odd_trips(spark):
+    """Made-up trips: 200 alike, others without a fare, known zone or payment code, and one that ends before it starts."""
+    day = "2025-01-05 "
+    rows = ([(day + "10:00:00", day + "10:12:30", 1.5, 1, 2, 1, 10.0, 2.0, 13.37)] * 200
+            + [(day + "10:59:59", day + "11:00:00", 0.0, 9, None, None, None, None, 0.0),
+               ("2025-01-06 00:00:00", day + "23:59:00", 2.25, 3, 1, 2, 0.0, 1.0, 5.55),
+               ("2024-12-31 23:30:00", "2025-01-01 00:10:00", 9.0, None, 3, 1, 7.0, 0.5, 8.01)])
+    columns = ("tpep_pickup_datetime string, tpep_dropoff_datetime string, trip_distance double, pulocationid long, "
+               "dolocationid long, payment_type long, fare_amount double, tip_amount double, total_amount double")
+    zones = spark.createDataFrame([(1, "Queens", "A"), (2, "Bronx", "B"), (3, None, None), (4, "Unknown", "C")],
+                                  "location_id long, borough string, zone string")
+    return mobility.trip_fact(mobility_jobs.conform_trips(spark.createDataFrame(rows, columns)), zones)
+
+
+@pytest.mark.parametrize("rows", ["odd", "none"])
+def test_marts_by_time_share_one_pass_over_the_trips(spark, scratch, rows):
+    write_table(odd_trips(spark).limit(0) if rows == "none" else odd_trips(spark), f"{scratch}/fact")
+    fact = read_table(spark, f"{scratch}/fact")
+    marts = mobility_jobs.marts_from_fact(fact, f"{scratch}/sums")
+    expected = {"kpi_snapshot": mobility.kpi_snapshot(fact), "hourly_demand": mobility.hourly_demand(fact),
+                "daily_borough_demand": mobility.daily_borough_demand(fact), "zone_demand": mobility.zone_demand(fact),
+                "payment_mix": mobility.payment_mix(fact), "top_routes": mobility.top_routes(fact),
+                "forecast_next_7_days": mobility.forecast_next_days(fact)}
+    assert list(marts) == list(expected)
+    for name, mart in marts.items():
+        assert mart.dtypes == expected[name].dtypes and mart.collect() == expected[name].collect(), name
+        if name not in ("zone_demand", "top_routes"):
+            assert all("/sums/" in path for path in mart.inputFiles()), name
+
+
+def test_an_export_counts_its_rows_while_it_writes_them(spark, scratch):
+    # Made-up names, one with a line break; three files, so that one of them has to sort all rows.
+    mart = spark.createDataFrame([("a", 2), ("line\nbreak", 3), ("b", 1), (None, None)], "name string, n int").repartition(3)
+    assert export_csv({"mart": mart}, scratch, {"mart": ["n"]}) == [("mart", f"{scratch}/mart", 4)]
+    text = open(glob.glob(f"{scratch}/mart/*.csv")[0], encoding="utf-8").read()
+    assert text == 'name,n\n,\nb,1\na,2\n"line\nbreak",3\n'
+
+
 def test_export_round_trip_of_stored_marts(spark, sf001, scratch):
     """Every exported CSV reads back to exactly its stored mart."""
     raw = spark.read.parquet(f"{sf001}/taxi_trips.parquet")
