@@ -151,19 +151,20 @@ def read_trip_fact(spark: SparkSession, path: str) -> DataFrame:
 def marts_from_fact(fact: DataFrame, sums_dir: str) -> dict[str, DataFrame]:
     """The seven mobility marts, keyed by their stored table names.
 
-    Trips are summed up once for the marts by time, borough and payment.  The sums are
-    stored in ``sums_dir``, as five marts read them; hours and days bound their size.
+    Trips are summed up once for the marts by time, borough and payment, and once for those
+    by zone and route.  The sums are stored in ``sums_dir``, as several marts read them;
+    hours, days and pairs of zones bound their size.
     """
-    write_table(mobility.trip_sums(fact), sums_dir)
-    sums = read_table(fact.sparkSession, sums_dir)
+    write_tables({"by_time": mobility.trip_sums(fact), "by_route": mobility.route_sums(fact)}, sums_dir, single_file=False)
+    sums, routes = (read_table(fact.sparkSession, f"{sums_dir}/{name}") for name in ("by_time", "by_route"))
     hours, boroughs, payments = (sums.filter(F.col("total_of") == name) for name in ("hour", "borough", "payment"))
     return {
         "kpi_snapshot": mobility.kpi_snapshot(boroughs),
         "hourly_demand": mobility.hourly_demand(hours),
         "daily_borough_demand": mobility.daily_borough_demand(boroughs),
-        "zone_demand": mobility.zone_demand(fact),
+        "zone_demand": mobility.zone_demand(routes),
         "payment_mix": mobility.payment_mix(payments),
-        "top_routes": mobility.top_routes(fact),
+        "top_routes": mobility.top_routes(routes),
         "forecast_next_7_days": mobility.forecast_next_days(boroughs),
     }
 

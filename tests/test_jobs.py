@@ -133,7 +133,7 @@ def odd_trips(spark):
 
 
 @pytest.mark.parametrize("rows", ["odd", "none"])
-def test_marts_by_time_share_one_pass_over_the_trips(spark, scratch, rows):
+def test_marts_share_two_passes_over_the_trips(spark, scratch, rows):
     write_table(odd_trips(spark).limit(0) if rows == "none" else odd_trips(spark), f"{scratch}/fact")
     fact = read_table(spark, f"{scratch}/fact")
     marts = mobility_jobs.marts_from_fact(fact, f"{scratch}/sums")
@@ -144,8 +144,8 @@ def test_marts_by_time_share_one_pass_over_the_trips(spark, scratch, rows):
     assert list(marts) == list(expected)
     for name, mart in marts.items():
         assert mart.dtypes == expected[name].dtypes and mart.collect() == expected[name].collect(), name
-        if name not in ("zone_demand", "top_routes"):
-            assert all("/sums/" in path for path in mart.inputFiles()), name
+        part = "by_route" if name in ("zone_demand", "top_routes") else "by_time"
+        assert all(f"/sums/{part}/" in path for path in mart.inputFiles()), name
 
 
 def test_an_export_counts_its_rows_while_it_writes_them(spark, scratch):
